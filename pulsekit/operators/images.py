@@ -153,7 +153,8 @@ def written_records(spark, out_root: str, archive_root: str) -> DataFrame:
 
 
 def convert_to_images(files: DataFrame, out_root: str | None = None,
-                      archive_root: str | None = None) -> DataFrame:
+                      archive_root: str | None = None, only: DataFrame | None = None,
+                      already: DataFrame | None = None) -> DataFrame:
     """Account for every header as skipped, failed or converted, writing one
     PNG per converted record.
 
@@ -162,19 +163,25 @@ def convert_to_images(files: DataFrame, out_root: str | None = None,
     ``out_root`` mirrors the archive below ``archive_root``; without it each
     image is written beside its header.  With a mirror, records whose image
     an earlier run wrote there count as converted and are not drawn again.
-    The plan decodes each pending record once: decode, scale and draw form
-    one chain of narrow stages.
+    ``only`` limits the report to some records; ``already`` names records
+    converted before, which are reported as converted without drawing.  The
+    plan decodes each pending record once: decode, scale and draw form one
+    chain of narrow stages.
     """
     spark = files.sparkSession
     ship_package(spark)
     listing = files.select("path", "length")
     headers = discover_headers(listing.select("path"))
+    if only is not None:
+        headers = headers.join(only.select("record"), "record", "left_semi")
     finished = finished_records(listing)
     skipped = headers.join(finished, "record", "left_semi").select(
         "record", F.lit("skipped").alias("status"), F.lit(None).cast("string").alias("error"))
     pending = headers.join(finished, "record", "left_anti").select("record")
-    if out_root is not None and archive_root is not None:
+    earlier = already.select("record") if already is not None else None
+    if earlier is None and out_root is not None and archive_root is not None:
         earlier = written_records(spark, out_root, archive_root).distinct()
+    if earlier is not None:
         redone = pending.join(earlier, "record", "left_semi").select(
             "record", F.lit("converted").alias("status"), F.lit(None).cast("string").alias("error"))
         skipped = skipped.unionByName(redone)

@@ -93,8 +93,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a raw table folder (or file) as a stream of arriving files."""
+    """Read a raw table as a stream of arriving files.
+
+    ``data_dir`` is watched for files named ``<name>.parquet``; a folder of
+    arriving part files is read with :func:`stream_folder` instead."""
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(str(data_dir))
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of arriving Parquet part files of one raw table as a
+    stream; ``maxFilesPerTrigger`` bounds each micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(folder)
