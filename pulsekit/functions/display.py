@@ -17,7 +17,8 @@ def one_decimal_text(c: Column | str) -> Column:
     """A number with one decimal and '.' as decimal point; halves round away
     from zero.  Null stays null."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.1f", F.round(col.cast("double"), 1))
+    # format_string renders null as text, so nulls are kept out of it.
+    return F.when(col.isNotNull(), F.format_string("%.1f", F.round(col.cast("double"), 1)))
 
 
 def percent_text(part: Column | str, whole: Column | str) -> Column:

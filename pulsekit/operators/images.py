@@ -194,3 +194,27 @@ def convert_to_images(files: DataFrame, out_root: str | None = None,
         "record", "status", "error",
         F.when(F.col("status") != "failed", F.concat("record", F.lit(IMAGE_EXT))).alias("image_path"),
         record_title(F.col("record")).alias("title"))
+
+
+LEDGER_SCHEMA = "record string, status string, error string, image_path string, title string"
+
+
+def convert_with_ledger(files: DataFrame, out_root: str, archive_root: str,
+                        ledger: str) -> DataFrame:
+    """Run a conversion and append its report to a ledger table (one folder
+    per run); returns this run's report as written.
+
+    Records the ledger reports as converted, and images found under
+    ``out_root``, are not drawn again.  The ledger also covers images that a
+    file listing hides (names starting with '_' or '.').  Each run's report
+    is written once and read back, so the drawing tasks run exactly once."""
+    from pulsekit.config import path_exists
+    spark = files.sparkSession
+    earlier = written_records(spark, out_root, archive_root)
+    if path_exists(spark, ledger):
+        done = (spark.read.parquet(ledger).where(F.col("status") == "converted").select("record"))
+        earlier = earlier.unionByName(done)
+    report = convert_to_images(files, out_root, archive_root, already=earlier.distinct())
+    run = f"{ledger}/run={uuid.uuid4().hex}"
+    report.write.parquet(run)
+    return spark.read.parquet(run)

@@ -125,19 +125,14 @@ def image_root(spark: SparkSession, data_dir: str) -> str:
     return work_dir(spark, data_dir, "images")
 
 
-def _conversion(spark: SparkSession, data_dir: str, out_root: str | None) -> DataFrame:
-    from pulsekit.operators.images import convert_to_images
-    root = out_root or image_root(spark, data_dir)
-    return convert_to_images(files(spark, data_dir), root, ARCHIVE_ROOT)
-
-
 def convert_waveforms_to_images(spark: SparkSession, data_dir: str,
                                 out_root: str | None = None) -> DataFrame:
-    """Convert every pending record to an image, report every header's
-    status, and store the report; returns the stored report."""
-    report = work_dir(spark, data_dir, "tables", "conversion_report")
-    _conversion(spark, data_dir, out_root).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report)
+    """Convert every pending record to an image and report every header's
+    status; the report is appended to the dataset's conversion ledger."""
+    from pulsekit.operators.images import convert_with_ledger
+    root = out_root or image_root(spark, data_dir)
+    ledger = work_dir(spark, data_dir, "tables", "conversion_ledger")
+    return convert_with_ledger(files(spark, data_dir), root, ARCHIVE_ROOT, ledger)
 
 
 def conversion_status_counts(spark: SparkSession, data_dir: str,

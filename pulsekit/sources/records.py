@@ -26,7 +26,12 @@ def write_records_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     ``NaN`` for NaN, microsecond timestamps.  ``single_file`` coalesces to one
     part file, which only suits small exports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    (out.write.mode("overwrite").options(**CSV_OPTIONS)
+     # Text keeps its surrounding white space, and an empty string stays
+     # distinguishable from null.
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("emptyValue", '""')
+     .csv(path))
 
 
 def read_records_csv(spark: SparkSession, path: str, multiline: bool = True,
@@ -40,6 +45,7 @@ def read_records_csv(spark: SparkSession, path: str, multiline: bool = True,
     """
     raw = (spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "timestampFormat"})
            .option("inferSchema", "false")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("multiLine", "true" if multiline else "false")
            .option("mode", "PERMISSIVE")
            .csv(path))
