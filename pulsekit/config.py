@@ -15,6 +15,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Optional session setting that separates independent runs (for example
+# timing runs) under the same shared checkpoint folder.
+RUN_TAG_KEY = "spark.pulsekit.runTag"
 STORAGE_LAYOUT = 1
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -59,8 +62,9 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     The layout number changes whenever the on-disk layout of models, tables or
     stream checkpoints changes, so that a new release never resumes from
     state written in an older layout."""
-    return "/".join([checkpoint_root(spark), f"pulsekit-{STORAGE_LAYOUT}",
-                     dataset_tag(data_dir), *parts])
+    tag = spark.conf.get(RUN_TAG_KEY, None)
+    prefix = [checkpoint_root(spark), f"pulsekit-{STORAGE_LAYOUT}"] + ([tag] if tag else [])
+    return "/".join([*prefix, dataset_tag(data_dir), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

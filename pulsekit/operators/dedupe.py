@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 def distinct_records(records: DataFrame, *cols: str, key: str = "ecg_id") -> DataFrame:
     """One row per ``key`` with the given columns.
 
-    Repeated rows of the export are identical copies, so keeping any copy is
-    exact.  Only the needed columns are selected before the deduplication, so
-    the shuffle (hash-partitioned on the key, with a map-side partial
-    aggregate) moves narrow rows.  The output stays partitioned by the key,
-    which later aggregations on the key reuse without another exchange.
+    Repeated rows of an export are identical copies in every column, so the
+    distinct rows of the selected columns are exactly one row per key.  The
+    rows are first hash-partitioned on the key and then made distinct
+    within each partition: one shuffle, hash aggregation only (no sorts, as
+    ``dropDuplicates`` needs for text columns), and the output stays
+    partitioned by the key, so later aggregations on the key add no
+    exchange.  Only the needed columns are selected before the shuffle.
     """
     wanted = [key] + [c for c in cols if c != key]
-    return records.select(*wanted).dropDuplicates([key])
+    return records.select(*wanted).repartition(key).distinct()

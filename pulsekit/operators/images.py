@@ -37,35 +37,64 @@ def record_title(record: Column) -> Column:
 
 def render_figure(title: str, traces, width: int = WIDTH, height: int = HEIGHT) -> bytes:
     """One figure: the title on top and up to 12 traces on a 4 x 3 grid,
-    each panel titled with its lead name; unused panels stay empty."""
+    each panel titled with its lead name; unused panels stay empty.
+    ``traces`` is a list of (name, values) with values in [0, 1] and NaN for
+    a missing sample."""
     canvas = png.new_canvas(width, height)
     png.draw_text(canvas, title, (width - png.text_width(title, 3)) // 2, 12, scale=3)
     top, margin, gap, label = 50, 20, 16, 22
     cell_w = (width - 2 * margin - (PANEL_COLS - 1) * gap) // PANEL_COLS
     cell_h = (height - top - margin - (PANEL_ROWS - 1) * gap) // PANEL_ROWS
     names = []
-    for i, trace in enumerate(list(traces or [])[:MAX_PANELS]):
-        name, y = trace["name"], trace["y"]
-        names.append(name or "")
+    for i, (name, values) in enumerate(list(traces)[:MAX_PANELS]):
+        name = name or ""
+        names.append(name)
         row, col = divmod(i, PANEL_COLS)
         x0 = margin + col * (cell_w + gap)
         y0 = top + row * (cell_h + gap)
-        png.draw_text(canvas, name or "", x0 + (cell_w - png.text_width(name or "")) // 2, y0)
+        png.draw_text(canvas, name, x0 + (cell_w - png.text_width(name)) // 2, y0)
         box_y, box_h = y0 + label, cell_h - label
         png.draw_frame(canvas, x0, box_y, cell_w, box_h)
-        values = np.array([np.nan if v is None else v for v in (y or [])], dtype=np.float64)
-        png.draw_trace(canvas, values, x0 + 4, box_y + 4, cell_w - 8, box_h - 8)
+        png.draw_trace(canvas, np.asarray(values, dtype=np.float64), x0 + 4, box_y + 4,
+                       cell_w - 8, box_h - 8)
     return png.encode_png(canvas, {"Title": title, "Leads": ",".join(names)})
 
 
+def traces_by_row(column: pa.Array) -> list:
+    """Turn an Arrow ``list<struct<name, y: list<double>>>`` column into, per
+    row, a list of (name, float64 array with NaN for nulls), or None for a
+    null row.  Works on offsets and flat buffers, without per-sample Python."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    offsets = column.offsets.to_numpy()
+    structs = column.values
+    names = structs.field("name").to_pylist()
+    ys = structs.field("y")
+    y_offsets = ys.offsets.to_numpy()
+    y_values = ys.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    valid = column.is_valid().to_numpy(zero_copy_only=False)
+    out = []
+    for r in range(len(column)):
+        if not valid[r]:
+            out.append(None)
+            continue
+        row = []
+        for j in range(offsets[r], offsets[r + 1]):
+            row.append((names[j], y_values[y_offsets[j]:y_offsets[j + 1]]))
+        out.append(row)
+    return out
+
+
 def _render_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = batch.to_pylist()
+        records = batch.column("record").to_pylist()
+        titles = batch.column("title").to_pylist()
+        traces = traces_by_row(batch.column("traces"))
         yield pa.RecordBatch.from_pydict({
-            "record": [r["record"] for r in rows],
-            "png": [render_figure(r["title"], r["traces"]) for r in rows],
-            "width": pa.array([WIDTH] * len(rows), pa.int32()),
-            "height": pa.array([HEIGHT] * len(rows), pa.int32()),
+            "record": records,
+            "png": [render_figure(t, tr or []) for t, tr in zip(titles, traces)],
+            "width": pa.array([WIDTH] * len(records), pa.int32()),
+            "height": pa.array([HEIGHT] * len(records), pa.int32()),
         })
 
 
@@ -105,15 +134,17 @@ def _convert_partition(out_root: str | None, archive_root: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records, statuses, errors = [], [], []
-            for row in batch.to_pylist():
-                record = row["record"]
+            traces = traces_by_row(batch.column("traces"))
+            titles = batch.column("title").to_pylist()
+            failures = batch.column("error").to_pylist()
+            for i, record in enumerate(batch.column("record").to_pylist()):
                 records.append(record)
-                if row["error"] is not None:
+                if failures[i] is not None:
                     statuses.append("failed")
-                    errors.append(row["error"])
+                    errors.append(failures[i])
                     continue
                 try:
-                    data = render_figure(row["title"], row["traces"])
+                    data = render_figure(titles[i], traces[i] or [])
                     if out_root is None:
                         root, rel = record.rsplit("/", 1)[0], record.rsplit("/", 1)[1] + IMAGE_EXT
                     else:

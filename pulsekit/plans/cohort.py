@@ -161,11 +161,12 @@ REPEATED_RECORD_REPORT_SQL = ("SELECT ecg_id, count(*) AS copies FROM ecg_record
                               "GROUP BY ecg_id HAVING count(*) > 1")
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct patients estimated in one pass with a HyperLogLog++ sketch
-    (about 2^16 registers for the default relative error)."""
-    return records(spark, data_dir).agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"))
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients estimated in one pass with bounded memory: bucketed
+    HyperLogLog++ sketches merged in parallel (see
+    :mod:`pulsekit.operators.sketches`)."""
+    from pulsekit.operators.sketches import approx_distinct_count
+    return approx_distinct_count(records(spark, data_dir), "patient_id", out="patients_estimate")
 
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -181,12 +182,12 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
                      ).select(F.col("z.q").alias("q"), F.col("z.age").alias("age"))
 
 
-def approx_statement_code_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Recordings per statement code, estimated in one pass: one HyperLogLog++
-    sketch of recording ids per code, so repeated export rows need no
+def approx_statement_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings per statement code, estimated in one pass: bucketed
+    sketches of recording ids per code, so repeated export rows need no
     deduplication shuffle and memory stays bounded per code."""
     from pulsekit.functions.codes import statement_codes
+    from pulsekit.operators.sketches import approx_distinct_count
     per_code = records(spark, data_dir).select(
         "ecg_id", F.explode(statement_codes("scp_codes")).alias("code"))
-    return per_code.groupBy("code").agg(
-        F.approx_count_distinct("ecg_id", rsd).cast("double").alias("records_estimate"))
+    return approx_distinct_count(per_code, "ecg_id", by=("code",), out="records_estimate")

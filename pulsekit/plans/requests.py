@@ -15,8 +15,8 @@ from pulsekit.sources.tables import REQUESTS, read_table
 
 def distinct_requests(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """One row per request id; redelivered rows are identical copies."""
-    wanted = ["request_id"] + [c for c in cols if c != "request_id"]
-    return read_table(spark, data_dir, REQUESTS).select(*wanted).dropDuplicates(["request_id"])
+    from pulsekit.operators.dedupe import distinct_records
+    return distinct_records(read_table(spark, data_dir, REQUESTS), *cols, key="request_id")
 
 
 def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ scoring, hold-out evaluation and risk reports."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.config import path_exists, work_dir
+from pulsekit.config import ensure_checkpoint_dir, path_exists, work_dir
 from pulsekit.operators import balance, cohort, evaluation
 from pulsekit.operators.features import with_sex_name
 from pulsekit.operators.labels import label_by_statement as statement_labels
@@ -29,6 +32,23 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sex_name(labelled(spark, data_dir, *MODEL_COLUMNS))
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` in memory (spilling to disk) while a job reuses it."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def materialized(report: DataFrame) -> DataFrame:
+    """Write a small report to the shared checkpoint folder and cut its
+    lineage, so it no longer depends on inputs persisted for the job."""
+    ensure_checkpoint_dir(report.sparkSession)
+    return report.checkpoint(eager=True)
+
+
 def _log_classes(counts: DataFrame, what: str) -> None:
     for row in counts.orderBy("label").collect():
         log.info("%s: label %s has %s recordings", what, row["label"], row["records"])
@@ -89,8 +109,9 @@ def evaluate_risk_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame
     held-out patients, with the accuracy of predicting the training side's
     majority label for comparison."""
     train, test = _split_rows(spark, data_dir)
-    model = fit_risk_model(train)
-    majority = evaluation.majority_baseline(train).first()["majority_label"]
+    with persisted(train):
+        model = fit_risk_model(train)
+        majority = evaluation.majority_baseline(train).first()["majority_label"]
     counts = evaluation.with_rates(_holdout_counts(model, test, majority))
     return counts.select(
         "test_records", "test_positives", "tp", "fp", "tn", "fn",
@@ -109,14 +130,18 @@ def _in_sample_report(model, fitted_rows: int | DataFrame, rows: DataFrame) -> D
         "records", "positives", "tp", "fp", "tn", "fn", "recall")
 
 
-def weighted_model(spark: SparkSession, data_dir: str, out: str | None = None):
-    """Fit and save the class-weighted risk model; returns (model, rows fitted)."""
-    rows = balance.class_weights(training_rows(spark, data_dir))
-    model = fit_risk_model(rows, weight_col="class_weight")
-    save_model(model, out or model_path(spark, data_dir, "weighted_risk_model"))
+def _weighted_fit(rows: DataFrame, out: str):
+    model = fit_risk_model(balance.class_weights(rows), weight_col="class_weight")
+    save_model(model, out)
     return model
 
 
+def weighted_model(spark: SparkSession, data_dir: str, out: str | None = None):
+    """Fit and save the class-weighted risk model."""
+    return _weighted_fit(training_rows(spark, data_dir),
+                         out or model_path(spark, data_dir, "weighted_risk_model"))
+
+
 def ensure_weighted_model(spark: SparkSession, data_dir: str):
     path = model_path(spark, data_dir, "weighted_risk_model")
     if path_exists(spark, f"{path}/metadata"):
@@ -127,29 +152,29 @@ def ensure_weighted_model(spark: SparkSession, data_dir: str):
 def train_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit with inverse-class-size weights, save, and report in-sample
     confusion counts."""
-    rows = training_rows(spark, data_dir)
-    model = weighted_model(spark, data_dir)
-    return _in_sample_report(model, rows.count(), rows)
+    with persisted(training_rows(spark, data_dir)) as rows:
+        model = _weighted_fit(rows, model_path(spark, data_dir, "weighted_risk_model"))
+        return materialized(_in_sample_report(model, rows.count(), rows))
 
 
 def train_oversampled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on oversampled recordings, save, and report in-sample confusion
     counts on the original recordings."""
-    rows = training_rows(spark, data_dir)
-    sample = balance.oversample(rows)
-    model = fit_risk_model(sample)
-    save_model(model, model_path(spark, data_dir, "oversampled_risk_model"))
-    return _in_sample_report(model, sample.count(), rows)
+    with persisted(training_rows(spark, data_dir)) as rows:
+        sample = balance.oversample(rows)
+        model = fit_risk_model(sample)
+        save_model(model, model_path(spark, data_dir, "oversampled_risk_model"))
+        return materialized(_in_sample_report(model, sample.count(), rows))
 
 
 def train_undersampled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on undersampled recordings, save, and report in-sample confusion
     counts on all recordings."""
-    rows = training_rows(spark, data_dir)
-    sample = balance.undersample(rows)
-    model = fit_risk_model(sample)
-    save_model(model, model_path(spark, data_dir, "undersampled_risk_model"))
-    return _in_sample_report(model, sample.count(), rows)
+    with persisted(training_rows(spark, data_dir)) as rows:
+        sample = balance.undersample(rows)
+        model = fit_risk_model(sample)
+        save_model(model, model_path(spark, data_dir, "undersampled_risk_model"))
+        return materialized(_in_sample_report(model, sample.count(), rows))
 
 
 def train_on_statement_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,25 +216,36 @@ def flag_high_risk_records(spark: SparkSession, data_dir: str) -> DataFrame:
 BALANCING_METHODS = ("none", "class_weight", "oversample", "undersample")
 
 
+def _balanced_fit(train: DataFrame, method: str):
+    if method == "none":
+        return fit_risk_model(train)
+    if method == "class_weight":
+        return fit_risk_model(balance.class_weights(train), weight_col="class_weight")
+    if method == "oversample":
+        return fit_risk_model(balance.oversample(train))
+    if method == "undersample":
+        return fit_risk_model(balance.undersample(train))
+    raise ValueError(f"unknown balancing method {method!r}")
+
+
 def compare_balancing_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion counts of the risk model under each balancing
-    method, each applied to the training patients only."""
+    method, each applied to the training patients only.
+
+    The four fits are independent Spark jobs over the same persisted
+    training side, submitted from parallel threads so that they share the
+    cluster instead of queueing."""
     train, test = _split_rows(spark, data_dir)
-    reports = []
-    for method in BALANCING_METHODS:
-        if method == "none":
-            model = fit_risk_model(train)
-        elif method == "class_weight":
-            model = fit_risk_model(balance.class_weights(train), weight_col="class_weight")
-        elif method == "oversample":
-            model = fit_risk_model(balance.oversample(train))
-        else:
-            model = fit_risk_model(balance.undersample(train))
-        counts = evaluation.with_rates(_holdout_counts(model, test))
-        reports.append(counts.select(
-            F.lit(method).alias("method"), "test_records", "test_positives",
-            "tp", "fp", "tn", "fn", "precision", "recall"))
-    out = reports[0]
-    for other in reports[1:]:
-        out = out.unionByName(other)
-    return out
+    with persisted(train), persisted(test):
+        with ThreadPoolExecutor(max_workers=len(BALANCING_METHODS)) as pool:
+            models = list(pool.map(lambda m: _balanced_fit(train, m), BALANCING_METHODS))
+        reports = []
+        for method, model in zip(BALANCING_METHODS, models):
+            counts = evaluation.with_rates(_holdout_counts(model, test))
+            reports.append(counts.select(
+                F.lit(method).alias("method"), "test_records", "test_positives",
+                "tp", "fp", "tn", "fn", "precision", "recall"))
+        out = reports[0]
+        for other in reports[1:]:
+            out = out.unionByName(other)
+        return materialized(out)
