@@ -25,6 +25,6 @@ def uniform_draw(salt: str, key: Column | str, seed: int = DEFAULT_SEED) -> Colu
 
 
 def duckdb_uniform_draw(salt: str, key: str, seed: int = DEFAULT_SEED) -> str:
-    """The same draw as a DuckDB SQL expression, for reference queries."""
+    """The same draw as a DuckDB SQL expression, for SQL statements of results."""
     return (f"(CAST(CAST(concat('0x', substr(md5(concat('{seed}:{salt}:', "
             f"CAST({key} AS VARCHAR))), 1, 8)) AS BIGINT) AS DOUBLE) / 4294967296.0)")

@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and the matching DuckDB reference fragments."""
+"""Inputs shared by the jobs, and the same inputs as DuckDB SQL fragments."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_statement_lookup(read_table(spark, data_dir, STATEMENTS))
 
 
-# DuckDB fragments for the reference queries: distinct recordings and the
+# DuckDB fragments for the SQL statements of query results: distinct recordings and the
 # simulated label over them.
 DISTINCT_RECORDS_SQL = "(SELECT DISTINCT ON (ecg_id) * FROM ecg_records)"
 RULE_LABEL_SQL = (

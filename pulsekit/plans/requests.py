@@ -25,7 +25,7 @@ def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "malformed", "keys")
 
 
-# The DuckDB reference parses only valid bodies: ``j`` is the body when it is
+# The DuckDB statements parse only valid bodies: ``j`` is the body when it is
 # valid JSON, else null.
 _DISTINCT_REQUESTS_SQL = ("(SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j "
                           "FROM (SELECT DISTINCT ON (request_id) * FROM predict_requests))")

@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns exactly what the SQL returns, on a
+"""Every query with a DuckDB statement of its result returns exactly that result, on a
 clean and on a dirty (nulls, repeats, odd codes) dataset."""
 
 import pytest
 
 from pulsekit.plans import cohort, features, ingest, requests, streams, training, waveforms
 
-from reference import assert_same
+from duck_sql import assert_same
 
 CASES = [
     (cohort.assign_rule_labels, cohort.ASSIGN_RULE_LABELS_SQL),
@@ -48,10 +48,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql_on_dirty_data(spark, odd, job, sql):
+def test_matches_duckdb_sql_on_dirty_data(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:14], ids=[job.__name__ for job, _ in CASES[:14]])
-def test_matches_reference_sql_on_clean_data(spark, small, job, sql):
+def test_matches_duckdb_sql_on_clean_data(spark, small, job, sql):
     assert_same(job(spark, small), sql, small)
