@@ -4,10 +4,11 @@ A record needs two files, its header and its signal, which may arrive in
 either order and in different micro-batches.  Each micro-batch therefore
 
 1. lands its header, signal and image files in a landing table (one folder
-   per batch, replaced on replay);
+   per batch, replaced on replay) and indexes its headers' signal paths;
 2. finds the records the batch touches (a header, signal or image of the
-   record arrived);
-3. recomputes only those records from everything landed so far;
+   record arrived), through the narrow header index;
+3. recomputes only those records from everything landed so far, moving only
+   their own signal bytes;
 4. appends their results to an upsert log keyed by record.
 
 Reading the log keeps the latest result per record, so a record first
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators.archive import HEADER_EXT, IMAGE_EXT, SIGNAL_EXT, discover_headers, strip_suffix
+from pulsekit.operators.joins import bounded_broadcast
 from pulsekit.operators.waveforms import decode_waveforms, folder_of, parse_headers
 from pulsekit.streaming.sinks import latest_per_key, read_batches, write_batch
 
@@ -31,22 +33,40 @@ def _landed(spark: SparkSession, landing: str) -> DataFrame:
     return read_batches(spark, landing, FILES_SCHEMA).drop("batch_id")
 
 
-def touched_records(batch: DataFrame, landed: DataFrame) -> DataFrame:
+def _land(batch: DataFrame, work: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Land a micro-batch's files and index its headers; return everything
+    landed so far and the header index."""
+    spark = batch.sparkSession
+    relevant = _relevant(batch)
+    write_batch(relevant, f"{work}/landing", batch_id)
+    write_batch(header_index(relevant), f"{work}/headers", batch_id)
+    index = read_batches(spark, f"{work}/headers", "record string, signal_path string")
+    return _landed(spark, f"{work}/landing"), index.drop("batch_id")
+
+
+def header_index(files: DataFrame) -> DataFrame:
+    """(record, signal_path) of the headers among ``files``: a narrow table
+    that later micro-batches search when a signal arrives, instead of
+    parsing every landed header again."""
+    headers = parse_headers(discover_headers(files.select("path", "content"), keep=("content",)))
+    return headers.select("record", F.concat(folder_of(F.col("header_path")),
+                                             F.col("signal_file")).alias("signal_path"))
+
+
+def touched_records(batch: DataFrame, index: DataFrame) -> DataFrame:
     """Records with a header, signal or image among the batch's files.
 
     Headers and images name their record directly; a signal names the
-    records whose (landed) header points at it."""
+    records whose indexed header points at it.  The batch's signal paths are
+    bounded by the trigger size and are broadcast after a size check."""
     paths = batch.select("path")
     direct = (paths.where(F.col("path").endswith(HEADER_EXT))
               .select(strip_suffix(F.col("path"), HEADER_EXT).alias("record"))
               .unionByName(paths.where(F.col("path").endswith(IMAGE_EXT))
                            .select(strip_suffix(F.col("path"), IMAGE_EXT).alias("record"))))
-    headers = parse_headers(discover_headers(landed.select("path", "content"), keep=("content",)))
-    by_signal = (headers.select("record", F.concat(folder_of(F.col("header_path")),
-                                                   F.col("signal_file")).alias("signal_path"))
-                 .join(paths.where(F.col("path").endswith(SIGNAL_EXT))
-                       .withColumnRenamed("path", "signal_path"), "signal_path", "left_semi")
-                 .select("record"))
+    arrived = bounded_broadcast(paths.where(F.col("path").endswith(SIGNAL_EXT))
+                                .withColumnRenamed("path", "signal_path"))
+    by_signal = index.join(arrived, "signal_path", "left_semi").select("record")
     return direct.unionByName(by_signal).distinct()
 
 
@@ -65,13 +85,11 @@ def start_ingest(files: DataFrame, work: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Decode records as their files arrive into the upsert log
     ``<work>/decoded``; read the table with :func:`read_decoded`."""
-    landing, log = f"{work}/landing", f"{work}/decoded"
+    log = f"{work}/decoded"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(_relevant(batch), landing, batch_id)
-        landed = _landed(spark, landing)
-        touched = touched_records(batch, landed)
+        landed, index = _land(batch, work, batch_id)
+        touched = touched_records(batch, index)
         write_batch(decode_waveforms(landed, only=touched), log, batch_id)
 
     writer = files.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
@@ -97,13 +115,12 @@ def start_convert(files: DataFrame, work: str, checkpoint: str, out_root: str,
     it; otherwise decoded and drawn now ('converted') or 'failed'.  Results
     go to the upsert log ``<work>/status``."""
     from pulsekit.operators.images import convert_to_images
-    landing, log = f"{work}/landing", f"{work}/status"
+    log = f"{work}/status"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(_relevant(batch), landing, batch_id)
-        landed = _landed(spark, landing)
-        touched = touched_records(batch, landed)
+        landed, index = _land(batch, work, batch_id)
+        touched = touched_records(batch, index)
         earlier = (read_batches(spark, log, "record string, status string, error string, "
                                 "image_path string, title string")
                    .where((F.col("status") == "converted") & (F.col("batch_id") < batch_id))
