@@ -105,3 +105,24 @@ def answer_requests(model: PipelineModel, requests: DataFrame, key: str = "reque
         F.to_json(F.struct("prediction", "prediction_label", "probability")),
     ).otherwise(F.to_json(F.struct("error")))
     return out.withColumn("response", response)
+
+
+def delivery_report(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per client: distinct requests, redelivered copies, requests that
+    arrived more than ``late_after_seconds`` after they were sent, requests
+    without a send time, and the longest delay in seconds.
+
+    The first aggregate is keyed by (client, request), so a client sending
+    most requests is spread over many tasks; the second is partial on the
+    map side."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    per_request = (requests.groupBy("client", "request_id")
+                   .agg(F.count(F.lit(1)).alias("rows"), F.max(delay).alias("delay"),
+                        F.max(F.col("sent_at").isNull().cast("int")).alias("no_sent")))
+    return per_request.groupBy("client").agg(
+        F.count(F.lit(1)).alias("requests"),
+        (F.sum("rows") - F.count(F.lit(1))).cast("long").alias("copies"),
+        F.count_if(F.col("delay") > late_after_seconds).alias("late_requests"),
+        F.count_if(F.col("no_sent") == 1).alias("missing_sent_at"),
+        F.max("delay").alias("max_delay_seconds"),
+    )

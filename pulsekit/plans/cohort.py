@@ -191,3 +191,24 @@ def approx_statement_code_counts(spark: SparkSession, data_dir: str) -> DataFram
     per_code = records(spark, data_dir).select(
         "ecg_id", F.explode(statement_codes("scp_codes")).alias("code"))
     return approx_distinct_count(per_code, "ecg_id", by=("code",), out="records_estimate")
+
+
+def label_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-label counts and rates per ten-year age band: '0-9', '10-19', ...,
+    '90+' (withheld ages are stored above 89), 'unknown' for a missing,
+    NaN or negative age."""
+    from pulsekit.functions.values import usable
+    age = F.col("age")
+    low = (F.floor(age / 10) * 10).cast("int")
+    band = (F.when(~usable(age) | (age < 0), F.lit("unknown"))
+            .when(age >= 90, F.lit("90+"))
+            .otherwise(F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string"))))
+    return ops.label_rates(labelled(spark, data_dir), band, "age_band")
+
+
+LABEL_RATE_BY_AGE_BAND_SQL = (
+    "SELECT CASE WHEN age IS NULL OR isnan(age) OR age < 0 THEN 'unknown' WHEN age >= 90 THEN '90+' "
+    "ELSE CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR) || '-' || "
+    "CAST(CAST(floor(age / 10) * 10 AS INTEGER) + 9 AS VARCHAR) END AS age_band, "
+    "count(*) AS records, CAST(sum(label) AS BIGINT) AS positives, sum(label) / count(*) AS rate "
+    f"FROM {LABELLED_SQL} GROUP BY 1")

@@ -102,3 +102,21 @@ def score_request_batch(spark: SparkSession, data_dir: str, model_path: str | No
     path = model_path or ensure_risk_model(spark, data_dir)
     model = load_model(path)
     return ops.answer_requests(model, distinct_requests(spark, data_dir, "body"))
+
+
+def request_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling workstation: distinct requests, redelivered copies, late
+    arrivals (over an hour after sending), requests without a send time and
+    the longest delay, for monitoring the scoring service's inputs."""
+    return ops.delivery_report(read_table(spark, data_dir, REQUESTS))
+
+
+REQUEST_DELIVERY_REPORT_SQL = (
+    "WITH r AS (SELECT client, request_id, count(*) AS n, "
+    "max(epoch_us(received_at) - epoch_us(sent_at)) / 1000000.0 AS delay, "
+    "max(CASE WHEN sent_at IS NULL THEN 1 ELSE 0 END) AS no_sent "
+    "FROM predict_requests GROUP BY client, request_id) "
+    "SELECT client, count(*) AS requests, CAST(sum(n) - count(*) AS BIGINT) AS copies, "
+    "CAST(count_if(delay > 3600) AS BIGINT) AS late_requests, "
+    "CAST(count_if(no_sent = 1) AS BIGINT) AS missing_sent_at, "
+    "CAST(max(delay) AS DOUBLE) AS max_delay_seconds FROM r GROUP BY client")

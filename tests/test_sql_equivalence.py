@@ -14,6 +14,7 @@ CASES = [
     (cohort.sex_distribution, cohort.SEX_DISTRIBUTION_SQL),
     (cohort.label_rate_by_rule_group, cohort.LABEL_RATE_BY_RULE_GROUP_SQL),
     (cohort.label_rate_by_sex, cohort.LABEL_RATE_BY_SEX_SQL),
+    (cohort.label_rate_by_age_band, cohort.LABEL_RATE_BY_AGE_BAND_SQL),
     (cohort.statement_code_frequency, cohort.STATEMENT_CODE_FREQUENCY_SQL),
     (cohort.diagnostic_class_distribution, cohort.DIAGNOSTIC_CLASS_DISTRIBUTION_SQL),
     (cohort.records_per_patient, cohort.RECORDS_PER_PATIENT_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (requests.validate_requests, requests.VALIDATE_REQUESTS_SQL),
     (requests.request_outcome_counts, requests.REQUEST_OUTCOME_COUNTS_SQL),
     (requests.unseen_request_categories, requests.UNSEEN_REQUEST_CATEGORIES_SQL),
+    (requests.request_delivery_report, requests.REQUEST_DELIVERY_REPORT_SQL),
     (streams.dedupe_request_stream, streams.DEDUPE_REQUEST_STREAM_SQL),
     (streams.stream_request_outcome_counts, requests.REQUEST_OUTCOME_COUNTS_SQL),
     (waveforms.discover_record_headers, waveforms.DISCOVER_RECORD_HEADERS_SQL),
@@ -52,6 +54,6 @@ def test_matches_duckdb_sql_on_dirty_data(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:14], ids=[job.__name__ for job, _ in CASES[:14]])
+@pytest.mark.parametrize("job,sql", CASES[:15], ids=[job.__name__ for job, _ in CASES[:15]])
 def test_matches_duckdb_sql_on_clean_data(spark, small, job, sql):
     assert_same(job(spark, small), sql, small)
