@@ -83,14 +83,19 @@ def waveform_coverage(records: DataFrame, files: DataFrame, archive_root: str,
     """Recordings with a waveform header ('matched'), without one
     ('record_only'), and header stems with no recording ('file_only').
 
-    One full outer join of distinct recording stems and distinct header stems
-    on the stem, then one small aggregate."""
+    Recording stems and header stems are tagged, unioned and aggregated by
+    stem: one hash aggregation instead of a sort-merge full outer join of
+    two large sides, then a small aggregate by status."""
     stems = (discover_headers(files.select("path"))
-             .select(header_stem(F.col("record"), archive_root).alias("stem"))
-             .withColumn("_file", F.lit(1)))
-    recs = records.select(F.col(stem_col).alias("stem")).withColumn("_rec", F.lit(1))
-    both = recs.join(stems.dropDuplicates(["stem"]), "stem", "full_outer")
-    status = (F.when(F.col("_rec").isNotNull() & F.col("_file").isNotNull(), F.lit("matched"))
-              .when(F.col("_rec").isNotNull(), F.lit("record_only"))
+             .select(header_stem(F.col("record"), archive_root).alias("stem"),
+                     F.lit(0).alias("_rec"), F.lit(1).alias("_file")))
+    recs = records.select(F.col(stem_col).alias("stem"), F.lit(1).alias("_rec"),
+                          F.lit(0).alias("_file"))
+    per_stem = (recs.unionByName(stems).groupBy("stem")
+                .agg(F.sum("_rec").alias("recs"), F.max("_file").alias("has_file")))
+    status = (F.when((F.col("has_file") == 1) & (F.col("recs") > 0), F.lit("matched"))
+              .when(F.col("has_file") == 0, F.lit("record_only"))
               .otherwise(F.lit("file_only")))
-    return both.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("items"))
+    items = F.when(F.col("recs") > 0, F.col("recs")).otherwise(F.lit(1))
+    return (per_stem.groupBy(status.alias("status"))
+            .agg(F.sum(items).cast("long").alias("items")))

@@ -35,14 +35,19 @@ def write_records_csv(df: DataFrame, path: str, single_file: bool = False) -> No
 
 
 def read_records_csv(spark: SparkSession, path: str, multiline: bool = True,
-                     schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+                     schema: T.StructType = RECORD_SCHEMA, infer: bool = False) -> DataFrame:
     """Read headered CSV recordings, binding each column by its header name.
 
     Every field is read as text first and then cast by name to its declared
     type, so a file whose columns come in another order gives the same rows.
     (A schema given to the CSV reader would bind by position.)  Quoted text
     may span lines when ``multiline`` is true.  A missing path fails the job.
+    With ``infer`` the types are inferred from the data instead (an extra
+    pass over the file) and every column of the file is kept.
     """
+    if infer:
+        return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
+                .option("multiLine", "true" if multiline else "false").csv(path))
     raw = (spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "timestampFormat"})
            .option("inferSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -47,3 +47,54 @@ def test_sketches_are_within_tolerance(spark, medium):
         hi = n - 1 - ages[::-1].index(row.age)
         target = row.q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_statement_csv_with_its_distributed_header(spark, small, scratch):
+    import os
+    from pulsekit.sources.statements import CSV_HEADER_NAMES, read_statements_csv
+    raw = read_table(spark, small, "ecg_statements")
+    header = {v: k for k, v in CSV_HEADER_NAMES.items()}
+    header["code"] = ""
+    os.makedirs(scratch, exist_ok=True)
+    path = scratch + "/scp_statements.csv"
+
+    def cell(v):
+        if v is None:
+            return ""
+        text = str(v)
+        return '"' + text.replace('"', '""') + '"' if any(ch in text for ch in ',"\n') else text
+
+    with open(path, "w") as out:
+        out.write(",".join(cell(header[c]) for c in raw.columns) + "\n")
+        for row in raw.collect():
+            out.write(",".join(cell(v) for v in row) + "\n")
+    back = read_statements_csv(spark, path)
+    assert back.columns == raw.columns
+    assert _same(back, raw)
+
+
+def test_archive_reader_lists_files_recursively(spark, scratch):
+    import os
+    from pulsekit.sources.archive import read_archive
+    for rel, data in {"a/r1.hea": b"r1 0 100 0\n", "a/b/r2.dat": b"\x00\x01", "c.txt": b"x"}.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, rel)), exist_ok=True)
+        with open(os.path.join(scratch, rel), "wb") as out:
+            out.write(data)
+    listing = read_archive(spark, scratch)
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in listing.collect())
+    assert names == ["c.txt", "r1.hea", "r2.dat"]
+    assert [r.length for r in read_archive(spark, scratch, glob="*.dat").collect()] == [2]
+
+
+def test_archive_stream_reads_arriving_files(spark, scratch):
+    import os
+    from pulsekit.sources.archive import stream_archive
+    root = scratch + "/archive"
+    os.makedirs(root + "/a", exist_ok=True)
+    with open(root + "/a/r1.hea", "wb") as out:
+        out.write(b"r1 0 100 0\n")
+    query = (stream_archive(spark, root).writeStream.format("memory").queryName("archive_files")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.table("archive_files").collect()
+    assert [r.path.rsplit("/", 1)[-1] for r in rows] == ["r1.hea"] and rows[0].length == 11
