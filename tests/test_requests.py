@@ -62,3 +62,57 @@ def test_every_request_gets_exactly_one_answer(spark, medium):
     assert labels <= {"Risiko CHF Terdeteksi", "Risiko CHF Rendah"}
     bad = out.where(F.col("error").isNotNull())
     assert bad.where(F.col("prediction").isNotNull() | ~F.col("response").startswith('{"error":')).count() == 0
+
+
+def _python_status(body):
+    """The validation rules read with Python's strict JSON parser."""
+    import json
+    import math
+    import re
+    numeric = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+    def reject(_constant):
+        raise ValueError("not JSON")
+
+    if body is None:
+        return ("malformed_json", None)
+    try:
+        obj = json.loads(body, parse_constant=reject)
+    except ValueError:
+        return ("malformed_json", None)
+    if not isinstance(obj, dict):
+        return ("malformed_json", None)
+    if any(k not in obj for k in ("age", "sex", "height", "weight")):
+        return ("missing_field", None)
+
+    def number(v, allow_nan):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, str) and (numeric.fullmatch(v) or (allow_nan and v == "NaN")):
+            return float(v)
+        return None
+
+    age = number(obj["age"], False)
+    height, weight = number(obj["height"], True), number(obj["weight"], True)
+    if age is None or height is None or weight is None or not isinstance(obj["sex"], str) \
+            or not math.isfinite(age) or abs(age) >= 2 ** 31:
+        return ("bad_value", None)
+    return ("ok", (int(age), obj["sex"], height, weight))
+
+
+def test_validation_matches_plain_python_on_real_requests(spark, odd):
+    from pulsekit.plans.requests import distinct_requests
+    frame = distinct_requests(spark, odd, "body")
+    bodies = dict(frame.collect())
+    got = {r.request_id: r for r in validate_requests(frame).collect()}
+    for rid, body in bodies.items():
+        status, values = _python_status(body)
+        row = got[rid]
+        assert row.status == status, body
+        if values:
+            age, sex, height, weight = values
+            assert (row.age, row.sex) == (age, sex)
+            assert row.height == height or (height != height and row.height != row.height)
+            assert row.weight == weight or (weight != weight and row.weight != row.weight)
