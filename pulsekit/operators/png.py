@@ -17,7 +17,7 @@ WHITE, FRAME, TRACE, INK = 0, 1, 2, 3
 PALETTE = bytes([255, 255, 255, 190, 190, 190, 31, 119, 180, 0, 0, 0])
 
 # A 5 x 7 bitmap font: each glyph is seven rows, five bits per row, most
-# significant bit on the left.  Lower-case text is drawn in capitals.
+# significant bit on the left.  Characters without a glyph are drawn as a box.
 FONT = {
     "A": (0x0E, 0x11, 0x11, 0x1F, 0x11, 0x11, 0x11), "B": (0x1E, 0x11, 0x11, 0x1E, 0x11, 0x11, 0x1E),
     "C": (0x0E, 0x11, 0x10, 0x10, 0x10, 0x11, 0x0E), "D": (0x1E, 0x11, 0x11, 0x11, 0x11, 0x11, 0x1E),
@@ -41,6 +41,19 @@ FONT = {
     "-": (0x00, 0x00, 0x00, 0x1F, 0x00, 0x00, 0x00), ".": (0x00, 0x00, 0x00, 0x00, 0x00, 0x0C, 0x0C),
     "/": (0x00, 0x01, 0x02, 0x04, 0x08, 0x10, 0x00), "(": (0x02, 0x04, 0x08, 0x08, 0x08, 0x04, 0x02),
     ")": (0x08, 0x04, 0x02, 0x02, 0x02, 0x04, 0x08), " ": (0, 0, 0, 0, 0, 0, 0),
+    "a": (0x00, 0x00, 0x0E, 0x01, 0x0F, 0x11, 0x0F), "b": (0x10, 0x10, 0x16, 0x19, 0x11, 0x11, 0x1E),
+    "c": (0x00, 0x00, 0x0E, 0x10, 0x10, 0x11, 0x0E), "d": (0x01, 0x01, 0x0D, 0x13, 0x11, 0x11, 0x0F),
+    "e": (0x00, 0x00, 0x0E, 0x11, 0x1F, 0x10, 0x0E), "f": (0x06, 0x09, 0x08, 0x1C, 0x08, 0x08, 0x08),
+    "g": (0x00, 0x0F, 0x11, 0x11, 0x0F, 0x01, 0x0E), "h": (0x10, 0x10, 0x16, 0x19, 0x11, 0x11, 0x11),
+    "i": (0x04, 0x00, 0x0C, 0x04, 0x04, 0x04, 0x0E), "j": (0x02, 0x00, 0x06, 0x02, 0x02, 0x12, 0x0C),
+    "k": (0x10, 0x10, 0x12, 0x14, 0x18, 0x14, 0x12), "l": (0x0C, 0x04, 0x04, 0x04, 0x04, 0x04, 0x0E),
+    "m": (0x00, 0x00, 0x1A, 0x15, 0x15, 0x11, 0x11), "n": (0x00, 0x00, 0x16, 0x19, 0x11, 0x11, 0x11),
+    "o": (0x00, 0x00, 0x0E, 0x11, 0x11, 0x11, 0x0E), "p": (0x00, 0x00, 0x1E, 0x11, 0x1E, 0x10, 0x10),
+    "q": (0x00, 0x00, 0x0D, 0x13, 0x0F, 0x01, 0x01), "r": (0x00, 0x00, 0x16, 0x19, 0x10, 0x10, 0x10),
+    "s": (0x00, 0x00, 0x0E, 0x10, 0x0E, 0x01, 0x1E), "t": (0x08, 0x08, 0x1C, 0x08, 0x08, 0x09, 0x06),
+    "u": (0x00, 0x00, 0x11, 0x11, 0x11, 0x13, 0x0D), "v": (0x00, 0x00, 0x11, 0x11, 0x11, 0x0A, 0x04),
+    "w": (0x00, 0x00, 0x11, 0x11, 0x15, 0x15, 0x0A), "x": (0x00, 0x00, 0x11, 0x0A, 0x04, 0x0A, 0x11),
+    "y": (0x00, 0x00, 0x11, 0x11, 0x0F, 0x01, 0x0E), "z": (0x00, 0x00, 0x1F, 0x02, 0x04, 0x08, 0x1F),
 }
 UNKNOWN_GLYPH = (0x1F, 0x11, 0x11, 0x11, 0x11, 0x11, 0x1F)
 
@@ -61,7 +74,7 @@ def draw_text(canvas: np.ndarray, text: str, x: int, y: int, scale: int = 2,
     """Draw text with the 5 x 7 font, each font pixel ``scale`` pixels wide."""
     height, width = canvas.shape
     for i, ch in enumerate(text):
-        glyph = FONT.get(ch.upper(), UNKNOWN_GLYPH)
+        glyph = FONT.get(ch, UNKNOWN_GLYPH)
         gx = x + i * 6 * scale
         for row, bits in enumerate(glyph):
             for col in range(5):
