@@ -18,3 +18,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     Spark falls back to a sort-merge or shuffled-hash join."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    else None, for callers that only want a filtering join when it is cheap."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else None
