@@ -85,3 +85,19 @@ def test_stream_conversion_draws_each_record_once(spark, medium, scratch):
                      work + "/images", "file:/mnt/ecg-archive/").awaitTermination()
     assert {p: os.path.getmtime(p) for p in images} == mtimes
     assert {r.record: r.status for r in ws.read_status(spark, work).collect()} == status
+
+
+def test_dedupe_with_bounded_state(spark, medium, scratch):
+    requests = read_table(spark, medium, REQUESTS)
+    src, out, ck = scratch + "/src", scratch + "/out", scratch + "/ck"
+    pieces = _split(requests, "received_at", 3)
+    for piece in pieces:
+        piece.write.mode("append").parquet(src)
+    rs.start_dedupe(stream_folder(spark, src, REQUESTS, 1), out, ck, state_ttl="2 days").awaitTermination()
+    # Copies of the first rows arrive much later; the watermark drops them.
+    pieces[0].limit(30).write.mode("append").parquet(src)
+    rs.start_dedupe(stream_folder(spark, src, REQUESTS, 1), out, ck, state_ttl="2 days").awaitTermination()
+    result = spark.read.parquet(out)
+    distinct = requests.select("request_id").distinct().count()
+    assert result.count() == distinct
+    assert result.select("request_id").distinct().count() == distinct
