@@ -63,3 +63,22 @@ def test_weighting_finds_positives(spark, medium):
     assert row.tp + row.fp + row.tn + row.fn == row.records
     assert row.tp + row.fn == row.positives
     assert row.recall > 0
+
+
+def test_risk_reports_follow_the_weighted_models_scores(spark, medium):
+    from collections import Counter
+
+    from pulsekit.operators.model import load_model
+    from pulsekit.plans import training
+
+    dist = dict(training.risk_score_distribution(spark, medium).collect())
+    flagged = {r.ecg_id: r for r in training.flag_high_risk_records(spark, medium).collect()}
+    model = load_model(training.model_path(spark, medium, "weighted_risk_model"))
+    scores = score(model, training.training_rows(spark, medium),
+                   keep=("ecg_id", "patient_id", "label")).collect()
+    assert dist == dict(Counter(min(int(r.risk * 10), 9) for r in scores))
+    want = {r.ecg_id: r for r in scores if r.prediction == 1}
+    assert set(flagged) == set(want)
+    for ecg_id, row in flagged.items():
+        assert row.risk >= 0.5 and row.risk == want[ecg_id].risk
+        assert (row.patient_id, row.label) == (want[ecg_id].patient_id, want[ecg_id].label)
