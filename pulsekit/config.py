@@ -18,7 +18,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Optional session setting that separates independent runs (for example
 # timing runs) under the same shared checkpoint folder.
 RUN_TAG_KEY = "spark.pulsekit.runTag"
-STORAGE_LAYOUT = 1
+STORAGE_LAYOUT = 2
 _LOCAL_FALLBACK: dict[int, str] = {}
 
 

@@ -7,8 +7,8 @@ either order and in different micro-batches.  Each micro-batch therefore
    per batch, replaced on replay) and indexes its headers' signal paths;
 2. finds the records the batch touches (a header, signal or image of the
    record arrived), through the narrow header index;
-3. recomputes only those records from everything landed so far, moving only
-   their own signal bytes;
+3. reads, from the landing folders that hold them, only the files of those
+   records, and recomputes the records;
 4. appends their results to an upsert log keyed by record.
 
 Reading the log keeps the latest result per record, so a record first
@@ -22,26 +22,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators.archive import HEADER_EXT, IMAGE_EXT, SIGNAL_EXT, discover_headers, strip_suffix
-from pulsekit.operators.joins import bounded_broadcast
+from pulsekit.operators.joins import bounded_broadcast, broadcast_if_small
 from pulsekit.operators.waveforms import decode_waveforms, folder_of, parse_headers
 from pulsekit.streaming.sinks import latest_per_key, read_batches, write_batch
 
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
-def _landed(spark: SparkSession, landing: str) -> DataFrame:
-    return read_batches(spark, landing, FILES_SCHEMA).drop("batch_id")
-
-
-def _land(batch: DataFrame, work: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Land a micro-batch's files and index its headers; return everything
-    landed so far and the header index."""
+def _land(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
+    """Land a micro-batch's files, index their paths and their headers'
+    signal paths, and return the header index of everything landed so far."""
     spark = batch.sparkSession
     relevant = _relevant(batch)
     write_batch(relevant, f"{work}/landing", batch_id)
+    write_batch(relevant.select("path", "length"), f"{work}/files", batch_id)
     write_batch(header_index(relevant), f"{work}/headers", batch_id)
-    index = read_batches(spark, f"{work}/headers", "record string, signal_path string")
-    return _landed(spark, f"{work}/landing"), index.drop("batch_id")
+    return read_batches(spark, f"{work}/headers", "record string, signal_path string").drop("batch_id")
+
+
+def _filter_by(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    small = broadcast_if_small(keys)
+    return df.join(keys if small is None else small, col, "left_semi")
+
+
+def needed_files(spark: SparkSession, work: str, touched: DataFrame,
+                 index: DataFrame) -> DataFrame:
+    """The landed files of the touched records: their headers, signals and
+    images.  A narrow path index says which landing folders hold them, and
+    only those folders are read, so a micro-batch reads its own records'
+    bytes rather than everything landed so far."""
+    landing = f"{work}/landing"
+    paths = (touched.select(F.concat("record", F.lit(HEADER_EXT)).alias("path"))
+             .unionByName(touched.select(F.concat("record", F.lit(IMAGE_EXT)).alias("path")))
+             .unionByName(_filter_by(index, touched, "record").select(
+                 F.col("signal_path").alias("path")))
+             .where(F.col("path").isNotNull()).distinct())
+    located = _filter_by(read_batches(spark, f"{work}/files", "path string, length bigint"),
+                         paths, "path")
+    # One small integer per landing folder that holds a needed file.
+    folders = sorted(r[0] for r in located.select("batch_id").distinct().collect())
+    if not folders:
+        return spark.createDataFrame([], FILES_SCHEMA)
+    landed = (spark.read.option("basePath", landing)
+              .parquet(*[f"{landing}/batch_id={b}" for b in folders]).drop("batch_id"))
+    return _filter_by(landed, paths, "path")
 
 
 def header_index(files: DataFrame) -> DataFrame:
@@ -88,9 +112,11 @@ def start_ingest(files: DataFrame, work: str, checkpoint: str,
     log = f"{work}/decoded"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        landed, index = _land(batch, work, batch_id)
+        spark = batch.sparkSession
+        index = _land(batch, work, batch_id)
         touched = touched_records(batch, index)
-        write_batch(decode_waveforms(landed, only=touched), log, batch_id)
+        files = needed_files(spark, work, touched, index)
+        write_batch(decode_waveforms(files), log, batch_id)
 
     writer = files.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
@@ -119,13 +145,14 @@ def start_convert(files: DataFrame, work: str, checkpoint: str, out_root: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed, index = _land(batch, work, batch_id)
+        index = _land(batch, work, batch_id)
         touched = touched_records(batch, index)
+        files = needed_files(spark, work, touched, index)
         earlier = (read_batches(spark, log, "record string, status string, error string, "
                                 "image_path string, title string")
                    .where((F.col("status") == "converted") & (F.col("batch_id") < batch_id))
                    .select("record"))
-        report = convert_to_images(landed, out_root, archive_root, only=touched, already=earlier)
+        report = convert_to_images(files, out_root, archive_root, already=earlier)
         write_batch(report, log, batch_id)
 
     writer = files.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
