@@ -23,6 +23,7 @@ from pulsekit.operators.archive import IMAGE_EXT, discover_headers, finished_rec
 from pulsekit.operators.waveforms import (
     MAX_PANELS, PANEL_COLS, PANEL_ROWS, decode_waveforms, drawn_traces,
 )
+from pulsekit.config import ensure_checkpoint_dir
 from pulsekit.runtime import ship_package
 
 # A 15 x 12 inch figure at 100 dots per inch.
@@ -217,6 +218,10 @@ def convert_to_images(files: DataFrame, out_root: str | None = None,
             "record", F.lit("converted").alias("status"), F.lit(None).cast("string").alias("error"))
         skipped = skipped.unionByName(redone)
         pending = pending.join(earlier, "record", "left_anti")
+    # The pending list (record names only) is used several times: write it
+    # once to the shared checkpoint folder instead of recomputing it.
+    ensure_checkpoint_dir(spark)
+    pending = pending.checkpoint(eager=True)
     decoded = decode_waveforms(files, only=pending)
     first = drawn_traces(decoded, keep_errors=True).withColumn("title", record_title(F.col("record")))
     done = first.mapInArrow(_convert_partition(out_root, archive_root), STATUS_SCHEMA)

@@ -17,11 +17,15 @@ reported without its signal is superseded once the signal arrives.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators.archive import HEADER_EXT, IMAGE_EXT, SIGNAL_EXT, discover_headers, strip_suffix
+from pulsekit.config import ensure_checkpoint_dir
 from pulsekit.operators.joins import bounded_broadcast, broadcast_if_small
 from pulsekit.operators.waveforms import decode_waveforms, folder_of, parse_headers
 from pulsekit.streaming.sinks import latest_per_key, read_batches, write_batch
@@ -40,6 +44,23 @@ def _land(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
     return read_batches(spark, f"{work}/headers", "record string, signal_path string").drop("batch_id")
 
 
+@contextmanager
+def _held(batch: DataFrame):
+    """Persist a micro-batch, and whatever else the step registers, for the
+    duration of one step: each is read by several jobs of the step."""
+    kept = [batch.persist(StorageLevel.MEMORY_AND_DISK)]
+
+    def hold(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    try:
+        yield hold
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def _filter_by(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     small = broadcast_if_small(keys)
     return df.join(keys if small is None else small, col, "left_semi")
@@ -57,6 +78,10 @@ def needed_files(spark: SparkSession, work: str, touched: DataFrame,
              .unionByName(_filter_by(index, touched, "record").select(
                  F.col("signal_path").alias("path")))
              .where(F.col("path").isNotNull()).distinct())
+    # The path list is reused by several joins: write it once (it holds
+    # names only) to the shared checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    paths = paths.checkpoint(eager=True)
     located = _filter_by(read_batches(spark, f"{work}/files", "path string, length bigint"),
                          paths, "path")
     # One small integer per landing folder that holds a needed file.
@@ -113,10 +138,11 @@ def start_ingest(files: DataFrame, work: str, checkpoint: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        index = _land(batch, work, batch_id)
-        touched = touched_records(batch, index)
-        files = needed_files(spark, work, touched, index)
-        write_batch(decode_waveforms(files), log, batch_id)
+        with _held(batch) as held:
+            index = _land(batch, work, batch_id)
+            touched = held(touched_records(batch, index))
+            batch_files = held(needed_files(spark, work, touched, index))
+            write_batch(decode_waveforms(batch_files), log, batch_id)
 
     writer = files.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
@@ -145,15 +171,16 @@ def start_convert(files: DataFrame, work: str, checkpoint: str, out_root: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        index = _land(batch, work, batch_id)
-        touched = touched_records(batch, index)
-        files = needed_files(spark, work, touched, index)
-        earlier = (read_batches(spark, log, "record string, status string, error string, "
-                                "image_path string, title string")
-                   .where((F.col("status") == "converted") & (F.col("batch_id") < batch_id))
-                   .select("record"))
-        report = convert_to_images(files, out_root, archive_root, already=earlier)
-        write_batch(report, log, batch_id)
+        with _held(batch) as held:
+            index = _land(batch, work, batch_id)
+            touched = held(touched_records(batch, index))
+            batch_files = held(needed_files(spark, work, touched, index))
+            earlier = (read_batches(spark, log, "record string, status string, error string, "
+                                    "image_path string, title string")
+                       .where((F.col("status") == "converted") & (F.col("batch_id") < batch_id))
+                       .select("record"))
+            report = convert_to_images(batch_files, out_root, archive_root, already=earlier)
+            write_batch(report, log, batch_id)
 
     writer = files.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
