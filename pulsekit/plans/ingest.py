@@ -11,11 +11,15 @@ from pulsekit.sources.statements import ingest_statement_lookup as type_lookup
 from pulsekit.sources.tables import STATEMENTS, read_table
 
 
-def ingest_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Drop repeated export rows and write the clean recordings table
-    (replacing an earlier one); returns the written table."""
+def ingest_records(spark: SparkSession, data_dir: str, out: str | None = None,
+                   replace: bool = False) -> DataFrame:
+    """Drop repeated export rows and write the clean recordings table;
+    returns the written table.  The job's own table under the work root is
+    replaced by each run; a caller-given ``out`` is replaced only with
+    ``replace``."""
     path = out or work_dir(spark, data_dir, "tables", "records_clean")
-    record_io.write_table(record_io.ingest_records(records(spark, data_dir)), path)
+    mode = "overwrite" if out is None or replace else "errorifexists"
+    record_io.write_table(record_io.ingest_records(records(spark, data_dir)), path, mode)
     return spark.read.parquet(path)
 
 

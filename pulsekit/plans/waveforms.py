@@ -87,9 +87,10 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_waveforms(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode every record (or isolate its error) and write the decoded
-    table, replacing an earlier one; returns the written table."""
+    table; returns the written table.  The job's own table under the work
+    root is replaced on a rerun; a caller-given ``out`` must not exist yet."""
     path = out or work_dir(spark, data_dir, "tables", "waveforms_decoded")
-    decoded(spark, data_dir).write.mode("overwrite").parquet(path)
+    decoded(spark, data_dir).write.mode("overwrite" if out is None else "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

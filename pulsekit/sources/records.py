@@ -21,12 +21,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_records_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_records_csv(df: DataFrame, path: str, single_file: bool = False,
+                      mode: str = "errorifexists") -> None:
     """Export recordings as headered CSV: quoted text, empty fields for null,
     ``NaN`` for NaN, microsecond timestamps.  ``single_file`` coalesces to one
-    part file, which only suits small exports."""
+    part file, which only suits small exports.  An existing ``path`` is an
+    error unless ``mode`` says otherwise."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").options(**CSV_OPTIONS)
+    (out.write.mode(mode).options(**CSV_OPTIONS)
      # Text keeps its surrounding white space, and an empty string stays
      # distinguishable from null.
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -78,6 +80,7 @@ def ingest_records(records: DataFrame) -> DataFrame:
     return distinct_records(records, *[f.name for f in RECORD_SCHEMA.fields if f.name != "ecg_id"])
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a table as Parquet, replacing an earlier one at the same path."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as Parquet; ``mode="overwrite"`` replaces an earlier
+    table at the same path."""
+    df.write.mode(mode).parquet(path)

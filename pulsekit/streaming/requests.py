@@ -50,8 +50,8 @@ def start_outcome_counts(requests: DataFrame, out: str, checkpoint: str,
     """Keep running counts of validation outcomes over distinct requests.
 
     The counts live in the aggregation state of the checkpoint; each
-    micro-batch replaces the small output table with the full counts, which
-    is idempotent under replay."""
+    micro-batch replaces the small output table ``out``, which belongs to
+    this query, with the full counts, which is idempotent under replay."""
     counts = outcome_counts(validate_requests(first_copies(requests, state_ttl).select(KEY, "body")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
