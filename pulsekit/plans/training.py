@@ -58,11 +58,10 @@ def train_risk_model(spark: SparkSession, data_dir: str, out: str | None = None)
     """Label every distinct recording, log the class counts, fit the risk
     model on all labelled rows and save it (replacing an earlier one).
     Returns the class counts."""
-    rows = training_rows(spark, data_dir)
-    counts = cohort.class_distribution(rows)
-    _log_classes(counts, "rule labels")
-    model = fit_risk_model(rows)
-    save_model(model, out or model_path(spark, data_dir))
+    with persisted(training_rows(spark, data_dir)) as rows:
+        counts = materialized(cohort.class_distribution(rows))
+        _log_classes(counts, "rule labels")
+        save_model(fit_risk_model(rows), out or model_path(spark, data_dir))
     return counts
 
 
@@ -182,13 +181,13 @@ def train_on_statement_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     the class counts.  With a single class present no model is fitted."""
     recs = with_sex_name(distinct(spark, data_dir, "age", "weight", "scp_codes", *MODEL_COLUMNS))
     labels = statement_labels(recs, statements(spark, data_dir))
-    rows = recs.join(labels, "ecg_id")
-    counts = cohort.class_distribution(rows)
-    _log_classes(counts, "statement labels")
-    if counts.count() > 1:
-        save_model(fit_risk_model(rows), model_path(spark, data_dir, "statement_risk_model"))
-    else:
-        log.warning("statement labels have a single class; no model fitted")
+    with persisted(recs.join(labels, "ecg_id")) as rows:
+        counts = materialized(cohort.class_distribution(rows))
+        _log_classes(counts, "statement labels")
+        if counts.count() > 1:
+            save_model(fit_risk_model(rows), model_path(spark, data_dir, "statement_risk_model"))
+        else:
+            log.warning("statement labels have a single class; no model fitted")
     return counts
 
 
