@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from pulsekit.operators.archive import IMAGE_EXT, discover_headers, finished_rec
 from pulsekit.operators.waveforms import (
     MAX_PANELS, PANEL_COLS, PANEL_ROWS, decode_waveforms, drawn_traces,
 )
-from pulsekit.config import ensure_checkpoint_dir
+from pulsekit.config import ensure_checkpoint_dir, path_exists
 from pulsekit.runtime import ship_package
 
 # A 15 x 12 inch figure at 100 dots per inch.
@@ -107,7 +108,6 @@ def render_images(decoded: DataFrame) -> DataFrame:
 
 
 def _file_system(root: str):
-    from pyarrow import fs as pafs
     uri = "file:///" + root[len("file:"):].lstrip("/") if root.startswith("file:") else root
     return pafs.FileSystem.from_uri(uri)
 
@@ -167,7 +167,6 @@ def written_records(spark, out_root: str, archive_root: str) -> DataFrame:
     """Records whose image an earlier run already wrote under ``out_root``
     (a mirror of the archive below ``archive_root``).  Only paths and sizes
     are listed; image bytes are not read."""
-    from pulsekit.config import path_exists
     empty = spark.createDataFrame([], "record string")
     if not path_exists(spark, out_root):
         return empty
@@ -244,7 +243,6 @@ def convert_with_ledger(files: DataFrame, out_root: str, archive_root: str,
     ``out_root``, are not drawn again.  The ledger also covers images that a
     file listing hides (names starting with '_' or '.').  Each run's report
     is written once and read back, so the drawing tasks run exactly once."""
-    from pulsekit.config import path_exists
     spark = files.sparkSession
     earlier = written_records(spark, out_root, archive_root)
     if path_exists(spark, ledger):

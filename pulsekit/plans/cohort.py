@@ -14,8 +14,11 @@ from pulsekit.operators.statements import (
     statement_code_frequency as code_frequency,
 )
 from pulsekit.functions.values import sex_group
+from pulsekit.functions.codes import statement_codes
+from pulsekit.functions.values import usable
+from pulsekit.operators.sketches import approx_distinct_count
 from pulsekit.plans.common import (
-    CODES_SQL, DISTINCT_RECORDS_SQL, FAILURE_LABEL_SQL, LABELLED_SQL, RECORD_CODES_SQL,
+    DISTINCT_RECORDS_SQL, FAILURE_LABEL_SQL, LABELLED_SQL, RECORD_CODES_SQL,
     SEX_GROUP_SQL, distinct, labelled, records, statements,
 )
 
@@ -165,7 +168,6 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients estimated in one pass with bounded memory: bucketed
     HyperLogLog++ sketches merged in parallel (see
     :mod:`pulsekit.operators.sketches`)."""
-    from pulsekit.operators.sketches import approx_distinct_count
     return approx_distinct_count(records(spark, data_dir), "patient_id", out="patients_estimate")
 
 
@@ -186,8 +188,6 @@ def approx_statement_code_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Recordings per statement code, estimated in one pass: bucketed
     sketches of recording ids per code, so repeated export rows need no
     deduplication shuffle and memory stays bounded per code."""
-    from pulsekit.functions.codes import statement_codes
-    from pulsekit.operators.sketches import approx_distinct_count
     per_code = records(spark, data_dir).select(
         "ecg_id", F.explode(statement_codes("scp_codes")).alias("code"))
     return approx_distinct_count(per_code, "ecg_id", by=("code",), out="records_estimate")
@@ -197,7 +197,6 @@ def label_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-label counts and rates per ten-year age band: '0-9', '10-19', ...,
     '90+' (withheld ages are stored above 89), 'unknown' for a missing,
     NaN or negative age."""
-    from pulsekit.functions.values import usable
     age = F.col("age")
     low = (F.floor(age / 10) * 10).cast("int")
     band = (F.when(~usable(age) | (age < 0), F.lit("unknown"))

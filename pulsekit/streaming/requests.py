@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators.requests import answer_requests, outcome_counts, validate_requests
