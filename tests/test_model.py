@@ -82,3 +82,30 @@ def test_risk_reports_follow_the_weighted_models_scores(spark, medium):
     for ecg_id, row in flagged.items():
         assert row.risk >= 0.5 and row.risk == want[ecg_id].risk
         assert (row.patient_id, row.label) == (want[ecg_id].patient_id, want[ecg_id].label)
+
+
+def test_scored_records_follow_the_laws(spark, small):
+    from pulsekit.plans import cohort, training
+    scored = training.score_records(spark, small)
+    rows = scored.collect()
+    assert len(rows) == len({r.ecg_id for r in rows})
+    labels = dict(cohort.assign_rule_labels(spark, small).select("ecg_id", "label").collect())
+    assert {r.ecg_id: r.label for r in rows} == labels
+    for r in rows:
+        assert 0.0 <= r.risk <= 1.0
+        assert r.risk == 0.5 or (r.prediction == 1) == (r.risk > 0.5)
+    again = {r.ecg_id: (r.prediction, r.risk) for r in training.score_records(spark, small).collect()}
+    assert again == {r.ecg_id: (r.prediction, r.risk) for r in rows}
+
+
+def test_holdout_reports_add_up(spark, small):
+    from pulsekit.plans import training
+    row = training.evaluate_risk_model_holdout(spark, small).first()
+    assert row.tp + row.fn == row.test_positives
+    assert row.tp + row.fp + row.tn + row.fn == row.test_records
+    assert 0.0 <= row.majority_accuracy <= 1.0
+    methods = {r.method: r for r in training.compare_balancing_methods(spark, small).collect()}
+    assert set(methods) == {"none", "class_weight", "oversample", "undersample"}
+    assert len({(r.test_records, r.test_positives) for r in methods.values()}) == 1
+    for r in methods.values():
+        assert r.tp + r.fp + r.tn + r.fn == r.test_records
