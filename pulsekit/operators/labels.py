@@ -58,6 +58,11 @@ def assign_rule_labels(records: DataFrame, key: str = "ecg_id", rules=DEFAULT_RU
     return records.withColumn(label, rule_label(key, rules, seed))
 
 
+def labelled_only(df: DataFrame, label: str = "label") -> DataFrame:
+    """Rows that carry a label (training ignores unlabelled rows)."""
+    return df.where(F.col(label).isNotNull())
+
+
 def rule_group(age: str = "age", weight: str = "weight",
                age_over: float = 70.0, weight_over: float = 90.0) -> Column:
     """Which label conditions a recording meets: 'both', 'age_only',

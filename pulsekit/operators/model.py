@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.operators.features import CATEGORY, NUMERIC, feature_stages, to_double
+from pulsekit.operators.labels import labelled_only
 
 # Forest settings of the original training script: 20 trees of depth 5 with
 # the library's defaults otherwise, seed 42.
@@ -38,7 +39,7 @@ def fit_risk_model(training: DataFrame, label: str = "label", weight_col: str |
     (means, categories, one pass per tree level) and would otherwise
     recompute the labelling each time."""
     cols = [*MODEL_INPUTS, label] + ([weight_col] if weight_col else [])
-    data = to_double(training.where(F.col(label).isNotNull()).select(*cols))
+    data = to_double(labelled_only(training, label).select(*cols))
     data = data.withColumn(label, F.col(label).cast("double"))
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -68,10 +68,25 @@ def outcome_counts(validated: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def risk_label(prediction: str = "prediction"):
+    """The answer text of a predicted class."""
     return (F.when(F.col(prediction) == 1, F.lit(RISK_LABELS[1]))
             .otherwise(F.lit(RISK_LABELS[0])))
 
 
+def confidence(risk: str = "risk"):
+    """The probability of the predicted class of a binary model, from the
+    probability of class 1: never below 0.5."""
+    return F.greatest(F.col(risk), F.lit(1.0) - F.col(risk))
+
+
+def response_json(error: str = "error"):
+    """The answer as JSON text: prediction, label and confidence, or the
+    rejection reason alone."""
+    return (F.when(F.col(error).isNull(),
+                   F.to_json(F.struct("prediction", "prediction_label", "probability")))
+            .otherwise(F.to_json(F.struct(error))))
+
+
 def answer_requests(model: PipelineModel, requests: DataFrame, key: str = "request_id",
                     body: str = "body") -> DataFrame:
     """Answer each request with a prediction or the reason it was rejected.
@@ -83,7 +98,6 @@ def answer_requests(model: PipelineModel, requests: DataFrame, key: str = "reque
     ``risk`` the probability of class 1.
     """
     checked = validate_requests(requests.select(key, body), body)
-    ok = F.col("status") == F.lit(rq.OK)
     inputs = checked.select(
         key,
         F.when(F.col("status") != F.lit(rq.OK), F.col("status")).alias("error"),
@@ -97,14 +111,10 @@ def answer_requests(model: PipelineModel, requests: DataFrame, key: str = "reque
         key, "error",
         F.when(ok, F.col("prediction")).alias("prediction"),
         F.when(ok, risk_label()).alias("prediction_label"),
-        F.when(ok, F.greatest(F.col("risk"), F.lit(1.0) - F.col("risk"))).alias("probability"),
+        F.when(ok, confidence()).alias("probability"),
         F.when(ok, F.col("risk")).alias("risk"),
     )
-    response = F.when(
-        F.col("error").isNull(),
-        F.to_json(F.struct("prediction", "prediction_label", "probability")),
-    ).otherwise(F.to_json(F.struct("error")))
-    return out.withColumn("response", response)
+    return out.withColumn("response", response_json())
 
 
 def delivery_report(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
