@@ -3,10 +3,12 @@ tables, coverage, and the image conversion."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.config import work_dir
+from pulsekit.config import path_exists, work_dir
 from pulsekit.operators import archive
 from pulsekit.operators.images import convert_with_ledger
 from pulsekit.operators.images import render_images as draw
@@ -82,18 +84,47 @@ def parse_record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         "record", "parse_ok", "n_leads", "fs", "n_samples", "lead_names", "formats")
 
 
+def listing_fingerprint(listing: DataFrame) -> str:
+    """A short fingerprint of a file listing (file count, total bytes, latest
+    modification time and a hash of the paths), from metadata columns only:
+    it changes whenever the archive does."""
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.max("modification_time").cast("string").alias("latest"),
+        F.coalesce(F.sum(F.xxhash64("path") % 1000003), F.lit(0)).alias("paths"),
+    ).first()
+    text = f"{row['n']}:{row['bytes']}:{row['latest']}:{row['paths']}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def _decoded_table(spark: SparkSession, data_dir: str) -> str:
+    tag = listing_fingerprint(files(spark, data_dir).select("path", "length", "modification_time"))
+    return work_dir(spark, data_dir, "tables", f"waveforms_decoded-{tag}")
+
+
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded waveform records (computed, not stored)."""
-    return wf.decode_waveforms(files(spark, data_dir))
+    """The decoded waveform table of the dataset's archive.
+
+    Decoding (the costly Python step) runs once per archive state: the
+    table is written under a name derived from the listing's fingerprint and
+    read back by every later per-lead job; a changed archive gets a new
+    table."""
+    path = _decoded_table(spark, data_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        wf.decode_waveforms(files(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def decode_waveforms(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Decode every record (or isolate its error) and write the decoded
-    table; returns the written table.  The job's own table under the work
-    root is replaced on a rerun; a caller-given ``out`` must not exist yet."""
-    path = out or work_dir(spark, data_dir, "tables", "waveforms_decoded")
-    decoded(spark, data_dir).write.mode("overwrite" if out is None else "errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Decode every record (or isolate its error) into the decoded table and
+    return it.  Without ``out`` this is the dataset's own table (written once
+    per archive state, see :func:`decoded`); a caller-given ``out`` must not
+    exist yet."""
+    if out is None:
+        return decoded(spark, data_dir)
+    wf.decode_waveforms(files(spark, data_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def explode_leads(spark: SparkSession, data_dir: str) -> DataFrame:
