@@ -101,3 +101,39 @@ def test_dedupe_with_bounded_state(spark, medium, scratch):
     distinct = requests.select("request_id").distinct().count()
     assert result.count() == distinct
     assert result.select("request_id").distinct().count() == distinct
+
+
+def test_scoring_and_counts_survive_restarts_with_late_copies(spark, medium, scratch):
+    from pulsekit.operators.model import load_model
+    from pulsekit.operators.requests import answer_requests
+    from pulsekit.plans.training import ensure_risk_model
+
+    model = load_model(ensure_risk_model(spark, medium))
+    requests = read_table(spark, medium, REQUESTS)
+    pieces = _split(requests, "received_at", 4)
+    src = scratch + "/src"
+    answers, answers_ck = scratch + "/answers", scratch + "/answers_ck"
+    counts, counts_ck = scratch + "/counts", scratch + "/counts_ck"
+
+    def run():
+        stream = stream_folder(spark, src, REQUESTS, 1)
+        rs.start_scoring(model, stream, answers, answers_ck).awaitTermination()
+        stream = stream_folder(spark, src, REQUESTS, 1)
+        rs.start_outcome_counts(stream, counts, counts_ck).awaitTermination()
+
+    for piece in pieces[:2]:
+        piece.write.mode("append").parquet(src)
+    run()
+    for piece in pieces[2:]:
+        piece.write.mode("append").parquet(src)
+    pieces[1].limit(40).write.mode("append").parquet(src)  # copies redelivered after the restart
+    run()
+
+    got = spark.read.parquet(answers).drop("batch_id")
+    distinct = requests.dropDuplicates(["request_id"])
+    assert got.count() == distinct.count() == got.select("request_id").distinct().count()
+    batch = {r.request_id: (r.error, r.prediction, r.risk) for r in
+             answer_requests(model, distinct.select("request_id", "body")).collect()}
+    assert {r.request_id: (r.error, r.prediction, r.risk) for r in got.collect()} == batch
+    want = outcome_counts(validate_requests(distinct))
+    assert sorted(spark.read.parquet(counts).collect()) == sorted(want.collect())
