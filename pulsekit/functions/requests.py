@@ -33,7 +33,7 @@ def is_object(body: Column, variant: Column) -> Column:
     text after the first complete value, so the trimmed body must also end
     where the object does."""
     obj = F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
-    return F.coalesce(obj & F.rtrim(body).endswith("}"), F.lit(False))
+    return F.coalesce(obj & body.rlike(r"\}[ \t\r\n]*$"), F.lit(False))
 
 
 def object_keys(body: Column) -> Column:

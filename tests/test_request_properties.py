@@ -30,7 +30,8 @@ def bodies(draw):
         for key in ("age", "sex", "height", "weight"):
             obj.setdefault(key, draw(VALUES))
     spaced = draw(st.booleans())
-    return json.dumps(obj, separators=(", ", ": ") if spaced else (",", ":"), ensure_ascii=draw(st.booleans()))
+    text = json.dumps(obj, separators=(", ", ": ") if spaced else (",", ":"), ensure_ascii=draw(st.booleans()))
+    return draw(st.sampled_from(["", " ", "\n", "\t "])) + text + draw(st.sampled_from(["", " ", "\n", "\r\n"]))
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))

@@ -25,6 +25,9 @@ BODIES = [
     ('{"age":"65.7","sex":"M\\u00e4nnlich","height":170,"weight":"NaN"}', "ok", 65, "Männlich", 170.0, float("nan")),
     ('{"age":-5.5,"sex":"Other","height":1.7e2,"weight":-1}', "ok", -5, "Other", 170.0, -1.0),
     ('{"weight":85,"height":170,"sex":"Female","age":"65"}', "ok", 65, "Female", 170.0, 85.0),
+    ('{"age":65,"sex":"Male","height":170,"weight":85}\n', "ok", 65, "Male", 170.0, 85.0),
+    ('\t{"age":65,"sex":"Male","height":170,"weight":85} \r\n', "ok", 65, "Male", 170.0, 85.0),
+    ('{"age":65,"sex":"Male","height":170,"weight":85} x', "malformed_json", None, None, None, None),
 ]
 
 
