@@ -19,6 +19,8 @@ def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
     is broadcast back to the records after a size check.
     """
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("m"))
+    # A window without keys gathers its input in one task; its input here is
+    # the per-class counts, one row per label.
     everything = Window.partitionBy()
     sized = counts.select(
         label, "m",
