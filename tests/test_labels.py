@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pulsekit.operators.labels import assign_rule_labels, label_by_statement, rule_group
@@ -78,3 +80,12 @@ def test_display_texts_round_half_away_from_zero(spark):
     got = df.select(grouped_count_text("n"), one_decimal_text("x"), percent_text("k", "n")).collect()
     assert [tuple(r) for r in got] == [("21.799", "61.3", "2.1%"), ("0", None, None),
                                        ("1.234.567", "0.1", "0.0%")]
+
+
+def test_dashboard_agrees_with_the_separate_figures(spark, odd):
+    row = cohort.dashboard_summary(spark, odd).first()
+    stats = cohort.cohort_statistics(spark, odd).first()
+    assert (row.total_records, row.chf_cases, row.non_chf_cases) == \
+        (stats.total_records, stats.chf_cases, stats.non_chf_cases)
+    assert row.average_age == pytest.approx(stats.average_age)
+    assert row.gender_distribution == dict(cohort.sex_distribution(spark, odd).collect())

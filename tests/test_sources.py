@@ -98,3 +98,18 @@ def test_archive_stream_reads_arriving_files(spark, scratch):
     query.awaitTermination()
     rows = spark.table("archive_files").collect()
     assert [r.path.rsplit("/", 1)[-1] for r in rows] == ["r1.hea"] and rows[0].length == 11
+
+
+def test_code_count_estimates_are_within_tolerance(spark, medium):
+    from pulsekit.functions.codes import statement_codes
+    from pulsekit.plans import cohort
+    records = read_table(spark, medium, RECORDS).dropDuplicates(["ecg_id"])
+    n = records.count()
+    exact = dict(records.select("ecg_id", F.explode(statement_codes("scp_codes")).alias("code"))
+                 .groupBy("code").count().collect())
+    estimate = dict(cohort.approx_statement_code_counts(spark, medium).collect())
+    for code, count in exact.items():
+        if count >= 0.01 * n:
+            assert abs(estimate[code] - count) <= 0.02 * count, code
+    for code, value in estimate.items():
+        assert abs(value - exact.get(code, 0)) <= 0.02 * n, code
