@@ -1,7 +1,6 @@
 import math
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from pulsekit.operators.labels import assign_rule_labels, label_by_statement, rule_group
