@@ -96,10 +96,12 @@ UNSEEN_REQUEST_CATEGORIES_SQL = (
     f"FROM ecg_records WHERE sex IN (0, 1)) AS known FROM ({VALIDATE_REQUESTS_SQL}) WHERE status = 'ok' GROUP BY sex")
 
 
-def score_request_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Answer every stored request with the saved risk model (trained first
-    if the dataset has none yet), or with its rejection reason."""
-    path = model_path or ensure_risk_model(spark, data_dir)
+def score_request_batch(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        train_if_missing: bool = True) -> DataFrame:
+    """Answer every stored request with the saved risk model, or with its
+    rejection reason.  The model is loaded once; without a saved model the
+    job trains one first, or fails with ``train_if_missing=False``."""
+    path = model_path or ensure_risk_model(spark, data_dir, train_if_missing)
     model = load_model(path)
     return ops.answer_requests(model, distinct_requests(spark, data_dir, "body"))
 

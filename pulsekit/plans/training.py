@@ -68,18 +68,22 @@ def train_risk_model(spark: SparkSession, data_dir: str, out: str | None = None)
 TRAIN_RISK_MODEL_SQL = f"SELECT label, count(*) AS records FROM {LABELLED_SQL} GROUP BY label"
 
 
-def ensure_risk_model(spark: SparkSession, data_dir: str) -> str:
-    """The dataset's saved risk model, trained first when there is none."""
+def ensure_risk_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True) -> str:
+    """The dataset's saved risk model, trained first when there is none (or,
+    with ``train_if_missing=False``, an error when there is none)."""
     path = model_path(spark, data_dir)
     if not path_exists(spark, f"{path}/metadata"):
+        if not train_if_missing:
+            raise FileNotFoundError(f"no saved risk model at {path}")
         train_risk_model(spark, data_dir, path)
     return path
 
 
-def score_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def score_records(spark: SparkSession, data_dir: str, path: str | None = None,
+                  train_if_missing: bool = True) -> DataFrame:
     """Every distinct recording scored by the saved risk model, next to its
     rule label."""
-    model = load_model(path or ensure_risk_model(spark, data_dir))
+    model = load_model(path or ensure_risk_model(spark, data_dir, train_if_missing))
     return score(model, training_rows(spark, data_dir), keep=("ecg_id", "label")).select(
         "ecg_id", "label", "prediction", "risk")
 

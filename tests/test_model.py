@@ -109,3 +109,13 @@ def test_holdout_reports_add_up(spark, small):
     assert len({(r.test_records, r.test_positives) for r in methods.values()}) == 1
     for r in methods.values():
         assert r.tp + r.fp + r.tn + r.fn == r.test_records
+
+
+def test_scoring_without_a_model_fails_when_asked(spark, small, scratch):
+    import pytest
+    from pulsekit.operators.model import load_model
+    from pulsekit.plans.requests import score_request_batch
+    with pytest.raises(Exception):
+        load_model(scratch + "/no-model-here")
+    with pytest.raises(Exception):
+        score_request_batch(spark, small, model_path=scratch + "/no-model-here").count()
