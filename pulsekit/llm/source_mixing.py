@@ -22,7 +22,7 @@ from pulsekit.config import ensure_checkpoint_dir
 from pulsekit.runtime import ship_package
 
 WEIGHTS = (3.0, 1.0, 2.0)
-GROUP_DOCS = 20_000
+GROUP_DOCS = 2_000
 
 
 def word_count(text: Column) -> Column:

@@ -132,15 +132,16 @@ def corpus_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
 
 
 def telling_words(queries: DataFrame, frequencies: DataFrame, texts: int, words_each: int) -> DataFrame:
-    """``query_id, word, idf``: for every query text the words with the highest
-    frequency times inverse document frequency that occur in other texts too."""
+    """``query_id, word, idf``: for every query text the words that occur in other texts
+    too and weigh most, by inverse document frequency times the frequency as BM25
+    counts it, so that a common word doesn't win by repetition."""
     def split(batches):
         for block in blocks(batches):
             rows, words, n, _ = word_frequencies(block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(rows)), pa.array(words), pa.array(n)],
                                              ["query_id", "word", "n"])
     idf = F.log(1 + (texts - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("n") * F.col("idf")), "word")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("n") / (F.col("n") + K1) * F.col("idf")), "word")
     return (queries.select("doc_id", "text").mapInArrow(split, "query_id bigint, word bigint, n bigint")
             .groupBy("query_id", "word").agg(F.max("n").alias("n"))
             .join(frequencies.where("documents > 1"), "word").withColumn("idf", idf)
