@@ -26,7 +26,7 @@ from pulsekit.runtime import ship_package
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 
 
 def model_path(path: str | None = None) -> str:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 U64 = np.uint64
 _RADIX = 0x9E3779B97F4A7C15
 _RADIX_INVERSE = pow(_RADIX, -1, 2 ** 64)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = (2 << 20) - 1
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
