@@ -196,7 +196,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             total = _sums(logs[back], words.first)
             found = (np.diff(words.first) > 0) & bool(model.languages)
             best = np.where(found, np.argmax(total, axis=1) if model.languages else 0, len(model.languages))
-            own = np.argmax(logs, axis=1)[back] == best[words.rows] if len(back) else np.zeros(0)
+            own = np.argmax(logs, axis=1)[back] == best[words.rows] if len(back) and model.languages else np.zeros(len(back))
             share = _sums(own.astype(float)[:, None], words.first)[:, 0] / np.maximum(1, np.diff(words.first))
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if model.languages else 0.0
             yield pa.RecordBatch.from_arrays(
