@@ -29,11 +29,15 @@ def parsed(body: Column) -> Column:
 
 
 def is_object(body: Column, variant: Column) -> Column:
-    """True for a body that is exactly one JSON object.  The parser accepts
-    text after the first complete value, so the trimmed body must also end
-    where the object does."""
+    """True for a body that is exactly one JSON object.
+
+    The parser ignores text after the first complete value.  Inside an array the
+    body must therefore be the only element, and inside an object the only value;
+    text that closes one of them early cannot close the other as well."""
     obj = F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
-    return F.coalesce(obj & body.rlike(r"\}[ \t\r\n]*$"), F.lit(False))
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.coalesce(obj & (F.size(in_array) == 1) & in_object.isNotNull(), F.lit(False))
 
 
 def object_keys(body: Column) -> Column:

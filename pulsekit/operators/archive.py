@@ -16,6 +16,12 @@ SIGNAL_EXT = ".dat"
 IMAGE_EXT = ".png"
 
 
+def is_signal(path: Column) -> Column:
+    """Whether a file may hold samples: headers name their signal file freely, so
+    any file that is neither a header nor an image may."""
+    return ~path.endswith(HEADER_EXT) & ~path.endswith(IMAGE_EXT)
+
+
 def strip_suffix(c: Column, suffix: str) -> Column:
     """``c`` without its last ``len(suffix)`` characters."""
     return F.substring(c, F.lit(1), F.length(c) - F.lit(len(suffix)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.draws import DEFAULT_SEED, uniform_draw
-from pulsekit.operators.joins import bounded_broadcast
 
 
 def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
@@ -16,7 +15,7 @@ def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
 
     The per-class counts are a partial aggregate over the data; the totals
     are computed over those few rows only, and the result (one row per class)
-    is broadcast back to the records after a size check.
+    is broadcast back to the records: labels are few by nature, 0 and 1 here.
     """
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("m"))
     # A window without keys gathers its input in one task; its input here is
@@ -29,7 +28,7 @@ def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
         F.max("m").over(everything).alias("largest"),
         F.min("m").over(everything).alias("smallest"),
     )
-    return bounded_broadcast(sized, max_rows=10_000)
+    return F.broadcast(sized)
 
 
 def class_weights(labelled: DataFrame, label: str = "label",

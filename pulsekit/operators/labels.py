@@ -73,6 +73,10 @@ def rule_group(age: str = "age", weight: str = "weight",
             .when(w, F.lit("weight_only")).otherwise(F.lit("neither")))
 
 
+# Codes that are tested as a literal list; beyond it they are joined.
+MATCHING_CODES = 1_000
+
+
 def matching_codes(statements: DataFrame, keyword: str = "failure") -> DataFrame:
     """Lookup codes whose description contains ``keyword``, ignoring case."""
     return (statements
@@ -91,13 +95,17 @@ def label_by_statement(records: DataFrame, statements: DataFrame, keyword: str =
     """Label each distinct recording 1 when any of its codes has a lookup
     description containing ``keyword`` (case ignored), else 0.
 
-    The matching codes are few (a subset of the bounded lookup) and are
-    broadcast after a size check; each recording's codes are tested in place,
-    so no shuffle beyond the deduplication is needed.  Codes absent from the
-    lookup never match.
+    Adds the label to the recordings.  The matching codes are a subset of the
+    lookup; up to ``MATCHING_CODES`` of them are tested in each row, without a
+    shuffle.  Codes absent from the lookup never match.
     """
+    found = matching_codes(statements, keyword).limit(MATCHING_CODES + 1).collect()
+    if len(found) <= MATCHING_CODES:
+        wanted = F.array(*[F.lit(row["code"]) for row in found]).cast("array<string>")
+        hit = F.arrays_overlap(statement_codes("scp_codes"), wanted)
+        return records.withColumn(label, F.coalesce(hit, F.lit(False)).cast("int"))
     matches = bounded_broadcast(matching_codes(statements, keyword).withColumn("_hit", F.lit(1)))
     per_code = (records.select(key, F.explode_outer(statement_codes("scp_codes")).alias("code"))
                 .join(matches, "code", "left"))
-    return (per_code.groupBy(key)
-            .agg(F.coalesce(F.max("_hit"), F.lit(0)).cast("int").alias(label)))
+    labels = per_code.groupBy(key).agg(F.coalesce(F.max("_hit"), F.lit(0)).cast("int").alias(label))
+    return records.join(labels, key)

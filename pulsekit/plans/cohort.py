@@ -36,7 +36,7 @@ def label_by_statement(spark: SparkSession, data_dir: str, keyword: str = "failu
     """Label 1 for recordings with a statement whose description mentions
     ``keyword``; 0 otherwise."""
     return statement_labels(distinct(spark, data_dir, "scp_codes"), statements(spark, data_dir),
-                            keyword)
+                            keyword).select("ecg_id", "label")
 
 
 LABEL_BY_STATEMENT_SQL = f"SELECT ecg_id, label FROM {FAILURE_LABEL_SQL}"
@@ -140,8 +140,7 @@ COHORT_STATISTICS_SQL = (
 def statement_cohort_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures with cases taken from statement descriptions."""
     recs = distinct(spark, data_dir, "age", "scp_codes")
-    labels = statement_labels(recs, statements(spark, data_dir))
-    return ops.cohort_statistics(recs.join(labels, "ecg_id"))
+    return ops.cohort_statistics(statement_labels(recs, statements(spark, data_dir)))
 
 
 STATEMENT_COHORT_STATISTICS_SQL = (

@@ -9,7 +9,7 @@ from pulsekit.functions.values import SEX_NAMES
 from pulsekit.operators import requests as ops
 from pulsekit.operators.dedupe import distinct_records
 from pulsekit.operators.model import load_model
-from pulsekit.plans.common import distinct
+from pulsekit.plans.common import records
 from pulsekit.plans.training import ensure_risk_model
 from pulsekit.sources.tables import REQUESTS, read_table
 
@@ -81,8 +81,7 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = (ops.validate_requests(distinct_requests(spark, data_dir, "body"))
                 .where(F.col("status") == "ok"))
     codes = [c for c in SEX_NAMES]
-    known = (distinct(spark, data_dir, "sex").where(F.col("sex").isin(codes))
-             .select("sex").distinct()
+    known = (records(spark, data_dir).select("sex").where(F.col("sex").isin(codes)).distinct()
              .select(F.create_map(*[x for code, name in SEX_NAMES.items()
                                     for x in (F.lit(code), F.lit(name))])[F.col("sex")].alias("sex"))
              .withColumn("known", F.lit(True)))
@@ -97,10 +96,10 @@ UNSEEN_REQUEST_CATEGORIES_SQL = (
 
 
 def score_request_batch(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                        train_if_missing: bool = True) -> DataFrame:
+                        train_if_missing: bool = False) -> DataFrame:
     """Answer every stored request with the saved risk model, or with its
     rejection reason.  The model is loaded once; without a saved model the
-    job trains one first, or fails with ``train_if_missing=False``."""
+    job fails, unless told to train one."""
     path = model_path or ensure_risk_model(spark, data_dir, train_if_missing)
     model = load_model(path)
     return ops.answer_requests(model, distinct_requests(spark, data_dir, "body"))

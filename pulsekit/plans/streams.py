@@ -48,11 +48,12 @@ def stream_request_outcome_counts(spark: SparkSession, data_dir: str,
     return spark.read.parquet(out).select("status", "requests")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str,
-                         state_ttl: str | None = None) -> DataFrame:
-    """Answer requests as they arrive with the saved risk model."""
+def score_request_stream(spark: SparkSession, data_dir: str, state_ttl: str | None = None,
+                         train_if_missing: bool = False) -> DataFrame:
+    """Answer requests as they arrive with the saved risk model.  Fails when there is
+    no model, unless told to train one."""
     out, checkpoint = _paths(spark, data_dir, "request_answers")
-    model = load_model(ensure_risk_model(spark, data_dir))
+    model = load_model(ensure_risk_model(spark, data_dir, train_if_missing))
     query = rs.start_scoring(model, stream_table(spark, data_dir, REQUESTS), out, checkpoint,
                              state_ttl)
     query.awaitTermination()

@@ -50,8 +50,9 @@ def materialized(report: DataFrame) -> DataFrame:
 
 
 def _log_classes(counts: DataFrame, what: str) -> None:
+    """Report the class counts at a level that a session shows by default."""
     for row in counts.orderBy("label").collect():
-        log.info("%s: label %s has %s recordings", what, row["label"], row["records"])
+        log.warning("%s: label %s has %s recordings", what, row["label"], row["records"])
 
 
 def train_risk_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -80,9 +81,9 @@ def ensure_risk_model(spark: SparkSession, data_dir: str, train_if_missing: bool
 
 
 def score_records(spark: SparkSession, data_dir: str, path: str | None = None,
-                  train_if_missing: bool = True) -> DataFrame:
+                  train_if_missing: bool = False) -> DataFrame:
     """Every distinct recording scored by the saved risk model, next to its
-    rule label."""
+    rule label.  Fails when there is no model, unless told to train one."""
     model = load_model(path or ensure_risk_model(spark, data_dir, train_if_missing))
     return score(model, training_rows(spark, data_dir), keep=("ecg_id", "label")).select(
         "ecg_id", "label", "prediction", "risk")
@@ -184,8 +185,7 @@ def train_on_statement_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the risk model on statement-description labels; returns
     the class counts.  With a single class present no model is fitted."""
     recs = with_sex_name(distinct(spark, data_dir, "age", "weight", "scp_codes", *MODEL_COLUMNS))
-    labels = statement_labels(recs, statements(spark, data_dir))
-    with persisted(recs.join(labels, "ecg_id")) as rows:
+    with persisted(statement_labels(recs, statements(spark, data_dir))) as rows:
         counts = materialized(cohort.class_distribution(rows))
         _log_classes(counts, "statement labels")
         if counts.count() > 1:

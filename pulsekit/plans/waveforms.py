@@ -85,16 +85,14 @@ def parse_record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_fingerprint(listing: DataFrame) -> str:
-    """A short fingerprint of a file listing (file count, total bytes, latest
-    modification time and a hash of the paths), from metadata columns only:
-    it changes whenever the archive does."""
+    """A short fingerprint of a file listing, from hashes of each file's path,
+    length and modification time: it changes whenever a file does."""
     row = listing.agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-        F.max("modification_time").cast("string").alias("latest"),
-        F.coalesce(F.sum(F.xxhash64("path") % 1000003), F.lit(0)).alias("paths"),
+        F.bit_xor(F.xxhash64("path", "length", "modification_time")).alias("files"),
+        F.sum(F.pmod(F.hash("path", "length", "modification_time"), F.lit(1 << 31)).cast("decimal(38,0)")).alias("sum"),
     ).first()
-    text = f"{row['n']}:{row['bytes']}:{row['latest']}:{row['paths']}"
+    text = f"{row['n']}:{row['files']}:{row['sum']}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 

@@ -43,7 +43,9 @@ def read_records_csv(spark: SparkSession, path: str, multiline: bool = True,
     Every field is read as text first and then cast by name to its declared
     type, so a file whose columns come in another order gives the same rows.
     (A schema given to the CSV reader would bind by position.)  Quoted text
-    may span lines when ``multiline`` is true.  A missing path fails the job.
+    may span lines when ``multiline`` is true; one task then reads each file, so
+    large exports should come as many files.  A missing path fails the job, and so
+    does text that its column's type cannot hold: nothing turns null unnoticed.
     With ``infer`` the types are inferred from the data instead (an extra
     pass over the file) and every column of the file is kept.
     """
@@ -64,11 +66,17 @@ def read_records_csv(spark: SparkSession, path: str, multiline: bool = True,
     for field in schema.fields:
         text = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.TimestampType):
-            value = F.try_to_timestamp(text, F.lit(CSV_TIMESTAMP_FORMAT))
+            value = F.coalesce(F.try_to_timestamp(text, F.lit(CSV_TIMESTAMP_FORMAT)), text.try_cast(field.dataType))
         elif isinstance(field.dataType, T.StringType):
             value = text
+        elif isinstance(field.dataType, T.IntegralType):
+            # Exports of nullable integer columns write them as 2.0.
+            value = F.regexp_replace(text, r"\.0+$", "").try_cast(field.dataType)
         else:
             value = text.try_cast(field.dataType)
+        if not isinstance(field.dataType, T.StringType):
+            problem = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)
+            value = F.when(value.isNull() & (F.trim(text) != ""), F.raise_error(problem)).otherwise(value)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 

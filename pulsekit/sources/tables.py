@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pulsekit.config import is_folder
+
 RECORDS = "ecg_records"
 STATEMENTS = "ecg_statements"
 REQUESTS = "predict_requests"
@@ -76,6 +78,11 @@ SCHEMAS = {RECORDS: RECORD_SCHEMA, STATEMENTS: RAW_STATEMENT_SCHEMA,
            REQUESTS: REQUEST_SCHEMA, FILES: FILE_SCHEMA}
 
 
+# Part files that a micro-batch reads at most, so that a first run over a large
+# table is cut into steps of bounded size.
+FILES_PER_TRIGGER = 64
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
@@ -92,11 +99,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read a raw table as a stream of arriving files.
 
-    ``data_dir`` is watched for files named ``<name>.parquet``; a folder of
-    arriving part files is read with :func:`stream_folder` instead."""
+    A table stored as a folder is watched for part files, at most
+    ``max_files_per_trigger`` of them in a micro-batch.  Otherwise ``data_dir``
+    is watched for the single file ``<name>.parquet``."""
+    if is_folder(spark, table_path(data_dir, name)):
+        return stream_folder(spark, table_path(data_dir, name), name, max_files_per_trigger)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekit.operators.archive import HEADER_EXT, IMAGE_EXT, SIGNAL_EXT, discover_headers, strip_suffix
+from pulsekit.operators.archive import HEADER_EXT, IMAGE_EXT, discover_headers, is_signal, strip_suffix
 from pulsekit.config import ensure_checkpoint_dir
 from pulsekit.operators.joins import bounded_broadcast, broadcast_if_small
 from pulsekit.operators.images import convert_to_images
@@ -114,18 +114,17 @@ def touched_records(batch: DataFrame, index: DataFrame) -> DataFrame:
               .select(strip_suffix(F.col("path"), HEADER_EXT).alias("record"))
               .unionByName(paths.where(F.col("path").endswith(IMAGE_EXT))
                            .select(strip_suffix(F.col("path"), IMAGE_EXT).alias("record"))))
-    arrived = bounded_broadcast(paths.where(F.col("path").endswith(SIGNAL_EXT))
+    arrived = bounded_broadcast(paths.where(is_signal(F.col("path")))
                                 .withColumnRenamed("path", "signal_path"))
     by_signal = index.join(arrived, "signal_path", "left_semi").select("record")
     return direct.unionByName(by_signal).distinct()
 
 
 def _relevant(files: DataFrame) -> DataFrame:
-    """Only headers, signals and images are landed; image bytes are dropped
-    (only their size matters)."""
+    """Files as they are landed: without the bytes of images, of which only the
+    size matters."""
     p = F.col("path")
-    keep = p.endswith(HEADER_EXT) | p.endswith(SIGNAL_EXT) | p.endswith(IMAGE_EXT)
-    return files.where(keep).select(
+    return files.select(
         "path", "modification_time", "length",
         F.when(p.endswith(IMAGE_EXT), F.lit(None).cast("binary")).otherwise(F.col("content"))
         .alias("content"))

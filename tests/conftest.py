@@ -1,18 +1,9 @@
-import os
 import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    path = os.path.join(DATA_ROOT, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} is not available")
-    return path
-
+from dataset_paths import data_dir
 
 @pytest.fixture(scope="session")
 def spark():

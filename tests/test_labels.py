@@ -52,9 +52,9 @@ def test_statement_label_matches_case_insensitively_and_counts_once(spark):
     lookup = spark.createDataFrame(
         [("AB1", "normal"), ("HF2", "Heart-FAILURE"), ("HF3", "failures, chronic")],
         "code string, description string")
-    got = dict(label_by_statement(recs, lookup).collect())
+    got = dict(label_by_statement(recs, lookup).select("ecg_id", "label").collect())
     assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0}
-    none = dict(label_by_statement(recs, lookup, keyword="infarct").collect())
+    none = dict(label_by_statement(recs, lookup, keyword="infarct").select("ecg_id", "label").collect())
     assert set(none.values()) == {0}
 
 

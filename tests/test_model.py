@@ -86,7 +86,7 @@ def test_risk_reports_follow_the_weighted_models_scores(spark, medium):
 
 def test_scored_records_follow_the_laws(spark, small):
     from pulsekit.plans import cohort, training
-    scored = training.score_records(spark, small)
+    scored = training.score_records(spark, small, train_if_missing=True)
     rows = scored.collect()
     assert len(rows) == len({r.ecg_id for r in rows})
     labels = dict(cohort.assign_rule_labels(spark, small).select("ecg_id", "label").collect())
@@ -94,7 +94,7 @@ def test_scored_records_follow_the_laws(spark, small):
     for r in rows:
         assert 0.0 <= r.risk <= 1.0
         assert r.risk == 0.5 or (r.prediction == 1) == (r.risk > 0.5)
-    again = {r.ecg_id: (r.prediction, r.risk) for r in training.score_records(spark, small).collect()}
+    again = {r.ecg_id: (r.prediction, r.risk) for r in training.score_records(spark, small, train_if_missing=True).collect()}
     assert again == {r.ecg_id: (r.prediction, r.risk) for r in rows}
 
 

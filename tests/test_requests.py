@@ -57,7 +57,7 @@ def test_parsed_keys_are_sorted_and_null_when_malformed(spark):
 
 def test_every_request_gets_exactly_one_answer(spark, medium):
     from pulsekit.plans.requests import score_request_batch
-    out = score_request_batch(spark, medium)
+    out = score_request_batch(spark, medium, train_if_missing=True)
     assert out.count() == out.select("request_id").distinct().count()
     ok = out.where(F.col("error").isNull())
     assert ok.where((F.col("probability") < 0.5) | F.col("prediction").isNull()).count() == 0
