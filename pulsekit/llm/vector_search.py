@@ -66,7 +66,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 10, share: float = 0.55,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 10, share: float = 0.65,
                     least_candidates: int = 2_000, centroids: int = 16, sample_rows: int = 10_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each
     query by Euclidean distance, ties to the smaller id.
