@@ -4,8 +4,8 @@ The panel layout and the min-max scaling are Spark expressions inside each
 record's row (:func:`pulsekit.operators.waveforms.drawn_traces`); only the
 rasterising, PNG encoding and file writing run in Python, as Arrow-batched
 ``mapInArrow`` tasks.  Images are written under a temporary name and then
-renamed, so a reader never sees a partial image and a retried task simply
-replaces it.
+renamed, so a reader never sees a partial image, and a retried task or a
+restarted run keeps the images that are already there.
 """
 
 from __future__ import annotations
@@ -112,10 +112,21 @@ def _file_system(root: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def _locate(root: str, relative: str) -> tuple[pafs.FileSystem, str]:
+    filesystem, base = _file_system(root)
+    return filesystem, f"{base.rstrip('/')}/{relative.lstrip('/')}"
+
+
+def image_exists(root: str, relative: str) -> bool:
+    """Whether ``<root>/<relative>`` is a non-empty file."""
+    filesystem, path = _locate(root, relative)
+    info = filesystem.get_file_info(path)
+    return info.is_file and info.size > 0
+
+
 def write_image(root: str, relative: str, data: bytes) -> str:
     """Write ``<root>/<relative>`` through a temporary name and a rename."""
-    filesystem, base = _file_system(root)
-    path = f"{base.rstrip('/')}/{relative.lstrip('/')}"
+    filesystem, path = _locate(root, relative)
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
@@ -145,12 +156,13 @@ def _convert_partition(out_root: str | None, archive_root: str | None):
                     errors.append(failures[i])
                     continue
                 try:
-                    data = render_figure(titles[i], traces[i] or [])
                     if out_root is None:
                         root, rel = record.rsplit("/", 1)[0], record.rsplit("/", 1)[1] + IMAGE_EXT
                     else:
                         root, rel = out_root, _relative(record, archive_root) + IMAGE_EXT
-                    write_image(root, rel, data)
+                    # A run that was stopped may have drawn it without reporting it.
+                    if not image_exists(root, rel):
+                        write_image(root, rel, render_figure(titles[i], traces[i] or []))
                     statuses.append("converted")
                     errors.append(None)
                 except Exception as exc:  # one bad record must not stop the job

@@ -1,7 +1,11 @@
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+import archive_fixture
+
 from pulsekit.operators.requests import outcome_counts, validate_requests
 from pulsekit.operators.waveforms import decode_waveforms
 from pulsekit.sources.tables import FILES, REQUESTS, read_table, stream_folder
@@ -87,6 +91,36 @@ def test_stream_conversion_draws_each_record_once(spark, medium, scratch):
     assert {r.record: r.status for r in ws.read_status(spark, work).collect()} == status
 
 
+def test_stopped_batch_keeps_its_images(spark, scratch, monkeypatch):
+    src, work = scratch + "/src", scratch + "/work"
+    archive_fixture.frame(spark).coalesce(1).write.parquet(src)     # one micro-batch
+
+    def run():
+        ws.start_convert(stream_folder(spark, src, FILES, 1), work, work + "/ck",
+                         work + "/images", archive_fixture.ROOT).awaitTermination()
+
+    def images():
+        return {p: os.stat(p).st_mtime_ns for d, _, fs in os.walk(work + "/images")
+                for p in (os.path.join(d, f) for f in fs) if p.endswith(".png")}
+
+    def stop_after_drawing(df, path, batch_id):
+        if path.endswith("/status"):
+            df.collect()
+            raise RuntimeError("stopped before the batch was reported")
+        return write_batch(df, path, batch_id)
+
+    write_batch = ws.write_batch
+    monkeypatch.setattr(ws, "write_batch", stop_after_drawing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    drawn = images()
+    assert drawn
+    monkeypatch.undo()
+    run()
+    assert images() == drawn
+    assert sum(r.status == "converted" for r in ws.read_status(spark, work).collect()) == len(drawn)
+
+
 def test_dedupe_with_bounded_state(spark, medium, scratch):
     requests = read_table(spark, medium, REQUESTS)
     src, out, ck = scratch + "/src", scratch + "/out", scratch + "/ck"
