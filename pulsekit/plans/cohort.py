@@ -11,6 +11,7 @@ from pulsekit.operators.labels import label_by_statement as statement_labels
 from pulsekit.operators.labels import rule_group
 from pulsekit.operators.statements import (
     diagnostic_class_distribution as class_breakdown,
+    new_findings,
     statement_code_frequency as code_frequency,
 )
 from pulsekit.functions.values import sex_group
@@ -210,3 +211,20 @@ LABEL_RATE_BY_AGE_BAND_SQL = (
     "CAST(CAST(floor(age / 10) * 10 AS INTEGER) + 9 AS VARCHAR) END AS age_band, "
     "count(*) AS records, CAST(sum(label) AS BIGINT) AS positives, sum(label) / count(*) AS rate "
     f"FROM {LABELLED_SQL} GROUP BY 1")
+
+
+def new_findings_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement codes that first appear in a patient's later recordings, for
+    following patients over time."""
+    return new_findings(distinct(spark, data_dir, "patient_id", "recording_date", "scp_codes"),
+                        statements(spark, data_dir))
+
+
+NEW_FINDINGS_BY_PATIENT_SQL = (
+    "WITH v AS (SELECT patient_id, ecg_id, recording_date, row_number() OVER "
+    f"(PARTITION BY patient_id ORDER BY recording_date, ecg_id) AS nth FROM {DISTINCT_RECORDS_SQL}), "
+    "f AS (SELECT v.patient_id, rc.code, min(v.nth) AS nth "
+    f"FROM v JOIN {RECORD_CODES_SQL} rc ON rc.ecg_id = v.ecg_id GROUP BY 1, 2) "
+    "SELECT f.patient_id, f.code, v.ecg_id, v.recording_date AS first_seen, f.nth - 1 AS earlier_records, s.description "
+    "FROM f JOIN v ON v.patient_id = f.patient_id AND v.nth = f.nth LEFT JOIN ecg_statements s ON s.code = f.code "
+    "WHERE f.nth > 1")

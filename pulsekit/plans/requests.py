@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.values import SEX_NAMES
 from pulsekit.operators import requests as ops
+from pulsekit.operators import evaluation
 from pulsekit.operators.dedupe import distinct_records
 from pulsekit.operators.model import load_model
-from pulsekit.plans.common import records
+from pulsekit.plans.common import DISTINCT_RECORDS_SQL, distinct, records
 from pulsekit.plans.training import ensure_risk_model
 from pulsekit.sources.tables import REQUESTS, read_table
 
@@ -121,3 +122,25 @@ REQUEST_DELIVERY_REPORT_SQL = (
     "CAST(count_if(delay > 3600) AS BIGINT) AS late_requests, "
     "CAST(count_if(no_sent = 1) AS BIGINT) AS missing_sent_at, "
     "CAST(max(delay) AS DOUBLE) AS max_delay_seconds FROM r GROUP BY client")
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the accepted requests' ages, heights and weights have moved from the
+    recordings that the risk model learned from."""
+    features = ("age", "height", "weight")
+    accepted = ops.validate_requests(distinct_requests(spark, data_dir, "body")).where("status = 'ok'")
+    return (evaluation.distribution_distance(distinct(spark, data_dir, *features), accepted, features)
+            .toDF("feature", "records", "requests", "record_mean", "request_mean", "distance"))
+
+
+REQUEST_DRIFT_REPORT_SQL = (
+    f"WITH r AS (SELECT * FROM ({VALIDATE_REQUESTS_SQL}) WHERE status = 'ok'), "
+    f"d AS {DISTINCT_RECORDS_SQL}, v AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, {side} AS old FROM {table}"
+                         for f in ("age", "height", "weight") for table, side in (("d", 1), ("r", 0)))
+    + "), u AS (SELECT feature, value, sum(old) AS o, sum(1 - old) AS n FROM v "
+    "WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2), "
+    "c AS (SELECT *, sum(o) OVER w / sum(o) OVER (PARTITION BY feature) - sum(n) OVER w / sum(n) OVER (PARTITION BY feature) "
+    "AS gap FROM u WINDOW w AS (PARTITION BY feature ORDER BY value)) "
+    "SELECT feature, CAST(sum(o) AS BIGINT) AS records, CAST(sum(n) AS BIGINT) AS requests, sum(value * o) / sum(o) AS record_mean, "
+    "sum(value * n) / sum(n) AS request_mean, max(abs(gap)) AS distance FROM c GROUP BY feature")

@@ -252,3 +252,55 @@ def compare_balancing_methods(spark: SparkSession, data_dir: str) -> DataFrame:
         for other in reports[1:]:
             out = out.unionByName(other)
         return materialized(out)
+
+
+def risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out cases found and false alarms raised at every alarm threshold from 0
+    to 100 percent, for choosing one: risks rarely reach one half."""
+    train, test = _split_rows(spark, data_dir)
+    model = fit_risk_model(train)
+    return materialized(evaluation.threshold_curve(score(model, test, keep=("ecg_id", "label"))))
+
+
+FOREST_CANDIDATES = tuple((trees, depth) for trees in (20, 50) for depth in (3, 5, 10))
+DEFAULT_FOREST = (20, 5)
+VALIDATION_FOLD, TEST_FOLD = 9, 10
+
+
+def _choose_forest(quality: dict[tuple[int, int], float | None]) -> tuple[int, int]:
+    """The candidate of the best quality; ties go to fewer, then flatter trees."""
+    known = {forest: auc for forest, auc in quality.items() if auc is not None}
+    return min(known, key=lambda forest: (-known[forest], forest), default=DEFAULT_FOREST)
+
+
+def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the forest's size and depth on the validation fold, check the choice
+    on the test fold, and save a model of these settings, fitted on all recordings.
+
+    The candidates are fitted from parallel threads over the same persisted rows."""
+    fold = F.coalesce(F.col("strat_fold"), F.lit(0))
+    rows = with_sex_name(labelled(spark, data_dir, "strat_fold", *MODEL_COLUMNS))
+    with persisted(rows):
+        train = rows.where(~fold.isin(VALIDATION_FOLD, TEST_FOLD))
+        validation, test = rows.where(fold == VALIDATION_FOLD), rows.where(fold == TEST_FOLD)
+
+        def quality(model, side: DataFrame) -> float | None:
+            scored = score(model, side, keep=("label",)).withColumn("side", F.lit(0))
+            row = evaluation.ranking_quality(scored, "side").first()
+            return row["auc"] if row else None
+
+        def candidate(forest: tuple[int, int]):
+            model = fit_risk_model(train, numTrees=forest[0], maxDepth=forest[1])
+            return model, quality(model, validation)
+
+        with ThreadPoolExecutor(max_workers=len(FOREST_CANDIDATES)) as pool:
+            fitted = dict(zip(FOREST_CANDIDATES, pool.map(candidate, FOREST_CANDIDATES), strict=True))
+        chosen = _choose_forest({forest: auc for forest, (_, auc) in fitted.items()})
+        test_auc = quality(fitted[chosen][0], test)
+        save_model(fit_risk_model(rows, numTrees=chosen[0], maxDepth=chosen[1]), model_path(spark, data_dir, "tuned_risk_model"))
+        counts = validation.agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("positives")).first()
+    return spark.createDataFrame(
+        [(*forest, counts["n"], counts["positives"], auc, forest == chosen, test_auc if forest == chosen else None)
+         for forest, (_, auc) in fitted.items()],
+        "trees int, max_depth int, validation_records bigint, validation_positives bigint, validation_auc double, "
+        "chosen boolean, test_auc double")
