@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsekit.config import work_dir
 from pulsekit.plans.common import DISTINCT_RECORDS_SQL, records
 from pulsekit.sources import records as record_io
+from pulsekit.sources.archive import read_folder
 from pulsekit.sources.statements import ingest_statement_lookup as type_lookup
 from pulsekit.sources.tables import STATEMENTS, read_table
 
@@ -41,3 +42,20 @@ INGEST_STATEMENT_LOOKUP_SQL = (
 def read_records_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Recordings delivered as headered CSV, bound by header name."""
     return record_io.read_records_csv(spark, csv_path)
+
+
+def import_public_records(spark: SparkSession, csv_path: str, out: str | None = None) -> DataFrame:
+    """Load recordings from the CSV layout in which they are published, once each,
+    into a clean table, which replaces an earlier one.  ``unreadable`` names the
+    columns of each recording whose field couldn't be read."""
+    path = out or work_dir(spark, csv_path, "tables", "records_public")
+    record_io.write_table(record_io.read_public_records(spark, csv_path).distinct(), path, "overwrite" if out is None else "errorifexists")
+    return spark.read.parquet(path)
+
+
+def ingest_archive_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every file of a waveform archive's folder into the file table that
+    decoding and conversion read, which replaces an earlier one."""
+    path = out or work_dir(spark, folder, "tables", "archive_files")
+    record_io.write_table(read_folder(spark, folder), path, "overwrite" if out is None else "errorifexists")
+    return spark.read.parquet(path).select("path", "length", "content")

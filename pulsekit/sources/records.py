@@ -92,3 +92,37 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as Parquet; ``mode="overwrite"`` replaces an earlier
     table at the same path."""
     df.write.mode(mode).parquet(path)
+
+
+def read_public_records(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Recordings in the CSV layout in which they are published, with ``unreadable``.
+
+    That layout writes nullable integers as ``123.0`` and times without a zone, which
+    are UTC.  Columns bind by header name.  An empty field is null and a quoted empty
+    one is an empty text.  A field that its column's type cannot hold becomes null,
+    and ``unreadable`` lists the names of such columns.  Texts may hold line breaks,
+    so one task reads each file; large exports should come as many files."""
+    raw = (spark.read.options(header="true", quote='"', escape='"', multiLine="true", inferSchema="false",
+                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                              # Anything but "", which would turn quoted empty texts into null.
+                              nullValue="\x00", emptyValue="")
+           .csv(path))
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns: {missing}")
+    columns, problems = [], []
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            columns.append(text)
+            continue
+        if isinstance(field.dataType, T.TimestampType):
+            value = F.coalesce(F.concat(text, F.lit("+00:00")).try_cast(field.dataType), text.try_cast(field.dataType))
+        elif isinstance(field.dataType, T.IntegralType):
+            value = F.regexp_replace(text, r"\.0*$", "").try_cast(field.dataType)
+        else:
+            value = text.try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+        problems.append(F.when(value.isNull() & (text != ""), F.lit(field.name)))
+    unreadable = F.array_sort(F.array_compact(F.array(*problems)))
+    return raw.select(*columns, unreadable.alias("unreadable"))

@@ -21,6 +21,7 @@ CASES = [
     (cohort.patient_cohort_statistics, cohort.PATIENT_COHORT_STATISTICS_SQL),
     (cohort.cohort_statistics, cohort.COHORT_STATISTICS_SQL),
     (cohort.statement_cohort_statistics, cohort.STATEMENT_COHORT_STATISTICS_SQL),
+    (cohort.new_findings_by_patient, cohort.NEW_FINDINGS_BY_PATIENT_SQL),
     (cohort.repeated_record_report, cohort.REPEATED_RECORD_REPORT_SQL),
     (features.impute_mean, features.IMPUTE_MEAN_SQL),
     (features.index_categories, features.INDEX_CATEGORIES_SQL),
@@ -40,6 +41,7 @@ CASES = [
     (requests.request_outcome_counts, requests.REQUEST_OUTCOME_COUNTS_SQL),
     (requests.unseen_request_categories, requests.UNSEEN_REQUEST_CATEGORIES_SQL),
     (requests.request_delivery_report, requests.REQUEST_DELIVERY_REPORT_SQL),
+    (requests.request_drift_report, requests.REQUEST_DRIFT_REPORT_SQL),
     (streams.dedupe_request_stream, streams.DEDUPE_REQUEST_STREAM_SQL),
     (streams.stream_request_outcome_counts, requests.REQUEST_OUTCOME_COUNTS_SQL),
     (waveforms.discover_record_headers, waveforms.DISCOVER_RECORD_HEADERS_SQL),
@@ -54,6 +56,6 @@ def test_matches_duckdb_sql_on_dirty_data(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:15], ids=[job.__name__ for job, _ in CASES[:15]])
+@pytest.mark.parametrize("job,sql", CASES[:16], ids=[job.__name__ for job, _ in CASES[:16]])
 def test_matches_duckdb_sql_on_clean_data(spark, small, job, sql):
     assert_same(job(spark, small), sql, small)
