@@ -6,10 +6,10 @@ character language model restores the likeliest spelling.  The language model
 counts character triples over the whole corpus.
 
 The restored text is scored by a list of telling words and word beginnings.  The
-list is learned greedily from labelled texts: take what marks most toxic texts and
-hardly any other, set the texts it explains aside, and go on with the rest.  Words
-that only accompany toxic ones, as in copies of a toxic text, explain nothing new
-and stay out.
+list is learned from labelled texts.  Near copies of a toxic text are set aside
+first, since harmless words that they share would look telling.  Whatever then marks
+many toxic texts and hardly any other is taken; rarer word beginnings are added
+greedily, as long as they explain toxic texts that nothing else explains.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.llm.language_id import is_training_row
-from pulsekit.llm.words import LETTERS, LOWER, U64, blocks, split_words, string_buffers
+from pulsekit.llm.words import LETTERS, LOWER, U64, blocks, mix, split_words, string_buffers
 from pulsekit.runtime import ship_package
 
 # What a character may stand for besides itself.
@@ -47,6 +47,7 @@ SYMBOL = np.zeros(256, np.int64)
 SYMBOL[97:123] = np.arange(1, 27)
 SYMBOL[128:] = 27
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+SURE = 0.95        # precision from which a feature needs no text of its own to explain
 
 
 def count_triples(docs: DataFrame) -> np.ndarray:
@@ -182,7 +183,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_0
     That bounds the broadcast labels and what reaches the driver: the toxic texts'
     features, and the others' counts of the same features.  Texts labelled both ways
     count as toxic.  A feature must occur in more toxic texts than any would by
-    chance and explain ``least_share`` of them that no other feature explains."""
+    chance; one below ``SURE`` must also explain ``least_share`` of them that no other
+    feature explains."""
     triples = count_triples(docs)
     restorer_args = triples
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -222,25 +224,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_0
         found = (sample.where("toxic = 0").select("text").mapInArrow(negatives, "feature bigint, n bigint")
                  .groupBy("feature").agg(F.sum("n").alias("n")).toArrow())
         others[found["feature"].to_numpy()] = found["n"].to_numpy()
-    return ToxicityModel(triples, *_cover(toxic, wanted, others, least_share, least_precision))
-
-
-def _cover(toxic: pa.Array, wanted: np.ndarray, others: np.ndarray, least_share: float,
-           least_precision: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """Choose features greedily until none explains enough of the remaining toxic
-    texts.  ``others[i]`` counts the harmless texts with feature ``i``, the last
-    entry all of them."""
-    n = len(toxic)
-    rows = np.repeat(np.arange(n), np.asarray(toxic.value_lengths().fill_null(0)).astype(int))
-    features = np.searchsorted(wanted, toxic.flatten().to_numpy().view(np.uint64))
+    return ToxicityModel(triples, *_telling(toxic, wanted, others, least_share, least_precision))
+
+
+def _without_near_copies(texts: list[np.ndarray], least_common: float = 0.5) -> np.ndarray:
+    """Texts, given as feature sets, that don't share half their features with an
+    earlier one.  Smallest hashes find candidates, which are then compared."""
+    salts = mix(np.arange(1, 9, dtype=np.uint64))
+    kept: list[int] = []
+    found: dict[tuple[int, int], list[int]] = {}
+    for i, features in enumerate(texts):
+        keys = [(k, int(mix(features ^ salt).min())) for k, salt in enumerate(salts)] if len(features) else []
+        near = {j for key in keys for j in found.get(key, ())}
+        if any(len(np.intersect1d(features, texts[j], assume_unique=True)) >= least_common * max(len(features), len(texts[j]))
+               for j in near):
+            continue
+        kept.append(i)
+        for key in keys:
+            found.setdefault(key, []).append(i)
+    return np.array(kept, int)
+
+
+def _telling(toxic: pa.Array, wanted: np.ndarray, others: np.ndarray, least_share: float,
+             least_precision: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Choose features.  ``others[i]`` counts the harmless texts with feature ``i``,
+    the last entry all of them."""
+    texts = [np.array(t, np.int64).view(np.uint64) for t in toxic.to_pylist()]
+    texts = [texts[i] for i in _without_near_copies(texts)]
+    n = len(texts)
+    rows = np.repeat(np.arange(n), [len(t) for t in texts])
+    features = np.searchsorted(wanted, np.concatenate([*texts, np.zeros(0, np.uint64)]))
     total = np.bincount(features, minlength=len(wanted)).astype(float)
     prior = n / max(1.0, n + others[-1])
     precision = (total + prior) / (total + others[:-1] + 1)
     # With so many features, some occur in a few toxic texts only by chance.
     support = np.log(100 * (len(wanted) + 1)) / -np.log(min(0.5, prior + 1e-9))
     able = (precision >= least_precision) & (total >= support)
+    chosen = np.flatnonzero(able & (precision >= SURE) & (total >= 2 * support)).tolist()
     left = np.ones(n, bool)
-    chosen: list[int] = []
+    left[rows[np.isin(features, chosen)]] = False
     while left.any():
         gain = np.bincount(features[left[rows]], minlength=len(wanted)) * able - others[:-1]
         best = int(np.argmax(gain))
@@ -248,8 +270,7 @@ def _cover(toxic: pa.Array, wanted: np.ndarray, others: np.ndarray, least_share:
             break
         chosen.append(best)
         left[rows[features == best]] = False
-    order = np.argsort(wanted[chosen])
-    picked = np.array(chosen, int)[order]
+    picked = np.sort(np.array(chosen, int))
     return wanted[picked], precision[picked], (left.sum() + prior) / (left.sum() + others[-1] + 1)
 
 
