@@ -149,3 +149,17 @@ def test_models_handle_odd_rows(docs, none):
     assert {r["lang_pred"] for r in language_id.predict_language(docs, model).collect()} == {"und"}
     labels = docs.selectExpr("doc_id", "null AS toxic").limit(3)
     assert toxicity.toxicity_report(docs, labels.selectExpr("doc_id", "cast(toxic as int) toxic")).count() == docs.count()
+
+
+def test_words_of_copied_toxic_texts_are_harmless(spark):
+    draw = random.Random(2)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "tu") for b in ("ban", "den", "fil", "gor", "hus", "jat")]
+    text = lambda *extra: " ".join([*draw.choices(words, k=30), *extra])
+    copied = text("zorg", "lamp")
+    toxic = [text("zorg") for _ in range(60)] + [f"{copied} {draw.choice(words)}" for _ in range(60)]
+    texts = toxic + [text() for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    asked = spark.createDataFrame([(1, text("lamp")), (2, text("z0rg")), (3, None)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["score"] >= 0.7 for r in toxicity.score_toxicity(asked, model).collect()} == {1: False, 2: True, 3: False}
