@@ -11,6 +11,7 @@ import pytest
 
 from pulsekit.config import checkpoint_root
 from pulsekit.operators import evaluation, signals, statements
+from pulsekit.plans import training
 from pulsekit.sources.archive import read_folder
 from pulsekit.sources.records import read_public_records
 from pulsekit.sources.tables import FILE_SCHEMA, RECORD_SCHEMA
@@ -103,3 +104,8 @@ def test_folder_listing_misses_no_file(spark, scratch):
     assert {r.path: bytes(r.content) for r in read_folder(spark, scratch).collect()} == files
     with pytest.raises(FileNotFoundError):
         read_folder(spark, f"{checkpoint_root(spark)}/absent")
+
+
+def test_ties_between_forests_go_to_the_smaller():
+    assert training._choose_forest({(50, 3): 0.8, (20, 10): 0.8, (20, 5): 0.8, (20, 3): 0.7}) == (20, 5)
+    assert training._choose_forest({(20, 3): None, (50, 5): None}) == training.DEFAULT_FOREST
