@@ -1,18 +1,17 @@
-"""Exact top-k text search by BM25 with block-max WAND.
+"""Exact top-k text search by BM25 over all words of a query text.
 
 Document counts and lengths are counted over the whole corpus first, so scores don't
-depend on where a document lies.  Each task then builds the postings of the asked
-words for its share of the documents.  Postings are cut into blocks with their
-highest score; a query skips every block that cannot reach its current top k.  The
-tasks' results are merged into the exact answer.  Queries run in blocks of bounded
-size, each against all documents.
+depend on where a document lies.  Each task then holds the asked words of a shard of
+its documents.  A query text may have hundreds of words, and most documents share some
+of them, so whole blocks of queries are scored at once: frequent words by a matrix
+product, rare ones by their postings.  These sums are rounded; every document that could
+reach the top k within the rounding error is then scored exactly.  The tasks' results
+are merged into the exact answer.  Queries run in blocks of bounded size, each against
+all documents.
 """
 
 from __future__ import annotations
 
-import heapq
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,9 +22,9 @@ from pulsekit.llm.words import ALNUM, blocks, split_words
 from pulsekit.runtime import ship_package
 
 K1, B = 1.2, 0.75
-BLOCK_POSTINGS = 64
-SHARD_POSTINGS = 4_000_000
-NEVER = np.iinfo(np.int64).max
+SHARD_POSTINGS = 2_000_000
+FREQUENT = 0.05            # share of a shard's documents from which a word is in the matrix
+SCORES_AT_ONCE = 4_000_000
 
 
 def word_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,82 +39,71 @@ def word_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return rows[first], hashes[first].view(np.int64), np.diff(np.append(first, len(rows))), np.diff(words.first)
 
 
-@dataclass
-class Postings:
-    """Documents with a word in ascending order, their scores, and each block's last
-    document and highest score."""
-
-    docs: np.ndarray
-    scores: np.ndarray
-
-    def __post_init__(self):
-        starts = np.arange(0, len(self.docs), BLOCK_POSTINGS)
-        self.last = self.docs[np.minimum(starts + BLOCK_POSTINGS, len(self.docs)) - 1]
-        self.block_best = np.maximum.reduceat(self.scores, starts)
-        self.best = float(self.block_best.max())
-
-
-class Cursor:
-    """A position in a posting list."""
-
-    def __init__(self, word: int, postings: Postings):
-        self.word, self.postings, self.at = word, postings, 0
-        self.doc = int(postings.docs[0])
-
-    def seek(self, doc: int) -> None:
-        """Go to the first document from ``doc`` on."""
-        self.at += int(np.searchsorted(self.postings.docs[self.at:], doc))
-        self.doc = int(self.postings.docs[self.at]) if self.at < len(self.postings.docs) else NEVER
-
-    def block(self, doc: int) -> tuple[float, int]:
-        """Highest score and last document of the block where ``doc`` would be."""
-        i = int(np.searchsorted(self.postings.last, doc))
-        return (float(self.postings.block_best[i]), int(self.postings.last[i])) if i < len(self.postings.last) else (0.0, NEVER)
-
-
-def block_max_wand(lists: dict[int, Postings], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best documents as ``(score, document)``, ties to the smaller one."""
-    cursors = [Cursor(word, p) for word, p in lists.items()]
-    top: list[tuple[float, int]] = []       # a heap of (score, -document)
-    while True:
-        cursors = sorted((c for c in cursors if c.doc != NEVER), key=lambda c: c.doc)
-        # Later documents lose ties, so only a higher score counts; bounds get a margin for rounding.
-        least = top[0][0] - 1e-9 if len(top) == k else -1.0
-        bound, pivot = 0.0, None
-        for i, cursor in enumerate(cursors):
-            bound += cursor.postings.best
-            if bound > least:
-                pivot = i
-                break
-        if pivot is None:
-            return [(score, -doc) for score, doc in top]
-        doc = cursors[pivot].doc
-        while pivot + 1 < len(cursors) and cursors[pivot + 1].doc == doc:
-            pivot += 1
-        limits = [c.block(doc) for c in cursors[:pivot + 1]]
-        if sum(best for best, _ in limits) <= least:
-            # No document up to the nearest block end, or the next list's document, can win.
-            until = min(last for _, last in limits) + 1
-            following = cursors[pivot + 1].doc if pivot + 1 < len(cursors) else NEVER
-            for cursor in cursors[:pivot + 1]:
-                cursor.seek(max(doc + 1, min(until, following)))
-        elif cursors[0].doc == doc:
-            hits = sorted(cursors[:pivot + 1], key=lambda c: c.word)
-            score = float(sum(c.postings.scores[c.at] for c in hits))
-            (heapq.heappush if len(top) < k else heapq.heappushpop)(top, (score, -doc))
-            for cursor in hits:
-                cursor.seek(doc + 1)
-        else:
-            for cursor in cursors[:pivot]:
-                if cursor.doc < doc:
-                    cursor.seek(doc)
+def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` numbers from ``first[i]`` on, for all ``i`` in a row."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Queries:
+    """A block of queries as lists of word numbers, with the best documents so far."""
+
+    def __init__(self, ids: np.ndarray, first: np.ndarray, words: np.ndarray, n_words: int, k: int):
+        self.ids, self.first, self.words, self.n_words, self.k = ids, first, words, n_words, k
+        self.best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)
+
+    def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, scores: np.ndarray) -> None:
+        """Search a shard: ``ids`` of its documents, and row, word and score of each
+        posting, sorted by row."""
+        n = len(ids)
+        row_first = np.searchsorted(rows, np.arange(n + 1))
+        by = np.argsort(words, kind="stable")
+        docs, rough = rows[by], scores[by].astype(np.float32)
+        word_first = np.searchsorted(words[by], np.arange(self.n_words + 1))
+        found_in = np.diff(word_first)
+        frequent = np.flatnonzero(found_in > FREQUENT * n)
+        column = np.full(self.n_words, -1)
+        column[frequent] = np.arange(len(frequent))
+        matrix = np.zeros((len(frequent), n), np.float32)
+        some = _ranges(word_first[frequent], found_in[frequent])
+        matrix[np.repeat(np.arange(len(frequent)), found_in[frequent]), docs[some]] = rough[some]
+        by_id = np.argsort(ids, kind="stable")
+        own = np.searchsorted(ids[by_id], self.ids), np.searchsorted(ids[by_id], self.ids, side="right")
+        asked = np.zeros(self.n_words, bool)
+        step = max(1, SCORES_AT_ONCE // n)
+        for start in range(0, len(self.ids), step):
+            lists = [self.words[self.first[q]:self.first[q + 1]] for q in range(start, min(start + step, len(self.ids)))]
+            wanted = np.zeros((len(lists), len(frequent)), np.float32)
+            for i, query in enumerate(lists):
+                at = column[query]
+                wanted[i, at[at >= 0]] = 1
+            for q, (query, total) in enumerate(zip(lists, wanted @ matrix, strict=True), start):
+                rare = query[column[query] < 0]
+                some = _ranges(word_first[rare], found_in[rare])
+                total += np.bincount(docs[some], rough[some], n)
+                total[by_id[own[0][q]:own[1][q]]] = 0
+                # Rounding may change a sum of so many terms by this share at most.
+                margin = 1 - (len(query) + 2) * 2.0 ** -22
+                best, names = self.best[q]
+                hits = np.flatnonzero(total > (best[-1] * margin if len(best) == self.k else 0))
+                if len(hits) > self.k:
+                    hits = hits[total[hits] >= np.partition(total[hits], -self.k)[-self.k] * margin]
+                if not len(hits):
+                    continue
+                asked[query] = True
+                sizes = row_first[hits + 1] - row_first[hits]
+                some = _ranges(row_first[hits], sizes)
+                exact = np.bincount(np.repeat(np.arange(len(hits)), sizes), scores[some] * asked[words[some]], len(hits))
+                asked[query] = False
+                best, names = np.append(best, exact), np.append(names, ids[hits])
+                order = np.lexsort((names, -best))[:self.k]
+                self.best[q] = best[order], names[order]
 
 
 def corpus_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
     """``word, documents`` for every word's hash, the number of texts with words and
     their average length."""
     def count(batches):
-        for block in blocks(batches, max_bytes=16 << 20):
+        for block in blocks(batches, max_bytes=4 << 20):
             _, words, _, lengths = word_frequencies(block.column("text"))
             found, n = np.unique(words, return_counts=True)
             # One more row adds up the texts and their lengths.
@@ -131,42 +119,38 @@ def corpus_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
     return table.where("word IS NOT NULL").select("word", "documents"), texts, (total["length"] / texts if texts else 1.0)
 
 
-def telling_words(queries: DataFrame, frequencies: DataFrame, texts: int, words_each: int) -> DataFrame:
-    """``query_id, word, idf``: for every query text the words that occur in other texts
-    too and weigh most, by inverse document frequency times the frequency as BM25
-    counts it, so that a common word doesn't win by repetition."""
+def query_words(queries: DataFrame, frequencies: DataFrame, texts: int) -> DataFrame:
+    """``query_id, word, idf``: the distinct words of every query text with their inverse
+    document frequency.  Words that no other text has are left out, since they find
+    nothing."""
     def split(batches):
         for block in blocks(batches):
-            rows, words, n, _ = word_frequencies(block.column("text"))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(rows)), pa.array(words), pa.array(n)],
-                                             ["query_id", "word", "n"])
+            rows, words, _, _ = word_frequencies(block.column("text"))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(rows)), pa.array(words)], ["query_id", "word"])
     idf = F.log(1 + (texts - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("n") / (F.col("n") + K1) * F.col("idf")), "word")
-    return (queries.select("doc_id", "text").mapInArrow(split, "query_id bigint, word bigint, n bigint")
-            .groupBy("query_id", "word").agg(F.max("n").alias("n"))
-            .join(frequencies.where("documents > 1"), "word").withColumn("idf", idf)
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= words_each)
-            .select("query_id", "word", "idf"))
+    return (queries.select("doc_id", "text").mapInArrow(split, "query_id bigint, word bigint").distinct()
+            .join(frequencies.where("documents > 1"), "word").select("query_id", "word", idf.alias("idf")))
 
 
-def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, words_each: int = 12,
-                 queries_each: int = 20_000) -> DataFrame:
+def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, queries_each: int = 20_000,
+                 words_each: int = 2_000_000) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` documents with the highest BM25
     score for each query text, ties to the smaller id.
 
-    Both tables hold ``doc_id`` and ``text``.  A query asks for its ``words_each`` most
-    telling words, chosen from its whole text, and doesn't find its own id.  Texts
-    that share none of these words with a query aren't found; null and empty texts
-    find nothing.  Rows without an id take no part.  Repeated rows are found each."""
+    Both tables hold ``doc_id`` and ``text``.  A query asks for every distinct word of
+    its text and doesn't find its own id.  Texts that share no word with a query aren't
+    found; null and empty texts find nothing.  Rows without an id take no part.
+    Repeated rows are found each.  Queries run in blocks of about ``queries_each``
+    texts or ``words_each`` words, whichever is less."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs, queries = docs.where("doc_id IS NOT NULL"), queries.where("doc_id IS NOT NULL")
     frequencies, texts, average = corpus_statistics(docs)
-    asked = telling_words(queries, frequencies, texts, words_each).checkpoint()
-    n_blocks = max(1, -(-asked.select("query_id").distinct().count() // queries_each))
+    asked = query_words(queries, frequencies, texts).checkpoint()
+    size = asked.agg(F.countDistinct("query_id").alias("queries"), F.count("*").alias("words")).first()
+    n_blocks = max(1, -(-size["queries"] // queries_each), -(-size["words"] // words_each))
     result = None
     for number in range(n_blocks):
-        # About queries_each queries with words_each words: a bounded table.
         block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number).toArrow()
         found = (docs.select("doc_id", "text")
                  .mapInArrow(_shard_search(block, average, k), "query_id bigint, doc_id bigint, score double"))
@@ -178,52 +162,39 @@ def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, words_each
 
 def _shard_search(asked: pa.Table, average: float, k: int):
     """A task that searches its documents for a block of queries."""
-    word_of, first = np.unique(asked["word"].to_numpy(), return_index=True)
+    word_of, first, number = np.unique(asked["word"].to_numpy(), return_index=True, return_inverse=True)
     idf = asked["idf"].to_numpy()[first]
     query_ids, query_of = np.unique(asked["query_id"].to_numpy(), return_inverse=True)
-    order = np.argsort(query_of, kind="stable")
-    query_words = np.searchsorted(word_of, asked["word"].to_numpy())[order]
+    order = np.lexsort((number, query_of))
+    query_list = number[order].astype(np.int32)
     query_first = np.searchsorted(query_of[order], np.arange(len(query_ids) + 1))
 
-    def answer(ids: np.ndarray, words: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        # Documents are numbered by id, so that ties go to the smaller id.
-        by = np.lexsort((ids, words))
-        ids, words, scores = ids[by], words[by], scores[by]
-        names, docs = np.unique(ids, return_inverse=True)
-        bounds = np.searchsorted(words, np.arange(len(word_of) + 1))
-        present = np.diff(bounds) > 0
-        lists = {w: Postings(docs[bounds[w]:bounds[w + 1]], scores[bounds[w]:bounds[w + 1]]) for w in np.flatnonzero(present).tolist()}
-        out = []
-        matched = np.add.reduceat(np.append(present[query_words], False), query_first[:-1]) if len(query_ids) else []
-        for q in np.flatnonzero(matched).tolist():
-            own = {w: lists[w] for w in query_words[query_first[q]:query_first[q + 1]].tolist() if w in lists}
-            # One more, since the query's own document is left out.
-            out += [(int(query_ids[q]), int(names[doc]), score) for score, doc in block_max_wand(own, k + 1)
-                    if names[doc] != query_ids[q]]
-        columns = list(zip(*out, strict=True)) or [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                                          ["query_id", "doc_id", "score"])
-
     def search(batches):
-        held, n = [], 0
-        for block in blocks(batches):
+        queries = Queries(query_ids, query_first, query_list, len(word_of), k)
+        held, texts, n = [], 0, 0
+        for block in blocks(batches) if len(word_of) else ():
             rows, words, counts, lengths = word_frequencies(block.column("text"))
             at = np.searchsorted(word_of, words)
             at[at == len(word_of)] = 0
-            hit = word_of[at] == words if len(word_of) else np.zeros(len(words), bool)
+            hit = word_of[at] == words
             rows, at, counts = rows[hit], at[hit], counts[hit]
             scores = idf[at] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / average))
-            held.append((block.column("doc_id").to_numpy()[rows], at, scores))
-            n += len(rows)
+            held.append((block.column("doc_id").to_numpy(), rows + texts, at, scores))
+            texts, n = texts + block.num_rows, n + len(rows)
             if n > SHARD_POSTINGS:
-                yield answer(*map(np.concatenate, zip(*held, strict=True)))
-                held, n = [], 0
+                queries.search(*map(np.concatenate, zip(*held, strict=True)))
+                held, texts, n = [], 0, 0
         if n:
-            yield answer(*map(np.concatenate, zip(*held, strict=True)))
+            queries.search(*map(np.concatenate, zip(*held, strict=True)))
+        found = [len(best) for best, _ in queries.best]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(query_ids, found), pa.int64()),
+             pa.array(np.concatenate([np.zeros(0, np.int64), *(names for _, names in queries.best)]), pa.int64()),
+             pa.array(np.concatenate([np.zeros(0), *(best for best, _ in queries.best)]), pa.float64())],
+            ["query_id", "doc_id", "score"])
     return search
 
 
 def related_documents(docs: DataFrame) -> DataFrame:
-    """For every hundredth document the ten others that match its most telling words
-    best."""
+    """For every hundredth document the ten others that match its words best."""
     return search_texts(docs, docs.where(F.col("doc_id") % 100 == 0))

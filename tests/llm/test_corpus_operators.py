@@ -127,6 +127,23 @@ def test_search_finds_nothing_in_nothing(none, docs):
     assert all(r["doc_id"] != r["query_id"] for r in text_search.related_documents(docs).collect())
 
 
+def test_search_scores_every_word_of_long_texts(spark):
+    draw = random.Random(4)
+    vocabulary = [a + b for a in "bcdfghklmn" for b in ("ada", "ebo", "ilu", "oma", "uri", "yse")]
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(5, 90))) for _ in range(300)]
+    texts[7] = texts[8] = texts[100]
+    words = [Counter(t.split()) for t in texts]
+    average, documents = sum(w.total() for w in words) / len(words), Counter(x for w in words for x in w)
+
+    def score(query, i):
+        return sum(math.log(1 + (len(words) - documents[x] + 0.5) / (documents[x] + 0.5)) * words[i][x] * 2.2
+                   / (words[i][x] + 1.2 * (0.25 + 0.75 * words[i].total() / average)) for x in words[query] if x in words[i])
+    found = text_search.related_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for query in (0, 100, 200):
+        best = sorted((-round(score(query, i), 9), i) for i in range(len(texts)) if i != query)[:10]
+        assert [(-round(r["score"], 9), r["doc_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
+
+
 def test_held_out_language_and_toxicity(spark, medium):
     from pulsekit.sources.tables import read_table
     table = read_table(spark, medium, "documents")
