@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 import sentencepiece as spm
 
+import corpus_pipeline
 from pulsekit.llm import (chat_format, jaccard_join, language_id, license_scan, page_text, piece_encoding, source_mixing,
                           text_search, toxicity, vector_search)
 
@@ -77,6 +78,13 @@ def test_similar_texts_equal_brute_force(docs, none):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    words = [f"word{i}" for i in range(124)]
+    rows = [(1, " ".join(words[:104])), (2, " ".join(words)), (3, " ".join(reversed(words)))]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_mix_reaches_targets(spark, none):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randint(0, 40), draw.choice(["a", "b", None])) for i in range(600)]
