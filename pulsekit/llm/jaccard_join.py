@@ -211,7 +211,9 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     ids = wanted.select("doc_id").distinct()
     if wanted.count() <= broadcast_rows:
         ids = F.broadcast(ids)
-    sets = (texts.join(ids, "doc_id", "left_semi").select("text").mapInArrow(sets_of, "node bigint, shingles array<bigint>")
+    # No join finds texts without an id, so all of these are read.
+    chosen = texts.join(ids, "doc_id", "left_semi").unionByName(texts.where("doc_id IS NULL"))
+    sets = (chosen.select("text").mapInArrow(sets_of, "node bigint, shingles array<bigint>")
             .join(candidates, "node", "left_semi").dropDuplicates(["node"]).checkpoint())
 
     fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")

@@ -78,6 +78,16 @@ def test_similar_texts_equal_brute_force(docs, none):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_near_copies_without_an_id_link(spark):
+    words = [f"word{i}" for i in range(80)]
+    rows = [(None, " ".join(words)), (None, " ".join([*words, "end"])), (None, "another text that has nothing in common"),
+            (5, " ".join(["start", *words]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(str(r["doc_id"]) for r in jaccard_join.drop_similar_texts(docs).collect()) == ["5", "None"]
+    kept = jaccard_join.drop_similar_texts(docs.where("doc_id IS NULL")).collect()
+    assert len(kept) == 2
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     words = [f"word{i}" for i in range(124)]
     rows = [(1, " ".join(words[:104])), (2, " ".join(words)), (3, " ".join(reversed(words)))]
