@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,13 @@ LETTER = "a-zß-öø-ÿ"
 MARK = r"0-9@$!|+"
 DISGUISED = re.compile(
     rf"(?<![{LETTER}{MARK}])(?:[{MARK}]{{0,3}}[{LETTER}]+(?:[{MARK}]+[{LETTER}]+)+|[{MARK}]{{1,3}}[{LETTER}]+)"  # l0ser
+    rf"(?:[{MARK}]{{1,3}}(?![{LETTER}{MARK}]))?"                                          # l0s3r5
+    rf"|(?<![{LETTER}{MARK}])[{LETTER}]+[{MARK}]{{1,3}}(?![{LETTER}{MARK}])"              # lose7
     rf"|(?<![{LETTER}])[{LETTER}]*?([{LETTER}])\1\1[{LETTER}]*"                            # losssser
     r"|(?<![^\W_])[a-z](?:[ .*_-][a-z]){2,}(?![^\W_])")                                 # l o s e r
-LONGEST = 40       # longer runs are codes or noise, not words
-BEAM = 40
+REMEMBERED = 80    # longer runs hardly return, so their spelling isn't kept
+# Last signs stand for themselves all or none.  "idiot!" ends a sentence, so its sign costs less.
+LAST_SIGN, LAST_MARKS = 4.0, 1.0
 
 MARKS = np.isin(np.arange(256), [*b"0123456789@$!|+"])
 
@@ -81,8 +85,8 @@ class Restorer:
 
     def _replace(self, match: re.Match) -> str:
         word = match[0]
-        if len(word) > 2 * LONGEST:
-            return word
+        if len(word) > REMEMBERED:
+            return self.decode(word)
         if word not in self.seen:
             if len(self.seen) > 200_000:
                 self.seen.clear()
@@ -93,7 +97,9 @@ class Restorer:
         """For each place the characters that may stand there, with their cost."""
         spaced = len(word) > 4 and not any(c.isalnum() for c in word[1::2])
         places: list[list[tuple[str, float]]] = []
-        for run in re.finditer(r"(.)\1*", word, re.S):
+        body = word.rstrip("".join(LEET))
+        last = word[len(body):]
+        for run in re.finditer(r"(.)\1*", body, re.S):
             c, n = run[1], len(run[0])
             if c in LEET:
                 places += [[(x, 0.5) for x in LEET[c]] + [(c, 6.0)]] * n
@@ -103,6 +109,9 @@ class Restorer:
                 places.append([(c, 0.5), (c + c, 0.5)])
             else:
                 places += [[(c, 0.0)]] * n
+        if last:
+            places.append([("".join(x), 0.5 * len(last)) for x in product(*(LEET[c] for c in last))]
+                          + [(last, LAST_SIGN * len(last) if last.strip("!|+") else LAST_MARKS)])
         return places
 
     def decode(self, word: str) -> str:
@@ -129,14 +138,14 @@ class Restorer:
 
 
 def _suspicious(texts: pa.Array) -> np.ndarray:
-    """Rows where DISGUISED may match: a mark before a letter, three equal letters,
+    """Rows where DISGUISED may match: a mark beside a letter, three equal letters,
     or single letters in a row."""
     data, offsets = string_buffers(texts)
     if len(data) < 5:
         return np.ones(len(texts), bool)
     letter, mark = LETTERS[data], MARKS[data]
     hit = np.zeros(len(data) + 1, np.int64)
-    hit[1:-1] |= mark[:-1] & letter[1:]
+    hit[1:-1] |= (mark[:-1] & letter[1:]) | (letter[:-1] & mark[1:])
     hit[1:-2] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
     hit[1:-4] |= letter[:-4] & ~letter[1:-3] & letter[2:-2] & ~letter[3:-1] & letter[4:]
     until = np.cumsum(hit)

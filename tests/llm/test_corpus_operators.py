@@ -177,6 +177,12 @@ def test_disguised_words_are_restored(spark, medium):
     from pulsekit.sources.tables import read_table
     restore = toxicity.Restorer(toxicity.count_triples(read_table(spark, medium, "documents")))
     assert restore("1d1ot") == "idiot" and restore("i d i o t") == "idiot" and restore("plain words") == "plain words"
+    assert restore("idio7") == "idiot" and restore("a55") == "ass" and restore("an idiot!") == "an idiot!"
+    spelled = restore(" ".join("youaresuchanidiotandeveryoneinthistownknowsitwell"))
+    assert "idiot" in spelled and len(spelled) < 80
+    assert restore("idi" + "o" * 100 + "t") == "idiot"
+    rows = toxicity._suspicious(toxicity.pa.array(["an idio7", "some plain words"]))
+    assert rows.tolist() == [True, False]
 
 
 def test_models_handle_odd_rows(docs, none):
