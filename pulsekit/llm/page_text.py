@@ -1,9 +1,10 @@
 """Extract the main text of web pages, guided by what pages of one host share.
 
 Each page is read into blocks of text with the path of containers around them; a
-path's steps are tags with their classes, without numbers.  The deepest container
-that holds most of a page's text gets the page's vote, and each host's winning path
-then decides for all its pages.  A page without that path uses its own best one.
+path's steps are tags with their classes, without numbers.  The container that holds
+the whole article, with its title and lead, gets the page's vote, and each host's winning
+path then decides for its pages.  A page whose text lies mostly elsewhere uses its own
+best container.
 """
 
 from __future__ import annotations
@@ -33,28 +34,45 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center
 # A start tag ends an open element of its own kind.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "head", "svg", "object"}
+# Wrappers of whole pages often name the parts around the text, as in "content has-sidebar".
+LAYOUT_NAME = re.compile(r"(?:^|[\s_-])(?:banner|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead)(?:$|[\s_-])", re.I)
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|related|recommend\w*|"
     r"comments?|respond|disqus)(?:$|[\s_-])", re.I)
+LEAST_SHARE = 0.7      # share of a page's text that its article has at least
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """``(container path, text)`` of each block outside boilerplate, in page order."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]      # tag, container path, inside boilerplate
-    found: list[tuple[str, str]] = []
-    parts: list[str] = []
+def page_blocks(page: str) -> list[tuple[str, str, bool]]:
+    """``(container path, text, is a title)`` of each block outside boilerplate, in page
+    order.
+
+    Elements named like boilerplate are left out, unless they turn out to wrap the
+    article: they hold most of the text, and a title or only a layout name.  If nothing
+    else is left, they all stay."""
+    # Tag, container path, inside boilerplate, elements around it that are named like boilerplate.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
+    parts: list[tuple[tuple[int, ...], str]] = []
+    wraps: list[bool] = []      # for each element named like boilerplate: may it wrap the article?
+    sizes: Counter[int] = Counter()
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            found.append((stack[-1][1], text))
+        if any(text and not text.isspace() for _, text in parts):
+            title = any(s[0] == "h1" for s in stack)
+            found.append((stack[-1][1], title, parts.copy()))
+            for named, text in parts:
+                size = len(text.strip())
+                sizes[-1] += size
+                for i in named:
+                    sizes[i] += size
+                    wraps[i] |= title
         parts.clear()
 
     at = 0
     while match := TOKEN.search(page, at):
         if not stack[-1][2]:
-            parts.append(page[at:match.start()])
+            parts.append((stack[-1][3], page[at:match.start()]))
         at = match.end()
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
@@ -62,7 +80,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if tag not in INLINE:
             end_block()
         elif tag in ("br", "wbr", "img"):
-            parts.append(" " if tag == "br" else "")
+            parts.append(((), " " if tag == "br" else ""))
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             # An inline end tag doesn't end the blocks around it.
@@ -78,33 +96,56 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                     depth -= 1
                 if stack[depth][0] == tag:
                     del stack[depth:]
-            _, path, dropped = stack[-1]
+            _, path, dropped, named = stack[-1]
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(match[3])} if match[3] else {}
-            dropped = dropped or tag in BOILERPLATE or (
-                tag not in ("html", "body") and any(BOILERPLATE_NAME.search(n) for n in names.values()))
+            dropped = dropped or tag in BOILERPLATE
+            if names and not dropped and tag not in ("html", "body"):
+                other = any(BOILERPLATE_NAME.search(n) for n in names.values())
+                if other or any(LAYOUT_NAME.search(n) for n in names.values()):
+                    named = (*named, len(wraps))
+                    wraps.append(not other)
             if tag in CONTAINERS:
                 classes = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").lower().split()} - {""})
                 path = f"{path}/{'.'.join([tag, *classes])}"
-            stack.append((tag, path, dropped))
+            stack.append((tag, path, dropped, named))
     if not stack[-1][2]:
-        parts.append(page[at:])
+        parts.append((stack[-1][3], page[at:]))
     end_block()
-    return found
+
+    def texts(stays: list[bool]) -> list[tuple[str, str, bool]]:
+        joined = ((path, " ".join(html.unescape("".join(t for named, t in block if all(stays[i] for i in named))).split()), title)
+                  for path, title, block in found)
+        return [block for block in joined if block[1]]
+    return texts([wrap and 2 * sizes[i] > sizes[-1] for i, wrap in enumerate(wraps)]) or texts([True] * len(wraps))
 
 
 def within(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
-def best_container(found: list[tuple[str, str]], least_share: float = 0.7) -> str:
-    """The deepest path that holds ``least_share`` of the text."""
+def best_container(found: list[tuple[str, str, bool]]) -> str:
+    """The path that holds the whole article.
+
+    The deepest path with ``LEAST_SHARE`` of the text is its core.  The article is the
+    ``article`` or ``main`` element around the core; without one it reaches up to the
+    page's title and to text that stands directly in a container around the core."""
     sizes: Counter[str] = Counter()
-    for path, text in found:
+    for path, text, _ in found:
         steps = path.split("/")
         for depth in range(1, len(steps) + 1):
             sizes["/".join(steps[:depth])] += len(text)
-    enough = [p for p, n in sizes.items() if n >= least_share * sizes[""]]
-    return max(enough, key=lambda p: (p.count("/"), sizes[p], p), default="")
+    enough = [p for p, n in sizes.items() if n >= LEAST_SHARE * sizes[""]]
+    core = max(enough, key=lambda p: (p.count("/"), sizes[p], p), default="")
+    steps = core.split("/")
+    around = ["/".join(steps[:depth]) for depth in range(len(steps), 0, -1)]
+    for tag in ("article", "main"):
+        for path, step in zip(around, reversed(steps), strict=True):
+            if step.split(".")[0] == tag:
+                return path
+    titles = [path for path, _, title in found if title]
+    direct = {path for path, _, _ in found}
+    titled = next((i for i, p in enumerate(around) if any(within(t, p) for t in titles)), 0)
+    return around[max([titled, *(i for i, p in enumerate(around) if p in direct)])]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -131,9 +172,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(block.column("text").to_pylist(), block.column("path").to_pylist(), strict=True):
                 found = page_blocks(page or "")
-                if not any(within(p, path or "") for p, _ in found):
+                there = sum(len(t) for p, t, _ in found if path and within(p, path))
+                if there < LEAST_SHARE * sum(len(t) for _, t, _ in found) or not path:
                     path = best_container(found)
-                texts.append("\n".join(t for p, t in found if within(p, path or "")))
+                texts.append("\n".join(t for p, t, _ in found if within(p, path)))
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -127,6 +127,22 @@ def test_page_text(spark):
     assert got == {1: "A & B\nFirst part\nSecond bold", 2: "", 3: ""}
 
 
+def test_whole_articles_are_kept(spark):
+    body = "<p>" + "long text " * 20 + "</p>"
+    text = ("long text " * 20).strip()
+    pages = {
+        1: f"<body><article><h1>Title</h1><p>Lead</p><div class=body>{body}</div></article></body>",
+        2: f"<body><div class=page><div class=top><h1>Title</h1></div><p>Lead</p><div class=body>{body}</div></div></body>",
+        3: f"<body><div class='content has-sidebar'><h1>Title</h1><p>Lead</p>{body}<div class=sidebar>More</div></div></body>",
+        4: f"<body><div class='post comments-open'><h1>Title</h1><p>Lead</p>{body}</div><div class=comments>Nice</div></body>",
+        5: f"<body><article>Teaser</article><div class=story><h1>Title</h1><p>Lead</p>{body}</div></body>",
+        6: f"<body><article><h1>Title</h1><p>Lead</p>{body}</article><div class=comments>{body * 3}</div></body>"}
+    rows = [(i, "https://a.example/" if i in (1, 5, 6) else f"https://{i}.example/", page) for i, page in pages.items()]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == dict.fromkeys(pages, f"Title\nLead\n{text}")
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     draw = random.Random(1)
     rows = [(i, [draw.gauss(0, 1) for _ in range(6)]) for i in range(150)] + [(200, [0.0] * 6), (201, None), (202, [None] * 6),
