@@ -128,17 +128,41 @@ def is_training_row(id_col: Column) -> Column:
     return F.crc32(id_col.cast("string")) % 3 != 1
 
 
+def class_sizes(rows: DataFrame, class_col: str) -> dict:
+    return {r[class_col]: r["count"] for r in rows.groupBy(class_col).count().collect()}
+
+
+def equal_shares(sizes: dict[str, int], max_rows: int) -> dict[str, float]:
+    """Share of each class to take for ``max_rows`` rows in all: small classes whole, and
+    equally many rows of the others."""
+    left, shares = max_rows, {}
+    for number, name in enumerate(sorted(sizes, key=lambda c: (sizes[c], c))):
+        wanted = min(sizes[name], left / (len(sizes) - number))
+        shares[name] = wanted / sizes[name]
+        left -= wanted
+    return shares
+
+
+def class_sample(rows: DataFrame, class_col: str, shares: dict) -> DataFrame:
+    """About the given share of each class, chosen by a hash of ``doc_id``; classes with a
+    share of 1 are whole."""
+    schema = T.StructType([rows.schema[class_col], T.StructField("limit", T.LongType())])
+    limits = rows.sparkSession.createDataFrame([(name, int(share * (1 << 30))) for name, share in shares.items()], schema)
+    return (rows.join(F.broadcast(limits), class_col)
+            .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("limit")).drop("limit"))
+
+
 def fit_languages(docs: DataFrame, vocabulary_file: str | None = None, *, max_docs: int = 6_000,
                   rounds: int = 3) -> LanguageModel:
     """Learn one model for each value of ``lang`` from about ``max_docs`` texts with
     a label.
 
-    The texts are chosen by a hash of ``doc_id``, so reruns agree.  Only their table
-    of distinct words reaches the driver, which ``max_docs`` bounds."""
+    The texts are chosen by a hash of ``doc_id``, so reruns agree, and each language has
+    its own share, so rare ones are learned from a table of any size.  Only the table of
+    distinct words reaches the driver, which ``max_docs`` bounds."""
     ship_package(docs.sparkSession)
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    sample = class_sample(labelled, "lang", equal_shares(class_sizes(labelled, "lang"), max_docs))
 
     def count(batches):
         for block in blocks(batches):

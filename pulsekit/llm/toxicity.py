@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsekit.llm.language_id import is_training_row
+from pulsekit.llm.language_id import class_sample, class_sizes, is_training_row
 from pulsekit.llm.words import LETTERS, LOWER, U64, blocks, mix, split_words, string_buffers
 from pulsekit.runtime import ship_package
 
@@ -188,7 +188,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_0
                  least_share: float = 0.01, least_precision: float = 0.8) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks as toxic 1 or 0.
 
-    About ``max_labelled`` labelled texts are used, chosen by a hash of their id.
+    About ``max_labelled`` labelled texts are used, chosen by a hash of their id.  A
+    sixth of these are toxic, or all toxic texts if there are fewer; harmless texts count
+    as many times as they are rarer in the sample.
     That bounds the broadcast labels and what reaches the driver: the toxic texts'
     features, and the others' counts of the same features.  Texts labelled both ways
     count as toxic.  A feature must occur in more toxic texts than any would by
@@ -198,8 +200,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_0
     restorer_args = triples
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    share = min(1.0, max_labelled / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    most, sizes = {1: max_labelled // 6, 0: max_labelled - max_labelled // 6}, class_sizes(known, "toxic")
+    shares = {label: min(1.0, most[label] / n) for label, n in sizes.items()}
+    known = class_sample(known, "toxic", shares)
+    weight = shares.get(1, 1.0) / shares.get(0, 1.0)
     sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
     def positives(batches):
@@ -233,7 +237,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_0
         found = (sample.where("toxic = 0").select("text").mapInArrow(negatives, "feature bigint, n bigint")
                  .groupBy("feature").agg(F.sum("n").alias("n")).toArrow())
         others[found["feature"].to_numpy()] = found["n"].to_numpy()
-    return ToxicityModel(triples, *_telling(toxic, wanted, others, least_share, least_precision))
+    return ToxicityModel(triples, *_telling(toxic, wanted, others, weight, least_share, least_precision))
 
 
 def _without_near_copies(texts: list[np.ndarray], least_common: float = 0.5) -> np.ndarray:
@@ -254,20 +258,22 @@ def _without_near_copies(texts: list[np.ndarray], least_common: float = 0.5) ->
     return np.array(kept, int)
 
 
-def _telling(toxic: pa.Array, wanted: np.ndarray, others: np.ndarray, least_share: float,
+def _telling(toxic: pa.Array, wanted: np.ndarray, others: np.ndarray, weight: float, least_share: float,
              least_precision: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Choose features.  ``others[i]`` counts the harmless texts with feature ``i``,
-    the last entry all of them."""
+    the last entry all of them; each stands for ``weight`` texts."""
     texts = [np.array(t, np.int64).view(np.uint64) for t in toxic.to_pylist()]
     texts = [texts[i] for i in _without_near_copies(texts)]
     n = len(texts)
     rows = np.repeat(np.arange(n), [len(t) for t in texts])
     features = np.searchsorted(wanted, np.concatenate([*texts, np.zeros(0, np.uint64)]))
     total = np.bincount(features, minlength=len(wanted)).astype(float)
+    sampled = n / max(1.0, n + others[-1])
+    others = others * weight
     prior = n / max(1.0, n + others[-1])
     precision = (total + prior) / (total + others[:-1] + 1)
     # With so many features, some occur in a few toxic texts only by chance.
-    support = np.log(100 * (len(wanted) + 1)) / -np.log(min(0.5, prior + 1e-9))
+    support = np.log(100 * (len(wanted) + 1)) / -np.log(min(0.5, sampled + 1e-9))
     able = (precision >= least_precision) & (total >= support)
     chosen = np.flatnonzero(able & (precision >= SURE) & (total >= 2 * support)).tolist()
     left = np.ones(n, bool)

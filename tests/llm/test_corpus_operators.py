@@ -189,6 +189,22 @@ def test_held_out_language_and_toxicity(spark, medium):
     assert sum(r["predicted"] and r["toxic"] for r in scored) > 0.4 * sum(r["toxic"] for r in scored)
 
 
+def test_rare_classes_are_learned_from_large_tables(spark):
+    draw = random.Random(6)
+    common, rare = "the water and this other house with many small words".split(), "der und nicht eine schule wird auch sehr".split()
+    rows = [(i, " ".join(draw.choices(rare if i % 200 == 0 else common, k=12)), "de" if i % 200 == 0 else "en") for i in range(4000)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), max_docs=40)
+    asked = spark.createDataFrame([(1, "und nicht eine schule")], "doc_id bigint, text string")
+    assert language_id.predict_language(asked, model).first()["lang_pred"] == "de"
+
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "tu") for b in ("ban", "den", "fil", "gor", "hus", "jat")]
+    rows = [(i, " ".join([*draw.choices(words, k=30), *["zorg"] * (i % 100 == 0)]), int(i % 100 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"), max_labelled=300)
+    asked = spark.createDataFrame([(1, "kaban zorg"), (2, "kaban loden")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["score"] >= 0.7 for r in toxicity.score_toxicity(asked, model).collect()} == {1: True, 2: False}
+
+
 def test_disguised_words_are_restored(spark, medium):
     from pulsekit.sources.tables import read_table
     restore = toxicity.Restorer(toxicity.count_triples(read_table(spark, medium, "documents")))
