@@ -4,7 +4,9 @@ All licence texts form one generalised suffix automaton over words.  A document
 streams through it and yields matching statistics: at each word, the longest run
 ending there that occurs in some licence.  Long runs that follow each other in
 the same licence are chained into spans, and a span that covers enough of its
-licence labels the document.  Fixed phrases are states of the same automaton.
+licence labels the document.  Where licences overlap, the best covered one wins.  Fixed
+phrases and notices of one sentence are states of the same automaton; they count only as
+a whole, since a single word may make a notice that of another licence.
 
 Only places where two neighbouring words are neighbours in some licence can
 belong to a match of two words or more, so NumPy finds those places first and
@@ -25,6 +27,7 @@ from pulsekit.llm.license_texts import PHRASES, TEMPLATES
 from pulsekit.llm.words import ALNUM, U64, blocks, hash_word, mix, split_words
 from pulsekit.runtime import ship_package
 
+SHORT_NOTICE = 20      # words of the longest notice that counts only as a whole
 SPAN = "struct<label:string,phrase:boolean,start:bigint,words:bigint,coverage:double>"
 
 
@@ -106,6 +109,7 @@ class LicenseScanner:
         self.labels = [*phrases.values(), *(label for label, _ in templates)]
         self.sizes = [len(t) for t in texts]
         self.n_phrases = len(phrases)
+        self.whole = [i < self.n_phrases or n <= SHORT_NOTICE for i, n in enumerate(self.sizes)]
         self.min_words, self.max_gap, self.min_coverage = min_words, max_gap, min_coverage
         hashed = [[hash_word(w) for w in t] for t in texts]
         self.automaton = LicenseAutomaton(hashed)
@@ -114,11 +118,11 @@ class LicenseScanner:
         self.phrases_at = [self._phrases(s) for s in range(len(self.automaton.next))]
 
     def _phrases(self, state: int) -> list[int]:
-        """Phrases that end where this state's words end."""
+        """Phrases and short notices that end where this state's words end."""
         found = []
         while state > 0:
             found += [p for p, at in self.automaton.places[state].items()
-                      if p < self.n_phrases and at == self.sizes[p]
+                      if self.whole[p] and at == self.sizes[p]
                       and self.automaton.length[self.automaton.link[state]] < self.sizes[p]
                       <= self.automaton.length[state]]
             state = self.automaton.link[state]
@@ -137,7 +141,9 @@ class LicenseScanner:
                     if length >= self.sizes[p]:
                         found.append(self._span(p, at + 1 - self.sizes[p], self.sizes[p], 1.0))
                 previous = state, length
-        return found + self._chains(matches)
+        chains = self._chains(matches)
+        rivals = chains + [s for s in found if not s["phrase"]]
+        return found + [s for s in chains if not any(_replaces(r, s) for r in rivals)]
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> list[dict]:
         """Join matches that follow each other in the document and in a licence."""
@@ -145,7 +151,7 @@ class LicenseScanner:
         done = []
         for start, state, length in matches:
             for text, until in self.automaton.places[state].items():
-                if text < self.n_phrases or length < min(self.min_words, self.sizes[text]):
+                if self.whole[text] or length < min(self.min_words, self.sizes[text]):
                     continue
                 chain = open_chains.get(text)
                 if chain and start - chain[1] <= self.max_gap and until > chain[2]:
@@ -164,6 +170,12 @@ class LicenseScanner:
                 "words": words, "coverage": min(1.0, coverage)}
 
 
+def _replaces(better: dict, span: dict) -> bool:
+    """Whether another licence covers most of the span's words, and more of its own text."""
+    common = (min(better["start"] + better["words"], span["start"] + span["words"]) - max(better["start"], span["start"]))
+    return better["label"] != span["label"] and better["coverage"] > span["coverage"] and 2 * common > span["words"]
+
+
 def pair_hashes(words: np.ndarray) -> np.ndarray:
     """One hash for each two neighbouring words."""
     return mix(words[:-1] * U64(3) + words[1:])
@@ -178,9 +190,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``spans`` holds the places of fixed phrases (``phrase`` true) and the covered
     parts of licence texts, with the first word, the number of words and the share
     of the licence that is covered.  A run counts towards a licence from
-    ``min_words`` words on (or the whole licence, if shorter), runs up to
-    ``max_gap`` words apart are chained, and a chain is reported when it covers
-    ``min_coverage`` of the licence.  Null and empty texts have no words and no
+    ``min_words`` words on, runs up to ``max_gap`` words apart are chained, and a chain
+    is reported when it covers ``min_coverage`` of the licence.  Notices of up to
+    ``SHORT_NOTICE`` words are reported only where all their words stand.  Null and empty texts have no words and no
     spans; repeated rows are scanned each; other columns are ignored."""
     ship_package(docs.sparkSession)
     args = (PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates,

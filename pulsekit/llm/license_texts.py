@@ -11,6 +11,12 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+# Licences that differ in a few words: label, name and version.
+GNU = [("gpl-2.0", "General", "2"), ("gpl-3.0", "General", "3"), ("lgpl-2.1", "Lesser General", "2.1"),
+       ("lgpl-3.0", "Lesser General", "3"), ("agpl-3.0", "Affero General", "3")]
+CREATIVE_COMMONS = [("cc-by-nc", "NonCommercial"), ("cc-by-nd", "NoDerivatives"), ("cc-by-sa", "ShareAlike"),
+                    ("cc-by-nc-sa", "NonCommercial-ShareAlike"), ("cc-by-nc-nd", "NonCommercial-NoDerivatives")]
+
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Licensed under the MIT License."),
@@ -34,14 +40,16 @@ permitted provided that the following conditions are met: Redistributions of sou
 above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary
 form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
 the documentation and/or other materials provided with the distribution."""),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-notice", """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either version 3
-of the License, or (at your option) any later version."""),
+    *((label, f"This work is licensed under the GNU {name} Public License, version {version}.") for label, name, version in GNU),
+    *(("gpl-notice" if label == "gpl-3.0" else f"{label}-notice",
+       f"""This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version}
+of the License, or (at your option) any later version.""") for label, name, version in GNU),
     ("mpl-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    *((label, f"Licensed under {label.upper().replace('-', ' ', 1)} 4.0.") for label, _ in CREATIVE_COMMONS),
+    *((label, f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License.")
+      for label, name in CREATIVE_COMMONS),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),

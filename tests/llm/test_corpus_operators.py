@@ -50,6 +50,22 @@ def test_edited_license_is_chained(spark):
     assert span["start"] == 1 and 0.6 < span["coverage"] < 1
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"gpl-2.0"},
+        "This work is licensed under the GNU General Public License, version 9.": set(),
+        "Licensed under CC BY-NC-SA 4.0.": {"cc-by-nc-sa"},
+        "Licensed under the Apache License, Version 2.0. The License is short.": {"apache-2.0"},
+        notice.format("General", 2): {"gpl-2.0-notice"}, notice.format("General", 3): {"gpl-notice"},
+        notice.format("Lesser General", 3): {"lgpl-3.0-notice"}}
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: {s["label"] for s in r["spans"] if not s["phrase"]} for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_encoding_equals_the_library(docs, none):
     library = spm.SentencePieceProcessor(model_file=piece_encoding.model_path())
     for row in piece_encoding.encode_texts(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
