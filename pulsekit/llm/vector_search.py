@@ -67,7 +67,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 10, share: float = 0.65,
-                    least_candidates: int = 2_000, centroids: int = 16, sample_rows: int = 10_000) -> DataFrame:
+                    least_candidates: int = 2_000, centroids: int = 16, sample_rows: int = 10_000,
+                    queries_each: int = 50_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each
     query by Euclidean distance, ties to the smaller id.
 
@@ -76,7 +77,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 10, shar
     part.  Centroids come from about ``sample_rows`` vectors; every vector is
     indexed.  Cells are visited until they hold ``least_candidates`` vectors and
     ``share`` of all.  The default finds nine of ten neighbours even among random
-    vectors, whose neighbours lie in many cells; clustered ones need far less."""
+    vectors, whose neighbours lie in many cells; clustered ones need far less.  Queries
+    are dealt into blocks of about ``queries_each``, which bounds what one task compares;
+    the index is shuffled once for each block."""
     spark = vectors.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -147,9 +150,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 10, shar
 
     # The number of slices comes from the same counts that the queries use.
     per_cell = spark.createDataFrame([(c, -(-n // SLICE_ROWS)) for c, n in counts.items()], "cell bigint, slices bigint")
-    index = cells.join(F.broadcast(per_cell), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "slices"))
-    asked = queries.mapInArrow(visit, "query_id bigint, query array<double>, cell bigint, part bigint")
-    found = index.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part")).applyInArrow(compare, result)
+    n_blocks = max(1, -(-queries.count() // queries_each))
+    index = (cells.join(F.broadcast(per_cell), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "slices"))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
+    asked = (queries.mapInArrow(visit, "query_id bigint, query array<double>, cell bigint, part bigint")
+             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")))
+    key = ["block", "cell", "part"]
+    found = index.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(compare, result)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

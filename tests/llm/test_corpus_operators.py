@@ -172,6 +172,14 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
         assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for _, i in best]
 
 
+def test_blocks_of_queries_find_the_same_neighbours(spark):
+    draw = random.Random(8)
+    vectors = spark.createDataFrame([(i, [draw.gauss(0, 1) for _ in range(4)]) for i in range(120)], "vec_id bigint, embedding array<float>")
+    whole, dealt = (sorted(map(tuple, vector_search.nearest_vectors(vectors, vectors.where("vec_id < 20"), queries_each=n).collect()))
+                    for n in (20, 3))
+    assert len(whole) == 200 and dealt == whole
+
+
 def test_search_finds_nothing_in_nothing(none, docs):
     assert text_search.related_documents(none).count() == 0
     assert all(r["doc_id"] != r["query_id"] for r in text_search.related_documents(docs).collect())
