@@ -7,7 +7,7 @@ text-based extraction (``get_json_object``) cannot do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REQUIRED_FIELDS = ("age", "sex", "height", "weight")
@@ -23,6 +23,12 @@ BAD_VALUE = "bad_value"
 OK = "ok"
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let the session's JSON parser read objects that repeat a key; the last value
+    counts.  Such objects are valid JSON, but the parser rejects them by default."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(body: Column) -> Column:
     """The body as a VARIANT; null when it is null or not valid JSON."""
     return F.try_parse_json(body)
@@ -41,8 +47,8 @@ def is_object(body: Column, variant: Column) -> Column:
 
 
 def object_keys(body: Column) -> Column:
-    """Top-level key names, sorted by code point."""
-    return F.array_sort(F.json_object_keys(body))
+    """Top-level key names, each once, sorted by code point."""
+    return F.array_sort(F.array_distinct(F.json_object_keys(body)))
 
 
 def field(variant: Column, name: str) -> Column:
@@ -76,3 +82,11 @@ def is_string(value: Column) -> Column:
 
 def number_value(value: Column) -> Column:
     return field_text(value).try_cast("double")
+
+
+def whole_value(value: Column) -> Column:
+    """The number truncated toward zero, as a bigint; null beyond 64 bits.  Digits are
+    cut off as text, so that no large number passes through a double."""
+    text = field_text(value)
+    digits = F.regexp_extract(text, r"^[+-]?[0-9]+", 0).try_cast("bigint")
+    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(digits)

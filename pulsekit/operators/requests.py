@@ -15,7 +15,8 @@ RISK_LABELS = {1: "Risiko CHF Terdeteksi", 0: "Risiko CHF Rendah"}
 
 def parse_request_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``malformed`` (null, invalid JSON, or not an object) and ``keys``
-    (sorted top-level names; null when malformed)."""
+    (sorted top-level names, each once; null when malformed)."""
+    rq.accept_repeated_keys(requests)
     b = F.col(body)
     v = rq.parsed(b)
     good = rq.is_object(b, v)
@@ -24,7 +25,7 @@ def parse_request_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``status`` and, for accepted requests, the coerced ``age`` (int,
+    """Add ``status`` and, for accepted requests, the coerced ``age`` (bigint,
     truncated toward zero), ``sex`` (string as written), ``height`` and
     ``weight`` (doubles, NaN kept).
 
@@ -32,10 +33,11 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     (null, invalid JSON, not an object), ``missing_field`` (a required key is
     absent; names are exact), ``bad_value`` (a field is null or boolean, sex
     is not a string, or a number field is neither a JSON number nor a numeric
-    string; height and weight also accept 'NaN'; an age outside the integer
-    range is also a bad value).  Everything is native column expressions; the
-    body is parsed once per row.
+    string; height and weight also accept 'NaN'; an age beyond 64 bits is also
+    a bad value).  Of a repeated key the last value counts.  Everything is native
+    column expressions; the body is parsed once per row.
     """
+    rq.accept_repeated_keys(requests)
     b = F.col(body)
     parsed = requests.withColumn("_v", rq.parsed(b))
     v = F.col("_v")
@@ -44,7 +46,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     present = F.lit(True)
     for name in rq.REQUIRED_FIELDS:
         present = present & values[name].isNotNull()
-    age = rq.number_value(values["age"]).try_cast("int")
+    age = rq.whole_value(values["age"])
     valid = (rq.is_number_like(values["age"], allow_nan=False) & age.isNotNull()
              & rq.is_string(values["sex"])
              & rq.is_number_like(values["height"], allow_nan=True)

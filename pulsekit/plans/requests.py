@@ -27,9 +27,12 @@ def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The DuckDB statements parse only valid bodies: ``j`` is the body when it is
-# valid JSON, else null.
-_DISTINCT_REQUESTS_SQL = ("(SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j "
-                          "FROM (SELECT DISTINCT ON (request_id) * FROM predict_requests))")
+# valid JSON, else null.  Of a repeated key only the last value is left in it.
+_DISTINCT_REQUESTS_SQL = (
+    "(SELECT request_id, CASE WHEN json_type(v) = 'OBJECT' AND len(json_keys(v)) > len(list_distinct(json_keys(v))) THEN "
+    "(SELECT json_group_object(coalesce(key, ''), value) FROM (SELECT key, last(value ORDER BY id) AS value FROM json_each(v) GROUP BY key)) "
+    "ELSE v END AS j FROM (SELECT DISTINCT ON (request_id) request_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS v "
+    "FROM predict_requests))")
 _OBJECT_SQL = "(j IS NOT NULL AND json_type(j) = 'OBJECT')"
 PARSE_REQUEST_BODIES_SQL = (
     f"SELECT request_id, NOT coalesce({_OBJECT_SQL}, false) AS malformed, "
@@ -51,16 +54,17 @@ def _number_ok_sql(name: str, allow_nan: bool) -> str:
     return f"({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR {numeric})"
 
 
+_AGE_SQL = "TRY_CAST(trunc(TRY_CAST(j ->> '$.age' AS DECIMAL(38,18))) AS BIGINT)"
 _STATUS_SQL = (
     f"CASE WHEN NOT coalesce({_OBJECT_SQL}, false) THEN 'malformed_json' "
     "WHEN NOT (json_exists(j, '$.age') AND json_exists(j, '$.sex') AND json_exists(j, '$.height') "
     "AND json_exists(j, '$.weight')) THEN 'missing_field' "
-    f"WHEN NOT ({_number_ok_sql('age', False)} AND json_type(j, '$.sex') = 'VARCHAR' "
+    f"WHEN NOT ({_number_ok_sql('age', False)} AND {_AGE_SQL} IS NOT NULL AND json_type(j, '$.sex') = 'VARCHAR' "
     f"AND {_number_ok_sql('height', True)} AND {_number_ok_sql('weight', True)}) THEN 'bad_value' "
     "ELSE 'ok' END")
 VALIDATE_REQUESTS_SQL = (
     "SELECT request_id, status, "
-    "CASE WHEN status = 'ok' THEN CAST(trunc(CAST(j ->> '$.age' AS DOUBLE)) AS INTEGER) END AS age, "
+    "CASE WHEN status = 'ok' THEN " + _AGE_SQL + " END AS age, "
     "CASE WHEN status = 'ok' THEN j ->> '$.sex' END AS sex, "
     "CASE WHEN status = 'ok' THEN CAST(j ->> '$.height' AS DOUBLE) END AS height, "
     "CASE WHEN status = 'ok' THEN CAST(j ->> '$.weight' AS DOUBLE) END AS weight "

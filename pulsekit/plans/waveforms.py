@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.config import path_exists, work_dir
+from pulsekit.config import dataset_tag, path_exists, work_dir
 from pulsekit.operators import archive
 from pulsekit.operators.images import convert_with_ledger
 from pulsekit.operators.images import render_images as draw
@@ -150,18 +150,16 @@ def render_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw(decoded(spark, data_dir))
 
 
-def image_root(spark: SparkSession, data_dir: str) -> str:
-    """Where this dataset's images go: a mirror of the archive under the work
-    root, since the listed archive itself is not writable from here."""
-    return work_dir(spark, data_dir, "images")
-
-
 def convert_waveforms_to_images(spark: SparkSession, data_dir: str,
                                 out_root: str | None = None) -> DataFrame:
-    """Convert every pending record to an image and report every header's
-    status; the report is appended to the dataset's conversion ledger."""
-    root = out_root or image_root(spark, data_dir)
-    ledger = work_dir(spark, data_dir, "tables", "conversion_ledger")
+    """Convert every pending record to an image beside its header and report every
+    header's status.
+
+    With ``out_root`` the images lie at the same relative paths below that folder
+    instead, for an archive that can't be written.  Each output root has a
+    conversion ledger of its own, to which the report is appended."""
+    root = out_root or ARCHIVE_ROOT
+    ledger = work_dir(spark, data_dir, "tables", "conversion_ledger", dataset_tag(root))
     return convert_with_ledger(files(spark, data_dir), root, ARCHIVE_ROOT, ledger)
 
 

@@ -27,6 +27,16 @@ BODIES = [
     ('{"weight":85,"height":170,"sex":"Female","age":"65"}', "ok", 65, "Female", 170.0, 85.0),
     ('{"age":65,"sex":"Male","height":170,"weight":85}\n', "ok", 65, "Male", 170.0, 85.0),
     ('\t{"age":65,"sex":"Male","height":170,"weight":85} \r\n', "ok", 65, "Male", 170.0, 85.0),
+    ('{"age":1,"sex":"Male","height":170,"weight":85,"age":"65"}', "ok", 65, "Male", 170.0, 85.0),
+    ('{"age":65,"sex":"Male","height":170,"weight":85,"age":null}', "bad_value", None, None, None, None),
+    ('{"age":65,"sex":"Male","height":170,"weight":85,"x":{"a":1,"a":2}}', "ok", 65, "Male", 170.0, 85.0),
+    ('{"age":3000000000,"sex":"Male","height":170,"weight":85}', "ok", 3_000_000_000, "Male", 170.0, 85.0),
+    ('{"age":9007199254740993,"sex":"Male","height":170,"weight":85}', "ok", 9007199254740993, "Male", 170.0, 85.0),
+    ('{"age":"-9007199254740993.9","sex":"Male","height":170,"weight":85}', "ok", -9007199254740993, "Male", 170.0, 85.0),
+    ('{"age":"9223372036854775807","sex":"Male","height":170,"weight":85}', "ok", 2 ** 63 - 1, "Male", 170.0, 85.0),
+    ('{"age":9223372036854775808,"sex":"Male","height":170,"weight":85}', "bad_value", None, None, None, None),
+    ('{"age":"1e30","sex":"Male","height":170,"weight":85}', "bad_value", None, None, None, None),
+    ('{"age":6.5e1,"sex":"Male","height":170,"weight":85}', "ok", 65, "Male", 170.0, 85.0),
     ('{"age":65,"sex":"Male","height":170,"weight":85} x', "malformed_json", None, None, None, None),
 ]
 
@@ -49,12 +59,47 @@ def test_validation_outcomes_and_coercion(spark):
 
 
 def test_parsed_keys_are_sorted_and_null_when_malformed(spark):
-    df = spark.createDataFrame([(1, '{"b":1,"a":2,"É":3}'), (2, "[1]"), (3, "{}")],
+    df = spark.createDataFrame([(1, '{"b":1,"a":2,"É":3,"b":4}'), (2, "[1]"), (3, "{}")],
                                "request_id bigint, body string")
     got = {r.request_id: (r.malformed, r["keys"]) for r in parse_request_bodies(df).collect()}
     assert got == {1: (False, ["a", "b", "É"]), 2: (True, None), 3: (False, [])}
 
 
+def test_batch_and_stream_answer_unusual_requests_alike(spark, small, scratch):
+    from pulsekit.operators.model import load_model
+    from pulsekit.operators.requests import answer_requests
+    from pulsekit.plans.training import ensure_risk_model
+    from pulsekit.sources.tables import REQUESTS, REQUEST_SCHEMA, stream_folder
+    from pulsekit.streaming.requests import start_outcome_counts, start_scoring
+    model = load_model(ensure_risk_model(spark, small, True))
+    frame = _frame(spark).selectExpr("request_id", "'host' AS client", "timestamp '2024-01-01' AS sent_at",
+                                     "timestamp '2024-01-01' AS received_at", "body").to(REQUEST_SCHEMA)
+    frame.write.parquet(scratch + "/in")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    start_scoring(model, stream_folder(spark, scratch + "/in", REQUESTS), scratch + "/out", scratch + "/log").awaitTermination()
+    start_outcome_counts(stream_folder(spark, scratch + "/in", REQUESTS), scratch + "/counts", scratch + "/log2").awaitTermination()
+    stream = {r.request_id: r for r in spark.read.parquet(scratch + "/out").drop("batch").collect()}
+    batch = {r.request_id: r for r in answer_requests(model, frame).collect()}
+    errors = {i: None if b[1] == "ok" else b[1] for i, b in enumerate(BODIES)}
+    assert {i: r.error for i, r in batch.items()} == {i: r.error for i, r in stream.items()} == errors
+    assert {i: r.response for i, r in batch.items()} == {i: r.response for i, r in stream.items()}
+    counts = {r.status: r.requests for r in spark.read.parquet(scratch + "/counts").collect()}
+    assert counts["ok"] == sum(e is None for e in errors.values())
+
+
+def test_sql_statements_read_unusual_requests_alike(spark, scratch):
+    import duckdb
+    from duck_sql import rows
+    from pulsekit.plans.requests import PARSE_REQUEST_BODIES_SQL, VALIDATE_REQUESTS_SQL
+    con = duckdb.connect()
+    con.execute("CREATE TABLE predict_requests (request_id BIGINT, body VARCHAR)")
+    con.executemany("INSERT INTO predict_requests VALUES (?, ?)", [(i, b[0]) for i, b in enumerate(BODIES)])
+    got = validate_requests(_frame(spark)).select("request_id", "status", "age", "sex", "height", "weight")
+    assert rows(got.collect()) == rows(con.execute(VALIDATE_REQUESTS_SQL).fetchall())
+    parsed = parse_request_bodies(_frame(spark)).select("request_id", "malformed", "keys")
+    assert rows(parsed.collect()) == rows(con.execute(PARSE_REQUEST_BODIES_SQL).fetchall())
+
+
 def test_every_request_gets_exactly_one_answer(spark, medium):
     from pulsekit.plans.requests import score_request_batch
     out = score_request_batch(spark, medium, train_if_missing=True)
@@ -100,7 +145,7 @@ def _python_status(body):
     age = number(obj["age"], False)
     height, weight = number(obj["height"], True), number(obj["weight"], True)
     if age is None or height is None or weight is None or not isinstance(obj["sex"], str) \
-            or not math.isfinite(age) or abs(age) >= 2 ** 31:
+            or not math.isfinite(age) or abs(age) >= 2 ** 63:
         return ("bad_value", None)
     return ("ok", (int(age), obj["sex"], height, weight))
 

@@ -6,7 +6,7 @@ from pulsekit.operators import archive, waveforms as wf
 from pulsekit.operators.images import convert_with_ledger, render_images
 from pulsekit.operators.png import TRACE, decode_png
 
-from archive_fixture import ROOT, frame
+from archive_fixture import ROOT, files, frame
 
 
 def _decoded(spark):
@@ -91,6 +91,24 @@ def test_conversion_statuses_and_rerun_writes_nothing(spark, scratch):
     assert after == written
 
 
+def test_images_lie_beside_their_headers_by_default(spark, scratch, monkeypatch):
+    from pulsekit.plans import waveforms as jobs
+    root = f"file:{scratch.removeprefix('file:')}/archive/"
+    rows = [(path.replace(ROOT, root), *rest) for path, *rest in files() if "/c/" not in path or "done" in path or "short" in path]
+    frame(spark, rows).write.parquet(scratch + "/data/record_files.parquet")
+    monkeypatch.setattr(jobs, "ARCHIVE_ROOT", root)
+    folder = root.removeprefix("file:")
+
+    def images(below):
+        return {os.path.relpath(os.path.join(d, f), below) for d, _, fs in os.walk(below) for f in fs if f.endswith(".png")}
+    statuses = {r.record.removeprefix(root): r.status for r in jobs.convert_waveforms_to_images(spark, scratch + "/data").collect()}
+    assert statuses == {"a/r1": "converted", "b/r1": "converted", "c/done": "skipped", "c/short": "failed"}
+    assert images(folder) == {"a/r1.png", "b/r1.png"}
+    other = scratch.removeprefix("file:") + "/elsewhere"
+    jobs.convert_waveforms_to_images(spark, scratch + "/data", other).collect()
+    assert images(other) == {"a/r1.png", "b/r1.png"}
+
+
 def test_pending_records_skip_only_nonempty_images(spark):
     pending = {r.record for r in archive.pending_records(frame(spark)).collect()}
     assert ROOT + "c/done" not in pending and ROOT + "c/empty" in pending
