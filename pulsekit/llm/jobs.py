@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsekit.config import work_dir
 from pulsekit.llm import (chat_format, jaccard_join, language_id, license_scan, page_text, piece_encoding, source_mixing,
-                          text_search, toxicity, vector_search)
+                          text_search, toxicity, vector_search, web_archive)
 from pulsekit.sources.tables import read_table
 
 
@@ -57,3 +60,8 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best matches among all documents for every hundredth one."""
     return text_search.related_documents(read_table(spark, data_dir, "documents"))
+
+
+def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as a record of a web archive, equal ones as revisits."""
+    return web_archive.archive_pages(read_table(spark, data_dir, "pages"), work_dir(spark, data_dir, "web_archive", uuid.uuid4().hex))
