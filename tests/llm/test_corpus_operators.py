@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece as spm
 
@@ -94,6 +96,29 @@ def test_similar_texts_equal_brute_force(docs, none):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_shared_notices_add_few_candidates(spark):
+    """Different texts below one long notice: twice the texts may not give four times the pairs."""
+    def candidate_pairs(n, percent, words_each):
+        draw = random.Random(1)
+        notice = " ".join(f"notice{i}" for i in range(170))
+        texts = [" ".join([notice, *(f"w{draw.randrange(10 ** 6)}" for _ in range(200))]) for _ in range(n)]
+        bands = jaccard_join.SizeBands(percent)
+        frequent = jaccard_join.frequent_signatures(spark.createDataFrame([(t,) for t in texts], "text string"), bands, words_each)
+        rows, shingles = jaccard_join.shingle_sets(pa.array(texts), words_each)
+        _, values = jaccard_join.signatures(rows, shingles, np.bincount(rows), bands, frequent)
+        return sum(k * (k - 1) // 2 for k in Counter(values.tolist()).values())
+    jaccard_join.ship_package(spark)
+    jaccard_join.ensure_checkpoint_dir(spark)
+    assert candidate_pairs(1000, 80, 5) <= 1000 and candidate_pairs(1000, 85, 4) <= 1000
+
+
+def test_low_similarities_link_sets_of_very_different_sizes(spark):
+    words = [f"word{i}" for i in range(400)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words[:230])), (3, " ".join(words[150:400])), (4, "a b c d e f g"), (5, "a b c d e f g h i j k l")]
+    got = jaccard_join.similarity_report(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=40).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+
+
 def test_near_copies_without_an_id_link(spark):
     words = [f"word{i}" for i in range(80)]
     rows = [(None, " ".join(words)), (None, " ".join([*words, "end"])), (None, "another text that has nothing in common"),
