@@ -33,7 +33,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 # A start tag ends an open element of its own kind.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "head", "svg", "object"}
+BOILERPLATE = {"nav", "header", "footer", "aside", "menu", "button", "select", "dialog", "head", "svg", "object"}
+# Elements that may have a header of their own.
+SECTIONS = {"article", "main", "section"}
 # Wrappers of whole pages often name the parts around the text, as in "content has-sidebar".
 LAYOUT_NAME = re.compile(r"(?:^|[\s_-])(?:banner|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead)(?:$|[\s_-])", re.I)
 BOILERPLATE_NAME = re.compile(
@@ -43,109 +45,166 @@ BOILERPLATE_NAME = re.compile(
 LEAST_SHARE = 0.7      # share of a page's text that its article has at least
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """``(container path, text, is a title)`` of each block outside boilerplate, in page
-    order.
-
-    Elements named like boilerplate are left out, unless they turn out to wrap the
-    article: they hold most of the text, and a title or only a layout name.  If nothing
-    else is left, they all stay."""
-    # Tag, container path, inside boilerplate, elements around it that are named like boilerplate.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
-    found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
-    parts: list[tuple[tuple[int, ...], str]] = []
-    wraps: list[bool] = []      # for each element named like boilerplate: may it wrap the article?
-    sizes: Counter[int] = Counter()
-
-    def end_block() -> None:
-        if any(text and not text.isspace() for _, text in parts):
-            title = any(s[0] == "h1" for s in stack)
-            found.append((stack[-1][1], title, parts.copy()))
-            for named, text in parts:
-                size = len(text.strip())
-                sizes[-1] += size
-                for i in named:
-                    sizes[i] += size
-                    wraps[i] |= title
-        parts.clear()
-
-    at = 0
-    while match := TOKEN.search(page, at):
-        if not stack[-1][2]:
-            parts.append((stack[-1][3], page[at:match.start()]))
-        at = match.end()
-        closing, tag = match[1], (match[2] or "").lower()
-        if not tag:
-            continue
-        if tag not in INLINE:
-            end_block()
-        elif tag in ("br", "wbr", "img"):
-            parts.append(((), " " if tag == "br" else ""))
-        if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            # An inline end tag doesn't end the blocks around it.
-            if depth and (tag not in INLINE or all(s[0] in INLINE for s in stack[depth:])):
-                del stack[depth:]
-        elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag not in EMPTY:
-            if tag in ENDS_ITSELF:
-                depth = len(stack) - 1
-                while depth and stack[depth][0] in INLINE:
-                    depth -= 1
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-            _, path, dropped, named = stack[-1]
-            names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(match[3])} if match[3] else {}
-            dropped = dropped or tag in BOILERPLATE
-            if names and not dropped and tag not in ("html", "body"):
-                other = any(BOILERPLATE_NAME.search(n) for n in names.values())
-                if other or any(LAYOUT_NAME.search(n) for n in names.values()):
-                    named = (*named, len(wraps))
-                    wraps.append(not other)
-            if tag in CONTAINERS:
-                classes = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").lower().split()} - {""})
-                path = f"{path}/{'.'.join([tag, *classes])}"
-            stack.append((tag, path, dropped, named))
-    if not stack[-1][2]:
-        parts.append((stack[-1][3], page[at:]))
-    end_block()
-
-    def texts(stays: list[bool]) -> list[tuple[str, str, bool]]:
-        joined = ((path, " ".join(html.unescape("".join(t for named, t in block if all(stays[i] for i in named))).split()), title)
-                  for path, title, block in found)
+class Page:
+    """The text blocks of a page and the containers around them.
+
+    ``blocks`` holds ``(container, text, is a title)`` of each block outside boilerplate,
+    in page order.  Containers are numbered, parents before their children; those with
+    the same path share a number.  Reading takes time in proportion to the page, however
+    deep its elements are nested.
+
+    Forms and elements named like boilerplate are left out, unless they turn out to wrap
+    the article: they hold most of the text, and a title or only a layout name.  The header
+    of an article stays if the title is in it.  If nothing else is left, they all stay."""
+
+    def __init__(self, page: str):
+        self.parents, self.steps, self._numbers = [0], [""], {}
+        # Elements that may be boilerplate: the one around each, what it takes to stay, text and whether it has a title.
+        self._around, self._needs, self._sizes, self._titled = [0], [""], [0], [False]
+        self._found: list[tuple[int, bool, list[tuple[int, str]]]] = []
+        self._read(page)
+        for i in range(len(self._around) - 1, 0, -1):
+            self._sizes[self._around[i]] += self._sizes[i]
+            self._titled[self._around[i]] |= self._titled[i]
+        stays = [True]
+        for i in range(1, len(self._around)):
+            wraps = self._titled[i] if self._needs[i] == "title" else (
+                2 * self._sizes[i] > self._sizes[0] and (self._titled[i] or self._needs[i] == "size"))
+            stays.append(wraps and stays[self._around[i]])
+        self.blocks = self._texts(stays) or self._texts([True] * len(stays))
+
+    def _texts(self, stays: list[bool]) -> list[tuple[int, str, bool]]:
+        joined = ((container, " ".join(html.unescape("".join(t for i, t in parts if stays[i])).split()), title)
+                  for container, title, parts in self._found)
         return [block for block in joined if block[1]]
-    return texts([wrap and 2 * sizes[i] > sizes[-1] for i, wrap in enumerate(wraps)]) or texts([True] * len(wraps))
-
-
-def within(path: str, container: str) -> bool:
-    return path == container or path.startswith(container + "/")
-
-
-def best_container(found: list[tuple[str, str, bool]]) -> str:
-    """The path that holds the whole article.
-
-    The deepest path with ``LEAST_SHARE`` of the text is its core.  The article is the
-    ``article`` or ``main`` element around the core; without one it reaches up to the
-    page's title and to text that stands directly in a container around the core."""
-    sizes: Counter[str] = Counter()
-    for path, text, _ in found:
-        steps = path.split("/")
-        for depth in range(1, len(steps) + 1):
-            sizes["/".join(steps[:depth])] += len(text)
-    enough = [p for p, n in sizes.items() if n >= LEAST_SHARE * sizes[""]]
-    core = max(enough, key=lambda p: (p.count("/"), sizes[p], p), default="")
-    steps = core.split("/")
-    around = ["/".join(steps[:depth]) for depth in range(len(steps), 0, -1)]
-    for tag in ("article", "main"):
-        for path, step in zip(around, reversed(steps), strict=True):
-            if step.split(".")[0] == tag:
-                return path
-    titles = [path for path, _, title in found if title]
-    direct = {path for path, _, _ in found}
-    titled = next((i for i, p in enumerate(around) if any(within(t, p) for t in titles)), 0)
-    return around[max([titled, *(i for i, p in enumerate(around) if p in direct)])]
+
+    def _read(self, page: str) -> None:
+        # Tag, container, inside boilerplate, innermost element that may be boilerplate, inside a title, inside a section.
+        stack: list[tuple[str, int, bool, int, bool, bool]] = [("", 0, False, 0, False, False)]
+        open_tags: Counter[str] = Counter()
+        parts: list[tuple[int, str]] = []
+
+        def end_block() -> None:
+            if any(text and not text.isspace() for _, text in parts):
+                title = stack[-1][4]
+                self._found.append((stack[-1][1], title, parts.copy()))
+                for i, text in parts:
+                    self._sizes[i] += len(text.strip())
+                    self._titled[i] |= title
+            parts.clear()
+
+        def close(depth: int) -> None:
+            open_tags.subtract(element[0] for element in stack[depth:])
+            del stack[depth:]
+
+        at = 0
+        while match := TOKEN.search(page, at):
+            if not stack[-1][2]:
+                parts.append((stack[-1][3], page[at:match.start()]))
+            at = match.end()
+            closing, tag = match[1], (match[2] or "").lower()
+            if not tag:
+                continue
+            if tag not in INLINE:
+                end_block()
+            elif tag in ("br", "wbr", "img"):
+                parts.append((0, " " if tag == "br" else ""))
+            if closing:
+                if open_tags[tag] > 0:
+                    depth = len(stack) - 1
+                    # An inline end tag doesn't end the blocks around it.
+                    while stack[depth][0] != tag and (tag not in INLINE or stack[depth][0] in INLINE):
+                        depth -= 1
+                    if stack[depth][0] == tag:
+                        close(depth)
+            elif tag in RAW:
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            elif tag not in EMPTY:
+                if tag in ENDS_ITSELF:
+                    depth = len(stack) - 1
+                    while depth and stack[depth][0] in INLINE:
+                        depth -= 1
+                    if stack[depth][0] == tag:
+                        close(depth)
+                _, container, dropped, unsure, title, section = stack[-1]
+                names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(match[3])} if match[3] else {}
+                own_header = tag == "header" and section
+                dropped = dropped or (tag in BOILERPLATE and not own_header)
+                if not dropped and tag not in ("html", "body"):
+                    needs = ("title" if own_header else "size and title" if any(BOILERPLATE_NAME.search(n) for n in names.values())
+                             else "size" if tag == "form" or any(LAYOUT_NAME.search(n) for n in names.values()) else None)
+                    if needs:
+                        self._around.append(unsure)
+                        self._needs.append(needs)
+                        self._sizes.append(0)
+                        self._titled.append(False)
+                        unsure = len(self._around) - 1
+                if tag in CONTAINERS:
+                    classes = sorted({re.sub(r"[\d/]+", "", c) for c in names.get("class", "").lower().split()} - {""})
+                    container = self._number(container, ".".join([tag, *classes]))
+                open_tags[tag] += 1
+                stack.append((tag, container, dropped, unsure, title or tag == "h1", section or tag in SECTIONS))
+        if not stack[-1][2]:
+            parts.append((stack[-1][3], page[at:]))
+        end_block()
+
+    def _number(self, parent: int, step: str) -> int:
+        number = self._numbers.setdefault((parent, step), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(parent)
+            self.steps.append(step)
+        return number
+
+    def find(self, path: str) -> int | None:
+        """The container with this path."""
+        number: int | None = 0
+        for step in path.split("/")[1:]:
+            number = self._numbers.get((number, step))
+            if number is None:
+                break
+        return number
+
+    def path(self, container: int) -> str:
+        steps = []
+        while container:
+            steps.append(self.steps[container])
+            container = self.parents[container]
+        return "/".join(["", *reversed(steps)])
+
+    def within(self, container: int) -> list[str]:
+        """The texts inside a container."""
+        inside = [False] * len(self.parents)
+        for i, parent in enumerate(self.parents):
+            inside[i] = i == container or inside[parent]
+        return [text for i, text, _ in self.blocks if inside[i]]
+
+    def best_container(self) -> int:
+        """The container that holds the whole article.
+
+        The deepest one with ``LEAST_SHARE`` of the text is its core.  The article is the
+        ``article`` or ``main`` element around the core; without one it reaches up to the
+        page's title and to text that stands directly in a container around the core."""
+        sizes, titles, direct = [0] * len(self.parents), [False] * len(self.parents), set()
+        for i, text, title in self.blocks:
+            sizes[i] += len(text)
+            titles[i] |= title
+            direct.add(i)
+        for i in range(len(self.parents) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+            titles[self.parents[i]] |= titles[i]
+        # Only one child can hold most of the text, and it comes after its parent.
+        around = [0]
+        for i, parent in enumerate(self.parents):
+            if i and parent == around[-1] and sizes[i] >= LEAST_SHARE * sizes[0] > 0:
+                around.append(i)
+        around.reverse()
+        for tag in ("article", "main"):
+            for i in around:
+                if self.steps[i].split(".")[0] == tag:
+                    return i
+        titled = next((place for place, i in enumerate(around) if titles[i]), 0)
+        return around[max([titled, *(place for place, i in enumerate(around) if i in direct)])]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -162,20 +221,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def vote(batches):
         for block in blocks(batches):
-            votes = Counter((h, best_container(page_blocks(t or ""))) for h, t in
-                            zip(block.column("host").to_pylist(), block.column("text").to_pylist(), strict=True))
+            votes: Counter[tuple[str, str]] = Counter()
+            for name, text in zip(block.column("host").to_pylist(), block.column("text").to_pylist(), strict=True):
+                page = Page(text or "")
+                votes[name, page.path(page.best_container())] += 1
             yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()),
                                               pa.array(votes.values(), pa.int64())], ["host", "path", "votes"])
 
     def extract(batches):
         for block in blocks(batches):
             texts = []
-            for page, path in zip(block.column("text").to_pylist(), block.column("path").to_pylist(), strict=True):
-                found = page_blocks(page or "")
-                there = sum(len(t) for p, t, _ in found if path and within(p, path))
-                if there < LEAST_SHARE * sum(len(t) for _, t, _ in found) or not path:
-                    path = best_container(found)
-                texts.append("\n".join(t for p, t, _ in found if within(p, path)))
+            for text, path in zip(block.column("text").to_pylist(), block.column("path").to_pylist(), strict=True):
+                page = Page(text or "")
+                container = page.find(path) if path else None
+                found = page.within(container) if container is not None else []
+                if not found or sum(map(len, found)) < LEAST_SHARE * sum(len(t) for _, t, _ in page.blocks):
+                    found = page.within(page.best_container())
+                texts.append("\n".join(found))
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -177,7 +177,11 @@ def test_whole_articles_are_kept(spark):
         3: f"<body><div class='content has-sidebar'><h1>Title</h1><p>Lead</p>{body}<div class=sidebar>More</div></div></body>",
         4: f"<body><div class='post comments-open'><h1>Title</h1><p>Lead</p>{body}</div><div class=comments>Nice</div></body>",
         5: f"<body><article>Teaser</article><div class=story><h1>Title</h1><p>Lead</p>{body}</div></body>",
-        6: f"<body><article><h1>Title</h1><p>Lead</p>{body}</article><div class=comments>{body * 3}</div></body>"}
+        6: f"<body><article><h1>Title</h1><p>Lead</p>{body}</article><div class=comments>{body * 3}</div></body>",
+        7: f"<body><form id=page><header>Site</header><div class=post><h1>Title</h1><p>Lead</p>{body}</div><form>Search</form></form></body>",
+        8: f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1><p>Lead</p></header>{body}</article></body>",
+        9: f"<body>{'<div>' * 100_000}<h1>Title</h1><p>Lead</p>{body}</body>",
+        10: f"<body>{'<div class=menu><i>' * 50_000}</b><h1>Title</h1><p>Lead</p>{body}</body>"}
     rows = [(i, "https://a.example/" if i in (1, 5, 6) else f"https://{i}.example/", page) for i, page in pages.items()]
     got = {r["page_id"]: r["text"] for r in page_text.extract_pages(
         spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
