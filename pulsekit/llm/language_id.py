@@ -7,7 +7,8 @@ probabilities are learned by expectation maximisation on labelled texts: the sam
 forward pass and its mirror image give every piece's expected count.
 
 All words of a block of texts are scored at once: step ``t`` extends every word
-that is at least ``t`` bytes long.
+that is at least ``t`` bytes long.  A step only needs those before it that the longest
+piece reaches, so words may have any length.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import types as T
 from pulsekit.llm.words import LETTERS, U64, SpanHasher, blocks, hash_word, split_words
 from pulsekit.runtime import ship_package
 
-MAX_PIECE = 8      # bytes of the longest piece that is used
-MAX_WORD = 32      # longer words are scored in parts of so many bytes
+LEARNED_PART = 40  # longer words are learned from in parts of so many bytes
+RESCALED = 16      # steps after which probabilities are scaled up again
+HELD = 4_000_000   # probabilities held at once
 UNKNOWN = "und"
 FLOOR = 1e-7       # probability of a byte that no known piece covers
 
@@ -36,7 +38,7 @@ def vocabulary(path: str | None = None) -> list[str]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = spm.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p.encode()) <= MAX_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 @dataclass
@@ -47,6 +49,7 @@ class LanguageModel:
     languages: list[str]
     pieces: np.ndarray      # sorted hashes
     chances: np.ndarray
+    lengths: list[int]      # sizes of the pieces in bytes, ascending
 
     def __post_init__(self):
         self.known = np.zeros(1 << 20, bool)
@@ -71,7 +74,7 @@ def forward(model: LanguageModel, hasher: SpanHasher, start: np.ndarray, size: n
         active = int(np.searchsorted(-size, -t, side="right"))
         at = start[:active] + t
         sums[t, :active] = sums[t - 1, :active] * FLOOR
-        for length in range(1, min(t, MAX_PIECE) + 1):
+        for length in (n for n in model.lengths if n <= t):
             rows, pieces = model.find(hasher(at - length, at))
             sums[t, rows] += sums[t - length, rows] * model.chances[pieces]
     return sums
@@ -90,7 +93,7 @@ def expected_counts(model: LanguageModel, hasher: SpanHasher, start: np.ndarray,
         active = int(np.searchsorted(-size, -t, side="right"))
         at = start[:active] + t
         rest[t - 1, :active] += rest[t, :active] * FLOOR
-        for length in range(1, min(t, MAX_PIECE) + 1):
+        for length in (n for n in model.lengths if n <= t):
             rows, pieces = model.find(hasher(at - length, at))
             moved = rest[t, rows] * model.chances[pieces]
             for k in range(counts.shape[1]):
@@ -100,26 +103,46 @@ def expected_counts(model: LanguageModel, hasher: SpanHasher, start: np.ndarray,
 
 
 def _parts(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut words into parts of at most MAX_WORD bytes, longest first: start, size
+    """Cut words into parts of at most LEARNED_PART bytes, longest first: start, size
     and the word of each part."""
-    parts = -(-(end - start) // MAX_WORD)
+    parts = -(-(end - start) // LEARNED_PART)
     word = np.repeat(np.arange(len(start)), parts)
     number = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = start[word] + number * MAX_WORD
-    size = np.minimum(end[word] - begin, MAX_WORD)
+    begin = start[word] + number * LEARNED_PART
+    size = np.minimum(end[word] - begin, LEARNED_PART)
     order = np.argsort(-size, kind="stable")
     return begin[order], size[order], word[order]
 
 
 def score_words(model: LanguageModel, hasher: SpanHasher, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Log probability of each word in each language."""
-    begin, size, word = _parts(start, end)
+    """Log probability of each word in each language, over all its segmentations."""
     out = np.zeros((len(start), len(model.languages)))
-    for at in range(0, len(begin), 50_000):
-        some = slice(at, at + 50_000)
-        sums = forward(model, hasher, begin[some], size[some])
-        logs = np.log(np.maximum(sums[size[some], np.arange(len(size[some]))], 1e-300))
-        np.add.at(out, word[some], logs)
+    size = end - start
+    longest_first = np.argsort(-size, kind="stable")
+    steps = max([1, *model.lengths]) + 1
+    each = max(1, HELD // (steps * max(1, len(model.languages))))
+    for first in range(0, len(start), each):
+        words = longest_first[first:first + each]
+        begin, left = start[words], size[words]
+        # The last few steps, and the logs of what they were scaled by.
+        sums = np.zeros((steps, len(words), len(model.languages)))
+        sums[0] = 1.0
+        scale = np.zeros(sums.shape[1:])
+        active = len(words)
+        for t in range(1, int(left[0]) + 1):
+            at = begin[:active] + t
+            now = sums[(t - 1) % steps, :active] * FLOOR
+            for length in (n for n in model.lengths if n <= t):
+                rows, pieces = model.find(hasher(at - length, at))
+                now[rows] += sums[(t - length) % steps, rows] * model.chances[pieces]
+            sums[t % steps, :active] = now
+            going = int(np.searchsorted(-left, -t, side="left"))
+            out[words[going:active]] = np.log(now[going:]) + scale[going:active]
+            active = going
+            if t % RESCALED == 0:
+                most = sums[:, :active].max(axis=0)
+                sums[:, :active] /= most
+                scale[:active] += np.log(most)
     return out
 
 
@@ -181,7 +204,7 @@ def fit_languages(docs: DataFrame, vocabulary_file: str | None = None, *, max_do
     hashes = np.array([hash_word(p) for p in pieces], np.uint64)
     languages = sorted(set(table["lang"].to_pylist()))
     chances = np.full((len(pieces) + 1, max(1, len(languages))), 1.0 / (len(pieces) + 1))
-    model = LanguageModel(languages, np.sort(hashes), chances[:, :len(languages)])
+    model = LanguageModel(languages, np.sort(hashes), chances[:, :len(languages)], sorted({len(p.encode()) for p in pieces}))
     if not languages:
         return model
     words = table["word"].to_pylist()
@@ -193,8 +216,9 @@ def fit_languages(docs: DataFrame, vocabulary_file: str | None = None, *, max_do
     hasher = SpanHasher(data)
     for _ in range(rounds):
         counts = np.full_like(model.chances, 0.1)
-        for at in range(0, len(begin), 50_000):
-            some = slice(at, at + 50_000)
+        each = max(1, 4 * HELD // (LEARNED_PART * len(languages)))
+        for at in range(0, len(begin), each):
+            some = slice(at, at + each)
             counts += expected_counts(model, hasher, begin[some], size[some], weight[word[some]])
         model.chances = counts / counts.sum(axis=0)
     return model
@@ -218,7 +242,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             _, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             logs = score_words(model, words.hasher, words.start[first], words.end[first])
             total = _sums(logs[back], words.first)
-            found = (np.diff(words.first) > 0) & bool(model.languages)
+            found = block.column("has_letter").to_numpy(zero_copy_only=False) & (np.diff(words.first) > 0) & bool(model.languages)
             best = np.where(found, np.argmax(total, axis=1) if model.languages else 0, len(model.languages))
             own = np.argmax(logs, axis=1)[back] == best[words.rows] if len(back) and model.languages else np.zeros(len(back))
             share = _sums(own.astype(float)[:, None], words.first)[:, 0] / np.maximum(1, np.diff(words.first))
@@ -226,11 +250,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays(
                 [block.column("id"), pa.array(names[best], pa.string()),
                  pa.array(np.where(found, chance, 0.0), pa.float64()), pa.array(np.where(found, share, 0.0), pa.float64()),
-                 *block.columns[2:]], ["id", "lang_pred", "score", "share", *block.schema.names[2:]])
+                 *block.columns[3:]], ["id", "lang_pred", "score", "share", *block.schema.names[3:]])
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"),
                          *([F.struct(*docs.columns).alias("document")] if carry else []))
-    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("lang_pred string, score double, share double").fields, *source.schema[2:]])
+    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("lang_pred string, score double, share double").fields, *source.schema[3:]])
     return source.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
 
 

@@ -242,6 +242,34 @@ def test_held_out_language_and_toxicity(spark, medium):
     assert sum(r["predicted"] and r["toxic"] for r in scored) > 0.4 * sum(r["toxic"] for r in scored)
 
 
+def test_word_scores_add_up_all_segmentations():
+    pieces = ["a", "ab", "b", "abab", "äb", "babababab"]
+    hashes = np.array([language_id.hash_word(p) for p in pieces], np.uint64)
+    chances = np.array([[0.1 * (i + 1), 0.3 / (i + 1)] for i in range(len(pieces) + 1)])
+    order = np.argsort(hashes)
+    model = language_id.LanguageModel(["x", "y"], hashes[order], chances[[*order, len(pieces)]], sorted({len(p.encode()) for p in pieces}))
+    texts = ["ab", "a", "ab" * 30, "äbabcab", "b" * 50 + "ab" * 9]
+    words = language_id.split_words(pa.array([" ".join(texts)]), language_id.LETTERS)
+    scores = language_id.score_words(model, words.hasher, words.start, words.end)
+    for text, found in zip(texts, scores, strict=True):
+        data = text.encode()
+        for k in (0, 1):
+            sums = [1.0]
+            for end in range(1, len(data) + 1):
+                sums.append(sums[-1] * language_id.FLOOR + sum(
+                    sums[end - len(p.encode())] * chances[i][k] for i, p in enumerate(pieces) if data[:end].endswith(p.encode())))
+            assert math.isclose(found[k], math.log(sums[-1]), rel_tol=1e-9)
+    endless = language_id.split_words(pa.array(["ab" * 5000]), language_id.LETTERS)
+    assert np.isfinite(language_id.score_words(model, endless.hasher, endless.start, endless.end)).all()
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, "the water and this house", "en") for i in range(5)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = spark.createDataFrame(list(enumerate(["€ 100 · × —", "😀 “”", "٣٤٥", "", None, "12 the"])), "doc_id bigint, text string")
+    assert [r["lang_pred"] for r in sorted(language_id.predict_language(asked, model).collect())] == ["und"] * 5 + ["en"]
+
+
 def test_rare_classes_are_learned_from_large_tables(spark):
     draw = random.Random(6)
     common, rare = "the water and this other house with many small words".split(), "der und nicht eine schule wird auch sehr".split()
