@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,14 @@ def fit_risk_model(training: DataFrame, label: str = "label", weight_col: str |
         data.unpersist()
 
 
+def calibrate(model: PipelineModel, held_out: DataFrame, label: str = "label") -> PipelineModel:
+    """The model with one more stage, ``calibrated_risk``: the never falling function of its
+    risk that is closest to the labels of ``held_out``, which the model wasn't fitted on."""
+    scored = model.transform(to_double(labelled_only(held_out, label))).select("probability", F.col(label).cast("double").alias(label))
+    stage = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol=label, predictionCol="calibrated_risk").fit(scored)
+    return PipelineModel([*model.stages, stage])
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the fitted pipeline, replacing an earlier one; fails loudly."""
     model.write().overwrite().save(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,6 +121,37 @@ def answer_requests(model: PipelineModel, requests: DataFrame, key: str = "reque
     return out.withColumn("response", response_json())
 
 
+INPUTS = {"age": "age", "sex": "sex_name", "height": "height", "weight": "weight"}
+
+
+def explain_risks(model: PipelineModel, accepted: DataFrame, key: str = "request_id") -> DataFrame:
+    """``key, risk, base_risk`` and a share for each input of accepted requests: how much
+    it raises or lowers the predicted risk (its Shapley value).
+
+    The model scores each request with every subset of its inputs, the others missing.  An
+    input's share is the change when it is added, averaged over all orders of adding them.
+    A request's 16 rows stay in one task until they are one row again."""
+    names = list(INPUTS)
+    subsets = range(2 ** len(names))
+    known = accepted.select(key, F.col("age").cast("double").alias("age"), F.col("sex").alias("sex_name"), "height", "weight")
+    varied = known.withColumn("subset", F.explode(F.array(*map(F.lit, subsets))))
+    for place, name in enumerate(INPUTS.values()):
+        varied = varied.withColumn(name, F.when(F.col("subset").bitwiseAND(1 << place) > 0, F.col(name)))
+    risks = (score(model, varied, keep=(key, "subset")).groupBy(key)
+             .agg(*[F.max(F.when(F.col("subset") == s, F.col("risk"))).alias(f"with_{s}") for s in subsets]))
+
+    def share(place: int):
+        total = F.lit(0.0)
+        for s in subsets:
+            if not s >> place & 1:
+                before = s.bit_count()
+                orders = math.factorial(before) * math.factorial(len(names) - 1 - before) / math.factorial(len(names))
+                total = total + orders * (F.col(f"with_{s | 1 << place}") - F.col(f"with_{s}"))
+        return total
+    return risks.select(key, F.col(f"with_{subsets[-1]}").alias("risk"), F.col("with_0").alias("base_risk"),
+                        *[share(place).alias(f"{name}_share") for place, name in enumerate(names)])
+
+
 def delivery_report(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per client: distinct requests, redelivered copies, requests that
     arrived more than ``late_after_seconds`` after they were sent, requests

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsekit.config import work_dir
+from pulsekit.operators.changes import table_changes
 from pulsekit.plans.common import DISTINCT_RECORDS_SQL, records
 from pulsekit.sources import records as record_io
+from pulsekit.sources import versioned
 from pulsekit.sources.archive import read_folder
 from pulsekit.sources.statements import ingest_statement_lookup as type_lookup
 from pulsekit.sources.tables import STATEMENTS, read_table
@@ -59,3 +64,31 @@ def ingest_archive_folder(spark: SparkSession, folder: str, out: str | None = No
     path = out or work_dir(spark, folder, "tables", "archive_files")
     record_io.write_table(read_folder(spark, folder), path, "overwrite" if out is None else "errorifexists")
     return spark.read.parquet(path).select("path", "length", "content")
+
+
+def apply_records_export(spark: SparkSession, export_path: str, table: str) -> DataFrame:
+    """Bring a versioned recordings table up to date with a newer export (a Parquet table
+    that may repeat rows): ``ecg_id, change, changed_columns`` of every recording that was
+    added, changed or removed.
+
+    The new version holds the export's distinct rows, the list of changes, and the former
+    rows of changed and removed recordings; it counts only once all three are written.  A
+    table without a version starts empty."""
+    new = spark.read.parquet(export_path).distinct()
+    version = versioned.new_version(spark, table)
+    new.write.parquet(f"{version}/rows")
+    new = spark.read.parquet(f"{version}/rows")
+    current = versioned.read_version(spark, table) if versioned.versions(spark, table) else new.limit(0)
+    table_changes(current, new, "ecg_id").write.parquet(f"{version}/changes")
+    versioned.publish(spark, table, version)
+    return spark.read.parquet(f"{version}/changes").select("ecg_id", "change", "changed_columns")
+
+
+def records_history(spark: SparkSession, table: str) -> DataFrame:
+    """Every former row that a newer export replaced or removed, with the ``version`` that
+    did so, counted from 1."""
+    parts = [spark.read.parquet(f"{folder}/changes").where("former IS NOT NULL").select(F.lit(number).alias("version"), "change", "former.*")
+             for number, folder in enumerate(versioned.versions(spark, table), 1)]
+    if not parts:
+        raise FileNotFoundError(f"{table} has no complete version")
+    return reduce(DataFrame.unionByName, parts)

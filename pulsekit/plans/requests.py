@@ -110,6 +110,14 @@ def score_request_batch(spark: SparkSession, data_dir: str, model_path: str | No
     return ops.answer_requests(model, distinct_requests(spark, data_dir, "body"))
 
 
+def explain_request_risks(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          train_if_missing: bool = False) -> DataFrame:
+    """How much age, sex, height and weight each raise or lower the risk of every accepted
+    request.  Fails without a saved model, unless told to train one."""
+    model = load_model(model_path or ensure_risk_model(spark, data_dir, train_if_missing))
+    return ops.explain_risks(model, ops.validate_requests(distinct_requests(spark, data_dir, "body")).where("status = 'ok'"))
+
+
 def request_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calling workstation: distinct requests, redelivered copies, late
     arrivals (over an hour after sending), requests without a send time and

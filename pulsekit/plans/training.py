@@ -8,14 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.config import ensure_checkpoint_dir, path_exists, work_dir
 from pulsekit.operators import balance, cohort, evaluation
-from pulsekit.operators.features import with_sex_name
+from pulsekit.operators.features import to_double, with_sex_name
 from pulsekit.operators.labels import label_by_statement as statement_labels
-from pulsekit.operators.model import fit_risk_model, load_model, save_model, score
+from pulsekit.operators.model import calibrate, fit_risk_model, load_model, save_model, score
 from pulsekit.plans.common import LABELLED_SQL, FAILURE_LABEL_SQL, distinct, labelled, statements
 
 log = logging.getLogger(__name__)
@@ -304,3 +305,28 @@ def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
          for forest, (_, auc) in fitted.items()],
         "trees int, max_depth int, validation_records bigint, validation_positives bigint, validation_auc double, "
         "chosen boolean, test_auc double")
+
+
+def calibrate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class-weighted model's risks as probabilities that match observed case rates.
+
+    The model learns from all folds but the last two, the calibration from the next to last.
+    Both are saved together, replacing earlier ones, and the mean squared differences from
+    the labels of the last fold are logged.  Returns the recordings of the last two folds."""
+    rows = with_sex_name(labelled(spark, data_dir, *MODEL_COLUMNS, "strat_fold"))
+    with persisted(rows):
+        learned = rows.where(~F.coalesce(F.col("strat_fold").isin(VALIDATION_FOLD, TEST_FOLD), F.lit(False)))
+        model = fit_risk_model(balance.class_weights(learned), weight_col="class_weight")
+        held_out = rows.where(F.col("strat_fold") == VALIDATION_FOLD)
+        calibrated = not held_out.isEmpty()
+        if calibrated:
+            model = calibrate(model, held_out)
+        save_model(model, model_path(spark, data_dir, "calibrated_risk_model"))
+        scored = model.transform(to_double(rows.where(F.col("strat_fold").isin(VALIDATION_FOLD, TEST_FOLD))))
+        result = materialized(scored.select(
+            "ecg_id", "strat_fold", "label", vector_to_array("probability").getItem(1).alias("risk"),
+            (F.col("calibrated_risk") if calibrated else F.lit(None).cast("double")).alias("calibrated_risk")))
+    before, after = result.where(F.col("strat_fold") == TEST_FOLD).agg(
+        *[F.avg((F.col(c) - F.col("label")) ** 2) for c in ("risk", "calibrated_risk")]).first()
+    log.warning("mean squared difference from the label: %s before calibration, %s after", before, after)
+    return result
