@@ -6,14 +6,17 @@ its documents.  The whole part is taken as it is; the rest is an inclusion
 probability, and the cube method turns these probabilities into yes or no.  It
 moves three documents' probabilities at a time in a direction that changes neither
 the expected number of words nor that of documents, until one of them reaches 0 or
-1.  Groups of documents are settled in parallel; each leaves at most two
-undecided, which are settled per source, and the last two are rounded.
+1.  Groups of documents are settled in parallel.  Each leaves a few undecided, which
+form groups again until a source has only one.  Its last few documents land on the
+choice that comes closest to the target.
 """
 
 from __future__ import annotations
 
 import random
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from pulsekit.runtime import ship_package
 
 WEIGHTS = (3.0, 1.0, 2.0)
 GROUP_DOCS = 2_000
+LANDING_DOCS = 15      # undecided documents of a group; a source's last ones are tried in all combinations
 
 
 def word_count(text: Column) -> Column:
@@ -61,32 +65,45 @@ def source_targets(sizes: DataFrame, total_share: float = 1.5, max_copies: float
 
 
 def settle(sizes: list[int], chances: list[float], draw: random.Random, last: bool) -> list[float]:
-    """Move inclusion probabilities to 0 or 1 while their sum and their sum
-    weighted by size stay the same; at most two remain between, and with ``last``
-    these are rounded to the nearest number of words."""
+    """Move inclusion probabilities to 0 or 1 while their sum and their sum weighted by
+    size stay the same; at most ``LANDING_DOCS`` remain between.  With ``last`` these
+    become the choice with the nearest number of words, and of such the one with the
+    nearest number of documents."""
     out = list(chances)
     open_: list[int] = []
     for i, chance in enumerate(chances):
         if not 0.0 < chance < 1.0:
             continue
         open_.append(i)
-        while len(open_) == 3:
-            a, b, c = (sizes[k] for k in open_)
+        while len(open_) > LANDING_DOCS:
+            moved = open_[-3:]
+            a, b, c = (sizes[k] for k in moved)
             way = (c - b, a - c, b - a) if a != b or b != c else (1, -1, 0)
-            up = min((1 - out[k]) / w if w > 0 else out[k] / -w for k, w in zip(open_, way, strict=True) if w)
-            down = min(out[k] / w if w > 0 else (1 - out[k]) / -w for k, w in zip(open_, way, strict=True) if w)
+            up = min((1 - out[k]) / w if w > 0 else out[k] / -w for k, w in zip(moved, way, strict=True) if w)
+            down = min(out[k] / w if w > 0 else (1 - out[k]) / -w for k, w in zip(moved, way, strict=True) if w)
             step = up if draw.random() * (up + down) < down else -down
-            for k, w in zip(open_, way, strict=True):
+            for k, w in zip(moved, way, strict=True):
                 out[k] += step * w
                 if out[k] < 1e-9 or out[k] > 1 - 1e-9:
                     out[k] = float(round(out[k]))
             open_ = [k for k in open_ if 0.0 < out[k] < 1.0]
     if last and open_:
-        wanted = sum(sizes[k] * out[k] for k in open_)
-        choices = [[bits >> j & 1 for j in range(len(open_))] for bits in range(1 << len(open_))]
-        best = min(choices, key=lambda c: abs(wanted - sum(x * sizes[k] for x, k in zip(c, open_, strict=True))))
-        for k, x in zip(open_, best, strict=True):
+        size, chance = np.array([sizes[k] for k in open_]), np.array([out[k] for k in open_])
+        choices = np.arange(1 << len(open_))[:, None] >> np.arange(len(open_)) & 1
+        words_off = np.round(np.abs(choices @ size - size @ chance), 6)
+        best = np.lexsort((np.abs(choices.sum(axis=1) - chance.sum()), words_off))[0]
+        for k, x in zip(open_, choices[best].tolist(), strict=True):
             out[k] = float(x)
+        # A document may outweigh the others left; then some that were settled give way.
+        sizes_, free = np.array(sizes), np.array([0.0 < chance < 1.0 for chance in chances])
+        taken, missing = np.array(out), float(size @ chance - size @ choices[best])
+        while True:
+            left = np.where(free, np.abs(missing - np.where(taken > 0, -sizes_, sizes_)), np.inf)
+            i = int(np.argmin(left))
+            if left[i] > abs(missing) - 0.5:
+                return taken.tolist()
+            missing -= sizes_[i] if taken[i] == 0 else -sizes_[i]
+            taken[i] = 1 - taken[i]
     return out
 
 
@@ -121,11 +138,21 @@ def mix_sources(docs: DataFrame, *, total_share: float = 1.5, max_copies: int =
             .join(targets, F.col("own_source").eqNullSafe(F.col("source"))).drop("own_source")
             .withColumn("whole", F.when(near_whole, F.round(expected)).otherwise(F.floor(expected)).cast("long"))
             .withColumn("chance", F.when(near_whole | (F.col("size") == 0), F.lit(0.0)).otherwise(expected - F.floor(expected)))
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("source_docs") / group_docs))))
-    first = _settle_groups(rows, ["source", "part"], seed, last=False).checkpoint()
+            .withColumn("part", F.lit(0).cast("bigint")))
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-    rest = _settle_groups(first.where(undecided), ["source"], seed + 1, last=True)
-    return first.where(~undecided).unionByName(rest).select(
+    open_, settled, level = rows, [], 0
+    while True:
+        # Each level leaves LANDING_DOCS of group_docs documents, so a few are enough for any source.
+        sizes_left = open_.where(undecided).groupBy("source").agg(F.ceil(F.count("*") / group_docs).alias("parts")).checkpoint()
+        last = sizes_left.where("parts > 1").isEmpty()
+        grouped = (open_.where(undecided).join(F.broadcast(sizes_left.withColumnRenamed("source", "own_source")), F.col("source").eqNullSafe(F.col("own_source")))
+                   .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(level)), "parts")).select(rows.columns))
+        settled.append(open_.where(~undecided))
+        open_ = _settle_groups(grouped, ["source", "part"], seed + level, last).checkpoint()
+        level += 1
+        if last:
+            break
+    return reduce(DataFrame.unionByName, settled, open_).select(
         "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.col("whole") + F.col("chance").cast("long")).otherwise(0).cast("long").alias("copies"))
 

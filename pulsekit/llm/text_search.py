@@ -121,15 +121,14 @@ def corpus_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
 
 def query_words(queries: DataFrame, frequencies: DataFrame, texts: int) -> DataFrame:
     """``query_id, word, idf``: the distinct words of every query text with their inverse
-    document frequency.  Words that no other text has are left out, since they find
-    nothing."""
+    document frequency.  Words that no document has find nothing and are left out."""
     def split(batches):
         for block in blocks(batches):
             rows, words, _, _ = word_frequencies(block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(rows)), pa.array(words)], ["query_id", "word"])
     idf = F.log(1 + (texts - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     return (queries.select("doc_id", "text").mapInArrow(split, "query_id bigint, word bigint").distinct()
-            .join(frequencies.where("documents > 1"), "word").select("query_id", "word", idf.alias("idf")))
+            .join(frequencies, "word").select("query_id", "word", idf.alias("idf")))
 
 
 def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, queries_each: int = 20_000,

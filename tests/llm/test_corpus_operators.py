@@ -150,6 +150,21 @@ def test_mix_reaches_targets(spark, none):
     assert source_mixing.mix_report(none).count() == 0
 
 
+def test_mix_comes_close_with_few_and_very_long_documents(spark):
+    draw = random.Random(9)
+    # Groups of 100 documents take two levels.
+    for group_docs, longest in ((2_000, 50_000), (100, 1_000)):
+        lengths = {"a": [9000, 4000, 3000, *(draw.randint(1, 900) for _ in range(20))],
+                   "b": [longest, *(draw.randint(10, 90) for _ in range(700))], "c": [draw.randint(100, 2000) for _ in range(14)]}
+        rows = [(i, "w " * n, source) for i, (source, n) in enumerate((s, n) for s, every in lengths.items() for n in every)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+        mixed = source_mixing.mix_sources(docs, group_docs=group_docs).collect()
+        assert len(mixed) == len(rows) and all(0 <= r["copies"] <= 2 for r in mixed)
+        for source in lengths:
+            own = [r for r in mixed if r["source"] == source]
+            assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 0.01 * own[0]["target"]
+
+
 def test_only_maximal_conversations_stay(spark):
     rows = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b"),
             (3, 1, "assistant", "b"), (4, 0, None, None), (5, 0, "user", "<|user|>"), (None, None, "user", "z")]
@@ -214,6 +229,12 @@ def test_search_finds_nothing_in_nothing(none, docs):
     assert all(r["doc_id"] != r["query_id"] for r in text_search.related_documents(docs).collect())
 
 
+def test_search_finds_words_of_a_single_document(spark):
+    docs = spark.createDataFrame([(1, "one zebra"), (2, "two lions"), (3, "three lions")], "doc_id bigint, text string")
+    asked = spark.createDataFrame([(10, "zebra"), (2, "two lions")], "doc_id bigint, text string")
+    assert {(r["query_id"], r["doc_id"]) for r in text_search.search_texts(docs, asked).collect()} == {(10, 1), (2, 3)}
+
+
 def test_search_scores_every_word_of_long_texts(spark):
     draw = random.Random(4)
     vocabulary = [a + b for a in "bcdfghklmn" for b in ("ada", "ebo", "ilu", "oma", "uri", "yse")]
