@@ -1,30 +1,46 @@
-"""Exact top-k text search by BM25 over all words of a query text.
+"""Exact top-k text search by BM25 with block-max WAND, over all words of a query text.
 
 Document counts and lengths are counted over the whole corpus first, so scores don't
-depend on where a document lies.  Each task then holds the asked words of a shard of
-its documents.  A query text may have hundreds of words, and most documents share some
-of them, so whole blocks of queries are scored at once: frequent words by a matrix
-product, rare ones by their postings.  These sums are rounded; every document that could
-reach the top k within the rounding error is then scored exactly.  The tasks' results
-are merged into the exact answer.  Queries run in blocks of bounded size, each against
-all documents.
+depend on where a document lies.  Each task then indexes its documents, one shard after
+the other: postings, and the highest weight of each frequent word in every block of
+documents.  The sum of a query's highest weights bounds the score of each document of a
+block; documents whose bound doesn't reach the query's k-th best score are skipped, and
+the others are scored exactly.
+
+Query texts may have hundreds of words, so the usual walk along posting lists, one
+document at a time, would stop at almost every document.  Instead the bounds of many
+queries are added up at once as a matrix product, blocks are short and hold documents of
+similar length, and for rare words each document is a block of its own.
+
+The queries' words lie in the shared work folder, in blocks of bounded size that tasks
+read one at a time, so documents are read once and no query passes through the driver.
+The tasks' results are merged into the exact answer.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.config import ensure_checkpoint_dir
+from pulsekit.config import checkpoint_root, ensure_checkpoint_dir
+from pulsekit.llm.web_archive import locate
 from pulsekit.llm.words import ALNUM, blocks, split_words
 from pulsekit.runtime import ship_package
 
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 2_000_000
-FREQUENT = 0.05            # share of a shard's documents from which a word is in the matrix
-SCORES_AT_ONCE = 4_000_000
+BLOCK_DOCUMENTS = 4
+FREQUENT = 0.05            # share of a shard's documents from which a word has blocks of several documents
+BOUNDS_AT_ONCE = 4_000_000
+FIRST_READ = 64            # documents that a query reads to learn what the others must reach
+FILES_EACH = 8             # files of a block of queries
 
 
 def word_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,59 +60,129 @@ def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def _sums(groups: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the values of each of ``n`` groups; ``bincount`` counts in integers if there are none."""
+    return np.bincount(groups, values, n).astype(np.float64, copy=False)
+
+
+@dataclass
 class Queries:
-    """A block of queries as lists of word numbers, with the best documents so far."""
+    """A block of queries: each one's id and its words' hashes with their inverse
+    document frequencies."""
+
+    ids: np.ndarray
+    first: np.ndarray     # index of each query's first word, then the number of words
+    words: np.ndarray
+    idf: np.ndarray
+
+    @classmethod
+    def read(cls, path: str) -> Queries | None:
+        """The queries of a folder; none if it doesn't exist."""
+        storage, path = locate(path)
+        if storage.get_file_info(path).type == pafs.FileType.NotFound:
+            return None
+        table = pq.read_table(path, filesystem=storage, partitioning=None)
+        query, word, idf = (table[name].to_numpy() for name in ("query_id", "word", "idf"))
+        order = np.lexsort((word, query))
+        ids, first = np.unique(query[order], return_index=True)
+        return cls(ids, np.append(first, len(order)), word[order], idf[order])
+
 
-    def __init__(self, ids: np.ndarray, first: np.ndarray, words: np.ndarray, n_words: int, k: int):
-        self.ids, self.first, self.words, self.n_words, self.k = ids, first, words, n_words, k
-        self.best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)
+class Shard:
+    """An index of some documents: their words, and the highest weight of each word in
+    every block of documents.  For rare words each document is a block."""
 
-    def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, scores: np.ndarray) -> None:
-        """Search a shard: ``ids`` of its documents, and row, word and score of each
-        posting, sorted by row."""
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray):
+        """``ids`` of the documents; row, word hash and weight of each posting, sorted by
+        row and word."""
         n = len(ids)
-        row_first = np.searchsorted(rows, np.arange(n + 1))
-        by = np.argsort(words, kind="stable")
-        docs, rough = rows[by], scores[by].astype(np.float32)
-        word_first = np.searchsorted(words[by], np.arange(self.n_words + 1))
-        found_in = np.diff(word_first)
-        frequent = np.flatnonzero(found_in > FREQUENT * n)
-        column = np.full(self.n_words, -1)
-        column[frequent] = np.arange(len(frequent))
-        matrix = np.zeros((len(frequent), n), np.float32)
-        some = _ranges(word_first[frequent], found_in[frequent])
-        matrix[np.repeat(np.arange(len(frequent)), found_in[frequent]), docs[some]] = rough[some]
-        by_id = np.argsort(ids, kind="stable")
-        own = np.searchsorted(ids[by_id], self.ids), np.searchsorted(ids[by_id], self.ids, side="right")
-        asked = np.zeros(self.n_words, bool)
-        step = max(1, SCORES_AT_ONCE // n)
-        for start in range(0, len(self.ids), step):
-            lists = [self.words[self.first[q]:self.first[q + 1]] for q in range(start, min(start + step, len(self.ids)))]
-            wanted = np.zeros((len(lists), len(frequent)), np.float32)
-            for i, query in enumerate(lists):
-                at = column[query]
-                wanted[i, at[at >= 0]] = 1
-            for q, (query, total) in enumerate(zip(lists, wanted @ matrix, strict=True), start):
-                rare = query[column[query] < 0]
-                some = _ranges(word_first[rare], found_in[rare])
-                total += np.bincount(docs[some], rough[some], n)
-                total[by_id[own[0][q]:own[1][q]]] = 0
+        sizes = np.bincount(rows, minlength=n)
+        by_length = np.argsort(sizes, kind="stable")
+        order = _ranges((np.cumsum(sizes) - sizes)[by_length], sizes[by_length])
+        self.ids, sizes, words, self.weights = ids[by_length], sizes[by_length], words[order], weights[order]
+        self.first = np.append(0, np.cumsum(sizes))
+
+        order = np.argsort(words, kind="stable")
+        new = np.diff(words[order], prepend=words[order[0]] - 1) != 0
+        self.vocabulary = words[order][new]
+        word = np.cumsum(new) - 1
+        self.words = np.empty(len(words), np.int32)
+        self.words[order] = word
+        self.docs, self.scores = np.repeat(np.arange(n), sizes)[order], self.weights[order].astype(np.float32)
+        self.list_first = np.flatnonzero(new)
+        self.list_size = np.diff(self.list_first, append=len(words))
+
+        frequent = self.list_size > FREQUENT * n
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        some = frequent[word]
+        self.n_blocks = -(-n // BLOCK_DOCUMENTS)
+        self.frequent = np.zeros((self.n_blocks * BLOCK_DOCUMENTS, frequent.sum()), np.float32)
+        self.frequent[self.docs[some], self.column[word[some]]] = self.scores[some]
+        self.highest = self.frequent.reshape(self.n_blocks, BLOCK_DOCUMENTS, frequent.sum()).max(1)
+
+    def search(self, queries: Queries, least: np.ndarray, k: int) -> pa.RecordBatch:
+        """The best ``k`` documents of each query that score at least ``least``, which
+        rises to the query's k-th best score."""
+        at = np.searchsorted(self.vocabulary, queries.words)
+        at[at == len(self.vocabulary)] = 0
+        known = self.vocabulary[at] == queries.words
+        first = np.append(0, np.cumsum(known))[queries.first]
+        words, idf = at[known], queries.idf[known]
+        by_id = np.argsort(self.ids, kind="stable")
+        same = [np.searchsorted(self.ids[by_id], queries.ids, side) for side in ("left", "right")]
+        asked = np.zeros(len(self.vocabulary))
+        found = []
+        step = max(1, BOUNDS_AT_ONCE // self.n_blocks)
+        for start in range(0, len(queries.ids), step):
+            stop = min(start + step, len(queries.ids))
+            column = self.column[words[first[start]:first[stop]]]
+            query = np.repeat(np.arange(stop - start), np.diff(first[start:stop + 1]))
+            wanted = np.zeros((stop - start, self.frequent.shape[1]), np.float32)
+            wanted[query[column >= 0], column[column >= 0]] = idf[first[start]:first[stop]][column >= 0]
+            for q, bounds in enumerate(wanted @ self.highest.T, start):
+                own = slice(first[q], first[q + 1])
+                rare = self._rare_scores(words[own], idf[own])
+                rare[by_id[same[0][q]:same[1][q]]] = -np.inf      # a query doesn't find itself
                 # Rounding may change a sum of so many terms by this share at most.
-                margin = 1 - (len(query) + 2) * 2.0 ** -22
-                best, names = self.best[q]
-                hits = np.flatnonzero(total > (best[-1] * margin if len(best) == self.k else 0))
-                if len(hits) > self.k:
-                    hits = hits[total[hits] >= np.partition(total[hits], -self.k)[-self.k] * margin]
-                if not len(hits):
-                    continue
-                asked[query] = True
-                sizes = row_first[hits + 1] - row_first[hits]
-                some = _ranges(row_first[hits], sizes)
-                exact = np.bincount(np.repeat(np.arange(len(hits)), sizes), scores[some] * asked[words[some]], len(hits))
-                asked[query] = False
-                best, names = np.append(best, exact), np.append(names, ids[hits])
-                order = np.lexsort((names, -best))[:self.k]
-                self.best[q] = best[order], names[order]
+                error = (own.stop - own.start + 4) * 2.0 ** -22
+                docs = self._candidates(bounds, rare, wanted[q - start], least[q], k, error)
+                asked[words[own]] = idf[own]
+                scores = self._exact_scores(docs, asked)
+                asked[words[own]] = 0
+                order = np.lexsort((self.ids[docs], -scores))[:k]
+                order = order[scores[order] >= least[q]]
+                if len(order) == k:
+                    least[q] = scores[order[-1]]
+                found.append((np.full(len(order), queries.ids[q]), self.ids[docs[order]], scores[order]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                          ["query_id", "doc_id", "score"])
+
+    def _rare_scores(self, words: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """What rare words add to the score of each document."""
+        rare = self.column[words] < 0
+        sizes = self.list_size[words[rare]]
+        some = _ranges(self.list_first[words[rare]], sizes)
+        return _sums(self.docs[some], self.scores[some] * np.repeat(idf[rare], sizes), len(self.ids))
+
+    def _candidates(self, block_bounds: np.ndarray, rare: np.ndarray, wanted: np.ndarray, least: float, k: int,
+                    error: float) -> np.ndarray:
+        """All documents that can be among the best ``k`` and score ``least``.  Only
+        documents whose block has a sufficient bound are read."""
+        bounds = np.repeat(block_bounds, BLOCK_DOCUMENTS)[:len(rare)] + rare
+        for count in (FIRST_READ, len(rare)):
+            # The first documents show what the others must reach.
+            ahead = np.argpartition(-bounds, count)[:count] if count < len(rare) else np.arange(len(rare))
+            ahead = ahead[(bounds[ahead] > 0) & (bounds[ahead] * (1 + error) >= least)]
+            scores = self.frequent[ahead] @ wanted + rare[ahead]
+            if len(ahead) >= k:
+                least = max(least, np.partition(scores, -k)[-k] * (1 - error))
+        return ahead[(scores > 0) & (scores * (1 + error) >= least)]
+
+    def _exact_scores(self, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Scores in double precision, with the weights of the query's words."""
+        sizes = self.first[docs + 1] - self.first[docs]
+        some = _ranges(self.first[docs], sizes)
+        return _sums(np.repeat(np.arange(len(docs)), sizes), self.weights[some] * asked[self.words[some]], len(docs))
 
 
 def corpus_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
@@ -132,15 +218,17 @@ def query_words(queries: DataFrame, frequencies: DataFrame, texts: int) -> DataF
 
 
 def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, queries_each: int = 20_000,
-                 words_each: int = 2_000_000) -> DataFrame:
+                 words_each: int = 2_000_000, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` documents with the highest BM25
     score for each query text, ties to the smaller id.
 
     Both tables hold ``doc_id`` and ``text``.  A query asks for every distinct word of
     its text and doesn't find its own id.  Texts that share no word with a query aren't
     found; null and empty texts find nothing.  Rows without an id take no part.
-    Repeated rows are found each.  Queries run in blocks of about ``queries_each``
-    texts or ``words_each`` words, whichever is less."""
+    Repeated rows are found each.  A task holds a shard of about ``shard_postings``
+    postings and a block of about ``queries_each`` queries or ``words_each`` words,
+    whichever is less.  The blocks stay in the shared work folder, since the result
+    reads them whenever it is computed."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs, queries = docs.where("doc_id IS NOT NULL"), queries.where("doc_id IS NOT NULL")
@@ -148,49 +236,41 @@ def search_texts(docs: DataFrame, queries: DataFrame, *, k: int = 10, queries_ea
     asked = query_words(queries, frequencies, texts).checkpoint()
     size = asked.agg(F.countDistinct("query_id").alias("queries"), F.count("*").alias("words")).first()
     n_blocks = max(1, -(-size["queries"] // queries_each), -(-size["words"] // words_each))
-    result = None
-    for number in range(n_blocks):
-        block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number).toArrow()
-        found = (docs.select("doc_id", "text")
-                 .mapInArrow(_shard_search(block, average, k), "query_id bigint, doc_id bigint, score double"))
-        result = found if result is None else result.unionByName(found)
+    folder = f"{checkpoint_root(spark)}/text-search/{uuid.uuid4().hex}"
+    (asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+     .repartition("block", F.pmod(F.hash("query_id"), F.lit(FILES_EACH))).write.partitionBy("block").parquet(folder))
+    found = docs.select("doc_id", "text").mapInArrow(
+        _shard_search([f"{folder}/block={number}" for number in range(n_blocks)], average, k, shard_postings),
+        "query_id bigint, doc_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "doc_id", "score"))
 
 
-def _shard_search(asked: pa.Table, average: float, k: int):
-    """A task that searches its documents for a block of queries."""
-    word_of, first, number = np.unique(asked["word"].to_numpy(), return_index=True, return_inverse=True)
-    idf = asked["idf"].to_numpy()[first]
-    query_ids, query_of = np.unique(asked["query_id"].to_numpy(), return_inverse=True)
-    order = np.lexsort((number, query_of))
-    query_list = number[order].astype(np.int32)
-    query_first = np.searchsorted(query_of[order], np.arange(len(query_ids) + 1))
+def _shards(batches, average: float, shard_postings: int):
+    """Indexes of the documents of a task, one after the other."""
+    held, texts, n = [], 0, 0
+    for block in blocks(batches):
+        rows, words, counts, lengths = word_frequencies(block.column("text"))
+        weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / average))
+        held.append((block.column("doc_id").to_numpy(), rows + texts, words, weights))
+        texts, n = texts + block.num_rows, n + len(rows)
+        if n > shard_postings:
+            yield Shard(*map(np.concatenate, zip(*held, strict=True)))
+            held, texts, n = [], 0, 0
+    if n:
+        yield Shard(*map(np.concatenate, zip(*held, strict=True)))
+
 
+def _shard_search(paths: list[str], average: float, k: int, shard_postings: int):
+    """A task that searches its documents for all blocks of queries."""
     def search(batches):
-        queries = Queries(query_ids, query_first, query_list, len(word_of), k)
-        held, texts, n = [], 0, 0
-        for block in blocks(batches) if len(word_of) else ():
-            rows, words, counts, lengths = word_frequencies(block.column("text"))
-            at = np.searchsorted(word_of, words)
-            at[at == len(word_of)] = 0
-            hit = word_of[at] == words
-            rows, at, counts = rows[hit], at[hit], counts[hit]
-            scores = idf[at] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / average))
-            held.append((block.column("doc_id").to_numpy(), rows + texts, at, scores))
-            texts, n = texts + block.num_rows, n + len(rows)
-            if n > SHARD_POSTINGS:
-                queries.search(*map(np.concatenate, zip(*held, strict=True)))
-                held, texts, n = [], 0, 0
-        if n:
-            queries.search(*map(np.concatenate, zip(*held, strict=True)))
-        found = [len(best) for best, _ in queries.best]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(query_ids, found), pa.int64()),
-             pa.array(np.concatenate([np.zeros(0, np.int64), *(names for _, names in queries.best)]), pa.int64()),
-             pa.array(np.concatenate([np.zeros(0), *(best for best, _ in queries.best)]), pa.float64())],
-            ["query_id", "doc_id", "score"])
+        least: dict[str, np.ndarray] = {}     # a score that k documents of this task reach, for each query
+        for shard in _shards(batches, average, shard_postings):
+            for path in paths:
+                queries = Queries.read(path)
+                if queries:
+                    yield shard.search(queries, least.setdefault(path, np.zeros(len(queries.ids))), k)
     return search
 
 

@@ -43,12 +43,13 @@ class DamagedArchive(Exception):
     """The archive ends within a record or isn't one."""
 
 
-def _locate(path: str) -> tuple[pafs.FileSystem, str]:
+def locate(path: str) -> tuple[pafs.FileSystem, str]:
+    """The storage that holds a path, and the path there."""
     return pafs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
 
 
 def _create(path: str):
-    storage, inner = _locate(path)
+    storage, inner = locate(path)
     storage.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     return storage.open_output_stream(inner, compression=None)
 
@@ -211,7 +212,7 @@ def normalise_archives(paths: DataFrame, folder: str, level: int = 6) -> DataFra
                 index = archive.removesuffix(".warc.gz") + ".jsonl"
                 with _create(archive) as out, _create(index) as listing:
                     try:
-                        storage, inner = _locate(path)
+                        storage, inner = locate(path)
                         with storage.open_input_stream(inner, compression=None) as source:
                             for entry in split_archive(source, out, level):
                                 listing.write(json.dumps({"archive": archive} | entry).encode() + b"\n")
@@ -243,7 +244,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     def read(batches):
         for batch in batches:
             for part in batch.to_pylist():
-                storage, inner = _locate(part["archive"])
+                storage, inner = locate(part["archive"])
                 with storage.open_input_file(inner) as archive:
                     archive.seek(part["start"])
                     stream = _inflated(io.BytesIO(archive.read(part["end"] - part["start"])))

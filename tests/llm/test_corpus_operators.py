@@ -252,6 +252,33 @@ def test_search_scores_every_word_of_long_texts(spark):
         assert [(-round(r["score"], 9), r["doc_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_search_is_exact_over_many_shards_and_blocks_of_queries(spark):
+    """Texts of two vocabularies, so that whole blocks of documents are skipped."""
+    draw = random.Random(6)
+    vocabularies = [[f"{kind}{i}" for i in range(400)] for kind in "xy"]
+    texts = [" ".join(draw.choices(vocabularies[i % 2], range(400, 0, -1), k=draw.randint(1, 60))) for i in range(900)]
+    texts[11] = texts[500] = texts[700]
+    docs = spark.createDataFrame([*enumerate(texts), (11, texts[11]), (900, None), (901, ""), (None, texts[3])], "doc_id bigint, text string")
+    asked = docs.where("doc_id % 50 = 0 OR doc_id = 11")
+    whole = sorted(map(tuple, text_search.search_texts(docs, asked, k=1000).collect()))
+    assert {d for q, _, d, _ in whole if q == 11} >= {500, 700} and all(q != d for q, _, d, _ in whole)
+    best = [row for row in whole if row[1] <= 5]
+    for limits in ({}, {"queries_each": 4, "shard_postings": 500}, {"words_each": 60, "shard_postings": 3000}):
+        assert sorted(map(tuple, text_search.search_texts(docs, asked, k=5, **limits).collect())) == best
+
+
+def test_search_skips_documents_that_cannot_win():
+    n = 400
+    rows, words = np.repeat(np.arange(n), 3), np.tile([1, 2, 3], n) + np.repeat(np.arange(n) % 4, 3) * 10
+    shard = text_search.Shard(np.arange(n), rows, words, 1 + rows / n)
+    read = []
+    exact = shard._exact_scores
+    shard._exact_scores = lambda docs, asked: read.append(len(docs)) or exact(docs, asked)
+    queries = text_search.Queries(np.array([-1]), np.array([0, 2]), np.array([1, 3]), np.array([1.0, 2.0]))
+    assert shard.search(queries, np.zeros(1), 3)["doc_id"].to_pylist() == [396, 392, 388]
+    assert read == [3]
+
+
 def test_held_out_language_and_toxicity(spark, medium):
     from pulsekit.sources.tables import read_table
     table = read_table(spark, medium, "documents")
