@@ -40,6 +40,7 @@ BLOCK_DOCUMENTS = 4
 FREQUENT = 0.05            # share of a shard's documents from which a word has blocks of several documents
 BOUNDS_AT_ONCE = 4_000_000
 FIRST_READ = 64            # documents that a query reads to learn what the others must reach
+HELD_RESULTS = 4_000_000   # results that a task merges before it passes them on
 FILES_EACH = 8             # files of a block of queries
 
 
@@ -266,14 +267,31 @@ def _shard_search(paths: list[str], average: float, k: int, shard_postings: int)
     """A task that searches its documents for all blocks of queries."""
     def search(batches):
         least: dict[str, np.ndarray] = {}     # a score that k documents of this task reach, for each query
+        best: dict[str, pa.RecordBatch] = {}
         for shard in _shards(batches, average, shard_postings):
             for path in paths:
                 queries = Queries.read(path)
                 if queries:
-                    yield shard.search(queries, least.setdefault(path, np.zeros(len(queries.ids))), k)
+                    reached = least.setdefault(path, np.zeros(len(queries.ids)))
+                    found = shard.search(queries, reached, k)
+                    best[path] = _best_of_each(pa.concat_batches([best[path], found]), queries.ids, reached, k) if path in best else found
+                if sum(found.num_rows for found in best.values()) > HELD_RESULTS:
+                    yield from best.values()
+                    best = {}
+        yield from best.values()
     return search
 
 
+def _best_of_each(found: pa.RecordBatch, query_ids: np.ndarray, least: np.ndarray, k: int) -> pa.RecordBatch:
+    """The best ``k`` documents of each query; ``least`` rises to the score of the last one."""
+    query, doc, score = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((doc, -score, query))
+    query = query[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    least[np.searchsorted(query_ids, query[place == k - 1])] = score[order[place == k - 1]]
+    return found.take(pa.array(order[place < k]))
+
+
 def related_documents(docs: DataFrame) -> DataFrame:
     """For every hundredth document the ten others that match its words best."""
     return search_texts(docs, docs.where(F.col("doc_id") % 100 == 0))
