@@ -303,7 +303,8 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     member = (shared.select("signature", "node").join(components, "node", "left").join(size, "node")
               .withColumn("component", F.coalesce("component", "node")))
     apart = member.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    member = member.join(apart, "signature", "left_semi").checkpoint()
+    # The join puts its key first, and the columns are renamed by position below.
+    member = member.join(apart, "signature", "left_semi").select("node", "signature", "component", "size").checkpoint()
     other = member.toDF("b", "signature", "component_b", "size_b")
     pairs = (member.toDF("a", "signature", "component_a", "size_a").join(other, "signature")
              .where((F.col("component_a") < F.col("component_b")) & fits)

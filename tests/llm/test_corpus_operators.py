@@ -112,6 +112,14 @@ def test_shared_notices_add_few_candidates(spark):
     assert candidate_pairs(1000, 80, 5) <= 1000 and candidate_pairs(1000, 85, 4) <= 1000
 
 
+def test_longer_copies_link_through_the_text_that_they_extend(spark):
+    """Each group's copies are similar to its first text, but not to each other."""
+    first = {i: " ".join(f"word{i}x{k}" for k in range(9)) for i in range(0, 60, 6)}
+    rows = [(i + k, f"{text} end{k}" if k else text) for i, text in first.items() for k in range(6)]
+    got = jaccard_join.similarity_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 6 for i, _ in rows}
+
+
 def test_low_similarities_link_sets_of_very_different_sizes(spark):
     words = [f"word{i}" for i in range(400)]
     rows = [(1, " ".join(words[:100])), (2, " ".join(words[:230])), (3, " ".join(words[150:400])), (4, "a b c d e f g"), (5, "a b c d e f g h i j k l")]
