@@ -34,6 +34,7 @@ SPARE_SEGMENTS = 2.5   # segments, by those that are indexed
 COUNTED = 4_000_000    # signatures that a task counts at once
 FREQUENT = 8           # sets from which on a task reports a signature
 MOST_FREQUENT = 1_000_000   # signatures whose frequency is known when segments are chosen
+GROUP_SETS = 10_000    # sets of a large group that a task compares with the whole group
 SHINGLE_CODES = mix(np.arange(1, 65, dtype=np.uint64)) | U64(1)
 
 
@@ -276,14 +277,13 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     candidates = shared.select("node").distinct()
     known = (classes.join(candidates, "node", "left_semi").groupBy("node", F.col("n_shingles").alias("size"), "bitmap")
              .agg(F.min("doc_id").alias("doc_id")).checkpoint())
-    size = known.select("node", "size")
+    apart_bits = sum((F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(16)), F.lit(0))
+    likely_similar = (100 + percent) * apart_bits <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` whose sets are similar enough."""
-        apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
         likely = (pairs.join(known.toDF("a", "size_a", "bitmap_a", "id_a"), "a").join(known.toDF("b", "size_b", "bitmap_b", "id_b"), "b")
-                  .where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-                  .select("a", "b", "id_a", "id_b").checkpoint())
+                  .where(likely_similar).select("a", "b", "id_a", "id_b").checkpoint())
         ends = likely.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("id_a").alias("doc_id")),
                                                F.struct(F.col("b").alias("node"), F.col("id_b").alias("doc_id")))).alias("end")).select("end.*").distinct()
         # No join finds texts without an id, so all of these are read.
@@ -300,14 +300,17 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     links = linked(shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     components = connected_components(links).checkpoint()
 
-    member = (shared.select("signature", "node").join(components, "node", "left").join(size, "node")
-              .withColumn("component", F.coalesce("component", "node")))
-    apart = member.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    # The join puts its key first, and the columns are renamed by position below.
-    member = member.join(apart, "signature", "left_semi").select("node", "signature", "component", "size").checkpoint()
-    other = member.toDF("b", "signature", "component_b", "size_b")
-    pairs = (member.toDF("a", "signature", "component_a", "size_a").join(other, "signature")
-             .where((F.col("component_a") < F.col("component_b")) & fits)
+    member = shared.select("signature", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (member.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+             .where("x <> y").select("signature", F.ceil(F.col("n") / GROUP_SETS).alias("parts")))
+    member = (member.join(apart, "signature").join(known, "node")
+              .select("signature", "parts", "node", "component", "size", "bitmap").checkpoint())
+    # The join itself drops unlikely pairs, and deals the sets of a large group out to several tasks.
+    one = member.withColumn("parts", F.pmod(F.xxhash64("node"), "parts"))
+    other = member.withColumn("parts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    pairs = (one.toDF("signature", "part", "a", "component_a", "size_a", "bitmap_a")
+             .join(other.toDF("signature", "part", "b", "component_b", "size_b", "bitmap_b"), ["signature", "part"])
+             .where((F.col("component_a") < F.col("component_b")) & fits & likely_similar)
              .select("a", "b").distinct())
     more = linked(pairs)
     if not more.isEmpty():
