@@ -11,6 +11,7 @@ from pulsekit.sources.tables import RECORD_SCHEMA
 
 # Timestamps keep their microseconds and zone offset in text form.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+FILE_RECORDS = 100_000
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,10 +23,11 @@ CSV_OPTIONS = {
 
 
 def write_records_csv(df: DataFrame, path: str, single_file: bool = False,
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", file_records: int = FILE_RECORDS) -> None:
     """Export recordings as headered CSV: quoted text, empty fields for null,
-    ``NaN`` for NaN, microsecond timestamps.  ``single_file`` coalesces to one
-    part file, which only suits small exports.  An existing ``path`` is an
+    ``NaN`` for NaN, microsecond timestamps.  One task reads each file, so no file has
+    more than ``file_records`` rows.  ``single_file`` coalesces to one part file
+    instead, which only suits small exports.  An existing ``path`` is an
     error unless ``mode`` says otherwise."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).options(**CSV_OPTIONS)
@@ -33,6 +35,7 @@ def write_records_csv(df: DataFrame, path: str, single_file: bool = False,
      # distinguishable from null.
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", '""')
+     .option("maxRecordsPerFile", 0 if single_file else file_records)
      .csv(path))
 
 

@@ -28,6 +28,14 @@ def test_csv_binds_columns_by_header_name(spark, small, scratch):
     assert _same(back, records)
 
 
+def test_large_csv_exports_come_in_several_files(spark, small, scratch):
+    records = read_table(spark, small, RECORDS).limit(10).coalesce(1)
+    write_records_csv(records, scratch + "/csv", file_records=4)
+    back = read_records_csv(spark, scratch + "/csv")
+    assert len(back.inputFiles()) == 3
+    assert _same(back, records)
+
+
 def test_missing_csv_fails_the_job(spark, scratch):
     with pytest.raises(Exception):
         read_records_csv(spark, scratch + "/nothing-here").count()
