@@ -29,6 +29,8 @@ from pulsekit.runtime import ship_package
 
 # A 15 x 12 inch figure at 100 dots per inch.
 WIDTH, HEIGHT = 1500, 1200
+# Traces and images of this many records are in a task's memory at a time.
+DRAWN_AT_ONCE = 16
 RENDERED_SCHEMA = "record string, png binary, width int, height int"
 STATUS_SCHEMA = "record string, status string, error string"
 
@@ -68,12 +70,16 @@ def traces_by_row(column: pa.Array) -> list:
     null row.  Works on offsets and flat buffers, without per-sample Python."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    # Only the part that these rows use is converted.
     offsets = column.offsets.to_numpy()
-    structs = column.values
+    structs = column.values.slice(offsets[0], offsets[-1] - offsets[0])
+    offsets = offsets - offsets[0]
     names = structs.field("name").to_pylist()
     ys = structs.field("y")
     y_offsets = ys.offsets.to_numpy()
-    y_values = ys.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    y_values = (ys.values.slice(y_offsets[0], y_offsets[-1] - y_offsets[0])
+                .to_numpy(zero_copy_only=False).astype(np.float64, copy=False))
+    y_offsets = y_offsets - y_offsets[0]
     valid = column.is_valid().to_numpy(zero_copy_only=False)
     out = []
     for r in range(len(column)):
@@ -87,8 +93,15 @@ def traces_by_row(column: pa.Array) -> list:
     return out
 
 
-def _render_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``DRAWN_AT_ONCE``."""
     for batch in batches:
+        for start in range(0, batch.num_rows, DRAWN_AT_ONCE):
+            yield batch.slice(start, DRAWN_AT_ONCE)
+
+
+def _render_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _few_records(batches):
         records = batch.column("record").to_pylist()
         titles = batch.column("title").to_pylist()
         traces = traces_by_row(batch.column("traces"))
@@ -144,7 +157,7 @@ def _relative(record: str, archive_root: str | None) -> str:
 
 def _convert_partition(out_root: str | None, archive_root: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_records(batches):
             records, statuses, errors = [], [], []
             traces = traces_by_row(batch.column("traces"))
             titles = batch.column("title").to_pylist()

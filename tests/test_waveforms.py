@@ -1,8 +1,10 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pulsekit.operators import archive, waveforms as wf
+from pulsekit.operators import images
 from pulsekit.operators.images import convert_with_ledger, render_images
 from pulsekit.operators.png import TRACE, decode_png
 
@@ -112,3 +114,14 @@ def test_images_lie_beside_their_headers_by_default(spark, scratch, monkeypatch)
 def test_pending_records_skip_only_nonempty_images(spark):
     pending = {r.record for r in archive.pending_records(frame(spark)).collect()}
     assert ROOT + "c/done" not in pending and ROOT + "c/empty" in pending
+
+
+def test_drawing_takes_few_records_of_a_large_batch_at_a_time():
+    traces = [[{"name": f"L{i}", "y": [i / 50, None, 1.0]}] for i in range(40)]
+    kind = pa.list_(pa.struct([("name", pa.string()), ("y", pa.list_(pa.float64()))]))
+    batch = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(40)]), pa.array([f"T{i}" for i in range(40)]), pa.array(traces, kind)],
+                                       ["record", "title", "traces"])
+    drawn = list(images._render_partition([batch]))
+    assert max(b.num_rows for b in drawn) <= images.DRAWN_AT_ONCE
+    assert [x for b in drawn for x in b["record"].to_pylist()] == batch["record"].to_pylist()
+    assert drawn[-1]["png"][-1].as_py() == images.render_figure("T39", [("L39", [39 / 50, float("nan"), 1.0])])
