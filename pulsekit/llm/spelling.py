@@ -13,9 +13,6 @@ searched together, row by row, with NumPy.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,39 +20,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.config import ensure_checkpoint_dir
-from pulsekit.llm.words import LOWER
+from pulsekit.llm.words import LOWER, blocks, string_buffers
 from pulsekit.runtime import ship_package
 
-RUN = r"[A-Za-zÀ-ÿ]"
-TASK_WORDS = 500_000    # distinct words that a task counts before it passes them on
+WIDE = 0xC3             # first byte of the letters from U+00C0 to U+00FF
+TASK_WORDS = 500_000    # counts that a task holds before it adds them up
 LIST_WORDS = 50_000     # words searched at once in a list
 BLOCK_WORDS = 200_000   # words of lists that a task handles together
 
 
+def latin_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with A-Z in lower case and where each text begins in them, then
+    the first byte and the end of every unbroken run of Latin letters up to U+00FF."""
+    raw, offsets = string_buffers(texts)
+    data = LOWER[raw]
+    # All letters from U+00C0 to U+00FF have two bytes, of which the first is WIDE.
+    inside = (data >= 97) & (data <= 122) | (data == WIDE)
+    inside[1:] |= data[:-1] == WIDE
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[edges] = inside[edges]
+    stops[edges - 1] = inside[edges - 1]
+    return data, offsets, np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def run_texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The runs as an Arrow column."""
+    # What stands between two runs is a text of its own, and left out.
+    edges = np.stack([start, end], axis=1).astype(np.int32).ravel()
+    pieces = pa.StringArray.from_buffers(max(0, len(edges) - 1), pa.py_buffer(edges), pa.py_buffer(data))
+    return pieces.take(pa.array(np.arange(0, len(edges), 2)))
+
+
 def count_words(docs: DataFrame, least_length: int = 6) -> DataFrame:
     """``word, n``: how often each word of at least ``least_length`` letters occurs in
     the column ``text``.  Words are unbroken runs of Latin letters up to U+00FF, with A-Z
     in lower case.  Null texts have none."""
     ship_package(docs.sparkSession)
-    words, lower = re.compile(rf"{RUN}{{{least_length},}}"), LOWER.tobytes()
 
     def count(batches):
-        held: Counter[str] = Counter()
-
-        def passed_on():
-            return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for text in batch.column("text").cast(pa.binary()):
-                if text.is_valid:
-                    held.update(words.findall(text.as_py().translate(lower).decode()))
-                if len(held) >= TASK_WORDS:
-                    yield passed_on()
-                    held.clear()
-        yield passed_on()
+        held, rows = [], 0
+        for block in blocks(batches):
+            data, _, start, end = latin_runs(block.column("text"))
+            wide = np.zeros(len(data) + 1, np.int32)
+            np.cumsum(data == WIDE, out=wide[1:])
+            long = end - start - (wide[end] - wide[start]) >= least_length
+            found = run_texts(data, start[long], end[long]).value_counts()
+            held.append(pa.table({"word": found.field(0), "n": found.field(1)}))
+            rows += len(found)
+            if rows >= TASK_WORDS:
+                held = [_added_up(held)]
+                rows = held[0].num_rows
+                if rows >= TASK_WORDS // 2:
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+        if held:
+            yield from _added_up(held).to_batches()
 
     return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
+
+
 def _cell(edits: np.ndarray, codes: np.ndarray, letter: np.ndarray, place: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Edits after matching ``letter`` with the searched word's letter at ``place``."""
     inside = (place >= 0) & (place < size)

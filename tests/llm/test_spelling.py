@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from pulsekit.llm import spelling
-from pulsekit.llm.spelling import count_words, group_spellings, near_words
+from pulsekit.llm.spelling import count_words, group_spellings, latin_runs, near_words, run_texts
 
 
 def one_edit(a, b):
@@ -60,3 +62,18 @@ def test_groups_equal_brute_force(spark):
     assert any(form[form[w]] for w in n if form[w])
     assert got == {w: (form[w], root(w), n[w], len(near[w]), n.get(form[w])) for w in n}
     assert group_spellings(docs.limit(0)).count() == 0 and count_words(docs.where("text IS NULL")).count() == 0
+
+
+def test_runs_end_with_their_text():
+    texts = pa.array(["ABcÀé", "ß中x", None, "", "÷a1b" + "q" * 300])
+    data, offsets, start, end = latin_runs(texts)
+    assert run_texts(data, start, end).to_pylist() == ["abcÀé", "ß", "x", "÷a", "b" + "q" * 300]
+    assert offsets.tolist() == [0, 7, 13, 13, 13, 318]
+    assert run_texts(data, start[:0], end[:0]).to_pylist() == []
+
+
+def test_counts_survive_being_added_up(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_WORDS", 3)
+    monkeypatch.setattr(spelling, "blocks", lambda batches: (b.slice(i, 1) for b in batches for i in range(b.num_rows)))
+    docs = spark.createDataFrame([("Sieben sieben",), ("sieben achtzig neunzig",), ("hundert neunzig",), ("éàéàéà éàéàé",)], "text string").coalesce(1)
+    assert {r["word"]: r["n"] for r in count_words(docs).collect()} == {"sieben": 3, "achtzig": 1, "neunzig": 2, "hundert": 1, "éàéàéà": 1}
