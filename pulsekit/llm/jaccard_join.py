@@ -36,6 +36,8 @@ FREQUENT = 8           # sets from which on a task reports a signature
 MOST_FREQUENT = 1_000_000   # signatures whose frequency is known when segments are chosen
 GROUP_SETS = 10_000    # sets of a large group that a task compares with the whole group
 SHINGLE_CODES = mix(np.arange(1, 65, dtype=np.uint64)) | U64(1)
+LEADER_TURNS = 2       # times that large groups are compared with further leaders
+LED_SETS = 16          # sets with a signature from which on that is worth it
 
 
 class SizeBands:
@@ -235,8 +237,10 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     ``percent`` of their union in common.
 
     First every set is compared with the leader of each signature that it shares.
-    These links already join large groups of near copies; only sets that share a
-    signature and are still apart are then compared with each other."""
+    Where many sets share a signature and some are still apart, they are compared with
+    other leaders, a different one for each signature.  These links join large groups of
+    near copies; only sets that share a signature and are apart even then are compared
+    with each other."""
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -300,9 +304,27 @@ def link_similar_texts(docs: DataFrame, *, percent: int = 85, words_each: int =
     links = linked(shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     components = connected_components(links).checkpoint()
 
-    member = shared.select("signature", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = (member.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-             .where("x <> y").select("signature", F.ceil(F.col("n") / GROUP_SETS).alias("parts")))
+    def still_apart() -> tuple[DataFrame, DataFrame]:
+        """``signature, node, component``, and the signatures whose sets aren't all linked yet."""
+        member = shared.select("signature", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = (member.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+                 .where("x <> y").select("signature", "n"))
+        return member, apart
+
+    for turn in range(LEADER_TURNS):
+        member, apart = still_apart()
+        large = member.join(apart.where(F.col("n") > LED_SETS), "signature").checkpoint()
+        leaders = (large.groupBy("signature").agg(F.min(F.struct(F.xxhash64("signature", "node", F.lit(turn)).alias("place"), "node", "component")).alias("first"))
+                   .select("signature", F.col("first.node").alias("leader"), F.col("first.component").alias("led")))
+        more = linked(large.join(leaders, "signature").where("component <> led")
+                      .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        components = connected_components(links).checkpoint()
+
+    member, apart = still_apart()
+    apart = apart.select("signature", F.ceil(F.col("n") / GROUP_SETS).alias("parts"))
     member = (member.join(apart, "signature").join(known, "node")
               .select("signature", "parts", "node", "component", "size", "bitmap").checkpoint())
     # The join itself drops unlikely pairs, and deals the sets of a large group out to several tasks.

@@ -373,3 +373,20 @@ def test_words_of_copied_toxic_texts_are_harmless(spark):
     model = toxicity.fit_toxicity(docs, labels)
     asked = spark.createDataFrame([(1, text("lamp")), (2, text("z0rg")), (3, None)], "doc_id bigint, text string")
     assert {r["doc_id"]: r["score"] >= 0.7 for r in toxicity.score_toxicity(asked, model).collect()} == {1: False, 2: True, 3: False}
+
+
+def test_further_leaders_lose_no_link_in_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LED_SETS", 3)
+    draw = random.Random(5)
+    words, rows = [f"w{i}" for i in range(150)], []
+    for i in range(70):
+        own = list(words)
+        for at in draw.sample(range(150), draw.randint(0, 4)):
+            own[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(t.split()[k:k + 4]) for k in range(147)} for _, t in rows]
+    root = list(range(70))
+    for _ in rows:
+        root = [min(root[j] for j in range(70) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])) for i in range(70)]
+    got = jaccard_join.similarity_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
