@@ -7,6 +7,9 @@ categories and scoring reapplies them unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -49,6 +52,24 @@ def fit_risk_model(training: DataFrame, label: str = "label", weight_col: str |
         data.unpersist()
 
 
+def fit_forests(training: DataFrame, forests: Sequence[Mapping[str, int]], label: str = "label") -> list[PipelineModel]:
+    """One risk model for each of the ``forests``' settings, all fitted on the same rows.
+
+    The feature stages don't depend on these settings, so they are fitted once, and the
+    forests learn from the same persisted vectors, from parallel threads."""
+    data = to_double(labelled_only(training, label).select(*MODEL_INPUTS, label)).withColumn(label, F.col(label).cast("double"))
+    stages = Pipeline(stages=feature_stages(NUMERIC, CATEGORY)).fit(data)
+    vectors = stages.transform(data).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(settings: Mapping[str, int]) -> PipelineModel:
+        return PipelineModel([*stages.stages, risk_pipeline(label, **settings).getStages()[-1].fit(vectors)])
+    try:
+        with ThreadPoolExecutor(max_workers=len(forests)) as pool:
+            return list(pool.map(fit, forests))
+    finally:
+        vectors.unpersist()
+
+
 def calibrate(model: PipelineModel, held_out: DataFrame, label: str = "label") -> PipelineModel:
     """The model with one more stage, ``calibrated_risk``: the never falling function of its
     risk that is closest to the labels of ``held_out``, which the model wasn't fitted on."""

@@ -16,7 +16,7 @@ from pulsekit.config import ensure_checkpoint_dir, path_exists, work_dir
 from pulsekit.operators import balance, cohort, evaluation
 from pulsekit.operators.features import to_double, with_sex_name
 from pulsekit.operators.labels import label_by_statement as statement_labels
-from pulsekit.operators.model import calibrate, fit_risk_model, load_model, save_model, score
+from pulsekit.operators.model import calibrate, fit_forests, fit_risk_model, load_model, save_model, score
 from pulsekit.plans.common import LABELLED_SQL, FAILURE_LABEL_SQL, distinct, labelled, statements
 
 log = logging.getLogger(__name__)
@@ -278,7 +278,7 @@ def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth on the validation fold, check the choice
     on the test fold, and save a model of these settings, fitted on all recordings.
 
-    The candidates are fitted from parallel threads over the same persisted rows."""
+    The candidates are fitted together, on the same features."""
     fold = F.coalesce(F.col("strat_fold"), F.lit(0))
     rows = with_sex_name(labelled(spark, data_dir, "strat_fold", *MODEL_COLUMNS))
     with persisted(rows):
@@ -290,12 +290,10 @@ def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
             row = evaluation.ranking_quality(scored, "side").first()
             return row["auc"] if row else None
 
-        def candidate(forest: tuple[int, int]):
-            model = fit_risk_model(train, numTrees=forest[0], maxDepth=forest[1])
-            return model, quality(model, validation)
-
-        with ThreadPoolExecutor(max_workers=len(FOREST_CANDIDATES)) as pool:
-            fitted = dict(zip(FOREST_CANDIDATES, pool.map(candidate, FOREST_CANDIDATES), strict=True))
+        models = fit_forests(train, [{"numTrees": trees, "maxDepth": depth} for trees, depth in FOREST_CANDIDATES])
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            qualities = pool.map(lambda model: quality(model, validation), models)
+            fitted = dict(zip(FOREST_CANDIDATES, zip(models, qualities, strict=True), strict=True))
         chosen = _choose_forest({forest: auc for forest, (_, auc) in fitted.items()})
         test_auc = quality(fitted[chosen][0], test)
         save_model(fit_risk_model(rows, numTrees=chosen[0], maxDepth=chosen[1]), model_path(spark, data_dir, "tuned_risk_model"))

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import balance
 from pulsekit.operators.features import one_hot, with_sex_name
-from pulsekit.operators.model import fit_risk_model, load_model, save_model, score
+from pulsekit.operators.model import fit_forests, fit_risk_model, load_model, save_model, score
 from pulsekit.plans.common import distinct
 
 
@@ -119,3 +119,12 @@ def test_scoring_without_a_model_fails_when_asked(spark, small, scratch):
         load_model(scratch + "/no-model-here")
     with pytest.raises(Exception):
         score_request_batch(spark, small, model_path=scratch + "/no-model-here").count()
+
+
+def test_forests_fitted_together_equal_those_fitted_alone(spark):
+    rows = spark.createDataFrame([(float(i % 90), 150.0 + i % 40, None if i % 9 == 0 else 50.0 + i % 70, "Male" if i % 3 else "Female", int(i % 90 > 60))
+                                  for i in range(400)], "age double, height double, weight double, sex_name string, label int").coalesce(1)
+    settings = [{"numTrees": 3, "maxDepth": 2}, {"numTrees": 5, "maxDepth": 4}]
+    for one, model in zip(settings, fit_forests(rows, settings), strict=True):
+        alone = fit_risk_model(rows, **one)
+        assert model.stages[-1].toDebugString.split("\n")[1:] == alone.stages[-1].toDebugString.split("\n")[1:]
