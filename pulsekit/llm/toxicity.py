@@ -51,6 +51,7 @@ SYMBOL = np.zeros(256, np.int64)
 SYMBOL[97:123] = np.arange(1, 27)
 SYMBOL[128:] = 27
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+SCORED_BYTES = 1 << 19     # text scored at once; the hashes of a block take many times its size
 SURE = 0.95        # precision from which a feature needs no text of its own to explain
 
 
@@ -296,12 +297,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     Null and empty texts have no feature and get the score of all texts without
     one.  Repeated rows are scored each; other columns are ignored,
-    unless ``carry`` adds the whole input row as the struct ``document``."""
+    unless ``carry`` adds the whole input row as the struct ``document``.  Its text then
+    passes through the tasks once, not as a column of its own as well."""
     ship_package(docs.sparkSession)
 
+    def with_text(batches):
+        for batch in batches:
+            text = batch.column("document").field(text_col) if carry else batch.column("text")
+            yield pa.RecordBatch.from_arrays([batch.column("id"), text, *([batch.column("document")] if carry else [])],
+                                             ["id", "text", *(["document"] if carry else [])])
+
     def score(batches):
         restorer = Restorer(model.triples)
-        for block in blocks(batches):
+        for block in blocks(with_text(batches), max_bytes=SCORED_BYTES):
             restored = _restored(block, restorer)
             wrong = np.full(block.num_rows, 1.0 - model.rest)
             if len(model.features):
@@ -314,9 +322,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([block.column("id"), restored, pa.array(1.0 - wrong), *block.columns[2:]],
                                              ["id", "restored", "score", *block.schema.names[2:]])
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                         *([F.struct(*docs.columns).alias("document")] if carry else []))
-    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("restored string, score double").fields, *source.schema[2:]])
+    source = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("document") if carry else F.col(text_col).alias("text"))
+    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("restored string, score double").fields, *(source.schema[1:] if carry else [])])
     return source.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 

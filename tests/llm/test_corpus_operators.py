@@ -390,3 +390,15 @@ def test_further_leaders_lose_no_link_in_a_large_group_of_near_copies(spark, mon
         root = [min(root[j] for j in range(70) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])) for i in range(70)]
     got = jaccard_join.similarity_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+
+
+def test_carried_documents_are_scored_alike(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SCORED_BYTES", 8)
+    # The abusive word is made up for this test.
+    docs = spark.createDataFrame([(1, "you gr0bble", "a"), (2, None, "b"), (3, "", None), (4, "fine words", "c")], "doc_id bigint, text string, source string")
+    hashes = toxicity.split_words(pa.array(["grobble"]), toxicity.LETTERS).hashes
+    model = toxicity.ToxicityModel(np.ones((28, 28, 28)), hashes, np.array([0.9]), 0.1)
+    plain = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
+    carried = toxicity.score_toxicity(docs, model, carry=True).collect()
+    assert {r["doc_id"]: r["score"] for r in carried} == plain and plain[1] > 0.9 > 0.2 > plain[4]
+    assert sorted(tuple(r["document"]) for r in carried) == sorted(map(tuple, docs.collect()))
