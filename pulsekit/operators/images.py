@@ -76,7 +76,8 @@ def traces_by_row(column: pa.Array) -> list:
     offsets = offsets - offsets[0]
     names = structs.field("name").to_pylist()
     ys = structs.field("y")
-    y_offsets = ys.offsets.to_numpy()
+    # Arrow leaves the offsets of an empty column undefined.
+    y_offsets = ys.offsets.to_numpy() if len(ys) else np.zeros(1, np.int32)
     y_values = (ys.values.slice(y_offsets[0], y_offsets[-1] - y_offsets[0])
                 .to_numpy(zero_copy_only=False).astype(np.float64, copy=False))
     y_offsets = y_offsets - y_offsets[0]
