@@ -14,6 +14,7 @@ piece reaches, so words may have any length.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -232,12 +233,13 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
 
     Texts that are null or have no letter get ``und`` and 0.  Whole texts are read,
     digits and punctuation aside.  Repeated rows are scored each; other columns are
-    ignored."""
+    ignored, unless ``carry`` adds the whole input row as the struct ``document``.  Only
+    texts pass through Python."""
     ship_package(docs.sparkSession)
 
-    def predict(batches):
+    def predict(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for block in blocks(batches):
+        for block in blocks(pa.RecordBatch.from_arrays([*c], ["text", "has_letter"]) for c in columns):
             words = split_words(block.column("text"), LETTERS)
             _, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             logs = score_words(model, words.hasher, words.start[first], words.end[first])
@@ -247,16 +249,16 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             own = np.argmax(logs, axis=1)[back] == best[words.rows] if len(back) and model.languages else np.zeros(len(back))
             share = _sums(own.astype(float)[:, None], words.first)[:, 0] / np.maximum(1, np.diff(words.first))
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if model.languages else 0.0
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(names[best], pa.string()),
-                 pa.array(np.where(found, chance, 0.0), pa.float64()), pa.array(np.where(found, share, 0.0), pa.float64()),
-                 *block.columns[3:]], ["id", "lang_pred", "score", "share", *block.schema.names[3:]])
+            yield pa.StructArray.from_arrays(
+                [pa.array(names[best], pa.string()), pa.array(np.where(found, chance, 0.0), pa.float64()),
+                 pa.array(np.where(found, share, 0.0), pa.float64())], ["lang_pred", "score", "share"])
 
+    # Marked as not deterministic, Spark runs it once for all its fields and filters.
+    predicted = F.arrow_udf(predict, "lang_pred string, score double, share double").asNondeterministic()
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"),
-                         *([F.struct(*docs.columns).alias("document")] if carry else []))
-    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("lang_pred string, score double, share double").fields, *source.schema[3:]])
-    return source.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
+    document = [F.struct(*docs.columns).alias("document")] if carry else []
+    return (docs.select(F.col(id_col), predicted(F.col(text_col), has_letter).alias("found"), *document)
+            .select(id_col, "found.*", *(["document"] if carry else [])))
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:

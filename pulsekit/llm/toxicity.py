@@ -15,6 +15,7 @@ greedily, as long as they explain toxic texts that nothing else explains.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -23,7 +24,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulsekit.llm.language_id import class_sample, class_sizes, is_training_row
 from pulsekit.llm.words import LETTERS, LOWER, U64, blocks, mix, split_words, string_buffers
@@ -297,19 +297,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     Null and empty texts have no feature and get the score of all texts without
     one.  Repeated rows are scored each; other columns are ignored,
-    unless ``carry`` adds the whole input row as the struct ``document``.  Its text then
-    passes through the tasks once, not as a column of its own as well."""
+    unless ``carry`` adds the whole input row as the struct ``document``.  Only texts pass
+    through Python."""
     ship_package(docs.sparkSession)
 
-    def with_text(batches):
-        for batch in batches:
-            text = batch.column("document").field(text_col) if carry else batch.column("text")
-            yield pa.RecordBatch.from_arrays([batch.column("id"), text, *([batch.column("document")] if carry else [])],
-                                             ["id", "text", *(["document"] if carry else [])])
-
-    def score(batches):
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(model.triples)
-        for block in blocks(with_text(batches), max_bytes=SCORED_BYTES):
+        for block in blocks((pa.RecordBatch.from_arrays([t], ["text"]) for t in texts), max_bytes=SCORED_BYTES):
             restored = _restored(block, restorer)
             wrong = np.full(block.num_rows, 1.0 - model.rest)
             if len(model.features):
@@ -319,12 +313,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                 hit = model.features[at] == hashes
                 pairs = np.unique(rows[hit] * len(model.features) + at[hit])
                 np.multiply.at(wrong, pairs // len(model.features), 1 - model.precision[pairs % len(model.features)])
-            yield pa.RecordBatch.from_arrays([block.column("id"), restored, pa.array(1.0 - wrong), *block.columns[2:]],
-                                             ["id", "restored", "score", *block.schema.names[2:]])
+            yield pa.StructArray.from_arrays([restored, pa.array(1.0 - wrong)], ["restored", "score"])
 
-    source = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("document") if carry else F.col(text_col).alias("text"))
-    schema = T.StructType([source.schema["id"], *T.DataType.fromDDL("restored string, score double").fields, *(source.schema[1:] if carry else [])])
-    return source.mapInArrow(score, schema).withColumnRenamed("id", id_col)
+    # Marked as not deterministic, Spark runs it once for all its fields and filters.
+    scored = F.arrow_udf(score, "restored string, score double").asNondeterministic()
+    document = [F.struct(*docs.columns).alias("document")] if carry else []
+    return (docs.select(F.col(id_col), scored(F.col(text_col)).alias("found"), *document)
+            .select(id_col, "found.*", *(["document"] if carry else [])))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece as spm
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsekit.llm import (chat_format, jaccard_join, language_id, license_scan, page_text, piece_encoding, source_mixing,
@@ -402,3 +403,12 @@ def test_carried_documents_are_scored_alike(spark, monkeypatch):
     carried = toxicity.score_toxicity(docs, model, carry=True).collect()
     assert {r["doc_id"]: r["score"] for r in carried} == plain and plain[1] > 0.9 > 0.2 > plain[4]
     assert sorted(tuple(r["document"]) for r in carried) == sorted(map(tuple, docs.collect()))
+
+
+def test_carried_columns_stay_out_of_python(spark):
+    # Arrow has no form for calendar intervals, so a document that holds one can't pass through Python.
+    docs = spark.sql("SELECT 1L AS doc_id, 'fine words' AS text, 'en' AS lang, make_interval(1, 2) AS kept")
+    model = toxicity.ToxicityModel(np.ones((28, 28, 28)), np.zeros(0, np.uint64), np.zeros(0), 0.1)
+    for found in (language_id.predict_language(docs, language_id.fit_languages(docs), carry=True),
+                  toxicity.score_toxicity(docs, model, carry=True)):
+        assert found.select("doc_id", F.col("document.kept").cast("string")).collect() == [(1, "1 years 2 months")]
